@@ -68,3 +68,11 @@ def clean_tracks(bronze: DataFrame) -> DataFrame:
     out = trim_columns(dedupe(bronze), bronze.columns)
     out = fill_nulls(out, {"preview_url": "unknown_preview_url"})
     return drop_nulls(out)
+
+
+def stringify_except(df: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """Cast every column to text except those in ``keep``."""
+    keep = set(keep)
+    return df.select(
+        *[F.col(c) if c in keep else F.col(c).cast("string").alias(c) for c in df.columns]
+    )

@@ -119,6 +119,9 @@ def artist_audio_profiles(measures: DataFrame, top_tracks: DataFrame) -> DataFra
     return j.groupBy("artist_id").agg(*[F.avg(c).alias(c) for c in MEASURE_NAMES])
 
 
+SUGGESTION_SCHEMA = "artist_id string, rank int, genre string, score double"
+
+
 def genre_suggestions(artist_profiles: DataFrame, current: DataFrame, top_n: int = 3) -> DataFrame:
     """Suggest up to ``top_n`` genres for artists whose current profile lists none.
 
@@ -132,6 +135,10 @@ def genre_suggestions(artist_profiles: DataFrame, current: DataFrame, top_n: int
     ).where(F.col("genre").isNotNull())
     untagged = current.where(F.size("genres") == 0).select("artist_id")
     train = tagged.join(feats, "artist_id")
+    checkpoint_root(train.sparkSession)
+    train = train.checkpoint()
+    if train.isEmpty():
+        return train.sparkSession.createDataFrame([], SUGGESTION_SCHEMA)
     indexer = StringIndexer(inputCol="genre", outputCol="label", handleInvalid="skip")
     vec = VectorAssembler(inputCols=MEASURE_NAMES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)

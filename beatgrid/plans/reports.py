@@ -367,7 +367,10 @@ def track_popularity_model(spark, data_dir, model_dir=None):
 
 
 def genre_tagging_model(spark, data_dir, top_n=3):
-    measures, tracks, latest = _track_measures(spark, data_dir)
+    """Suggest genres for untagged artists from the measures of their top tracks (any market)."""
+    latest = _latest(spark, data_dir)
+    elements = extract.top_track_elements(latest)
+    measures = genres.latest_track_measures(extract.audio_features(latest))
     current = history.artist_current_profile(extract.artist_profiles(latest))
-    profiles = models.artist_audio_profiles(measures, tracks)
+    profiles = models.artist_audio_profiles(measures, elements)
     return models.genre_suggestions(profiles, current, top_n)
