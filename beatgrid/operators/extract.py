@@ -515,3 +515,234 @@ def playlist_resume_offsets(latest: DataFrame, page_size: int = PAGE_SIZE) -> Da
         "state",
         F.when(F.col("state") == "resume", next_offset).cast("bigint").alias("resume_offset"),
     )
+
+
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code
+# and used by the tests. The fragments extend ``responses.LATEST_CTE``.
+PAGES_CTE = """
+, pages AS (
+  SELECT run_id, request_key AS playlist_id, page_offset, status, usable, fetched_at, ok_body,
+         CASE WHEN usable THEN coalesce(json_array_length(ok_body, '$.items'), 0) ELSE 0 END AS item_count,
+         CASE WHEN usable THEN TRY_CAST(json_extract(ok_body, '$.total') AS BIGINT) END AS total
+  FROM latest WHERE endpoint = 'playlist'
+), reads AS (
+  SELECT run_id, playlist_id,
+         coalesce(max(CASE WHEN page_offset = 0 AND usable THEN coalesce(total, 0) END), 0) AS total0
+  FROM pages GROUP BY run_id, playlist_id
+), good AS (
+  SELECT p.*, r.total0 FROM pages p JOIN reads r USING (run_id, playlist_id)
+  WHERE p.usable AND p.item_count >= 1 AND p.page_offset >= 0 AND p.page_offset % 100 = 0
+    AND (p.page_offset = 0 OR p.page_offset < r.total0)
+), kept AS (
+  SELECT g.* FROM good g
+  WHERE (SELECT count(*) FROM good h WHERE h.run_id = g.run_id AND h.playlist_id = g.playlist_id
+           AND h.page_offset < g.page_offset) * 100 = g.page_offset
+)
+"""
+
+ENTRIES_CTE = """
+, elems AS (
+  SELECT run_id, playlist_id, page_offset, fetched_at,
+         unnest(json_extract(ok_body, '$.items[*]')) AS item, unnest(range(CAST(item_count AS BIGINT))) AS idx
+  FROM kept
+), entries AS (
+  SELECT run_id, playlist_id, page_offset + idx AS position, item, fetched_at
+  FROM elems
+  WHERE json_type(item) = 'OBJECT' AND json_type(item, '$.track') = 'OBJECT'
+    AND json_type(item, '$.track.artists') = 'ARRAY'
+    AND json_array_length(item, '$.track.artists') > 0
+)
+"""
+
+CREDITS_CTE = """
+, credit_elems AS (
+  SELECT run_id, playlist_id, position, fetched_at,
+         json_extract_string(item, '$.track.id') AS track_id,
+         json_extract_string(item, '$.track.name') AS track_name,
+         unnest(json_extract(item, '$.track.artists[*]')) AS a,
+         unnest(range(CAST(json_array_length(item, '$.track.artists') AS BIGINT))) AS ci
+  FROM entries
+), credits AS (
+  SELECT run_id, playlist_id, position, CAST(ci AS INTEGER) AS credit_index,
+         json_extract_string(a, '$.id') AS artist_id, track_id, track_name, fetched_at
+  FROM credit_elems
+  WHERE json_extract_string(a, '$.id') IS NOT NULL AND json_extract_string(a, '$.id') <> ''
+), first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, playlist_id, artist_id
+                                 ORDER BY position, credit_index) AS rn FROM credits
+  ) WHERE rn = 1
+)
+"""
+
+PROFILES_CTE = """
+, profiles AS (
+  SELECT run_id, request_key AS request_id, json_extract_string(ok_body, '$.id') AS id,
+         json_extract_string(ok_body, '$.name') AS name,
+         TRY_CAST(json_extract(ok_body, '$.popularity') AS INTEGER) AS popularity,
+         CASE WHEN json_type(ok_body, '$.genres') = 'ARRAY'
+              THEN json_extract_string(ok_body, '$.genres[*]') ELSE []::VARCHAR[] END AS genres,
+         TRY_CAST(json_extract(ok_body, '$.followers.total') AS BIGINT) AS followers,
+         json_extract_string(ok_body, '$.external_urls.web') AS url, fetched_at
+  FROM latest WHERE endpoint = 'artist' AND usable
+)
+"""
+
+BRONZE_CTE = """
+, pa AS (
+  SELECT f.run_id, p.id, f.track_name, p.name, CAST(p.popularity AS VARCHAR) AS popularity,
+         array_to_string(p.genres, ',') AS genres, f.playlist_id,
+         CAST(row_number() OVER (PARTITION BY f.run_id, f.playlist_id
+              ORDER BY p.popularity DESC NULLS LAST, f.position, f.credit_index) AS VARCHAR)
+           AS popularity_rank,
+         f.position, f.credit_index
+  FROM first f JOIN profiles p ON p.run_id = f.run_id AND p.request_id = f.artist_id
+), names AS (
+  SELECT run_id, name, count(DISTINCT id) AS artists FROM pa WHERE name IS NOT NULL GROUP BY ALL
+), matches AS (
+  SELECT run_id, request_key AS name, json_extract_string(ok_body, '$.artists.items[0].id') AS artist_id,
+         json_extract_string(ok_body, '$.artists.items[0].name') AS matched_name
+  FROM latest
+  WHERE endpoint = 'search' AND usable
+    AND coalesce(json_extract_string(ok_body, '$.artists.items[0].id'), '') <> ''
+), details AS (
+  SELECT n.run_id, n.name AS search_name, p.id, p.name, array_to_string(p.genres, ', ') AS genres,
+         CAST(p.popularity AS VARCHAR) AS popularity, CAST(p.followers AS VARCHAR) AS followers, p.url
+  FROM names n JOIN matches m ON m.run_id = n.run_id AND m.name = n.name
+  JOIN profiles p ON p.run_id = n.run_id AND p.request_id = m.artist_id
+), tt AS (
+  SELECT run_id, request_key AS artist_id, market, fetched_at,
+         unnest(json_extract(ok_body, '$.tracks[*]')) AS t,
+         unnest(range(CAST(json_array_length(ok_body, '$.tracks') AS BIGINT))) AS pos
+  FROM latest WHERE endpoint = 'top_tracks' AND usable
+), top AS (
+  SELECT d.run_id, d.search_name, CAST(tt.pos + 1 AS INTEGER) AS track_rank, d.id AS artist_id,
+         json_extract_string(t, '$.id') AS track_id, json_extract_string(t, '$.name') AS track_name,
+         CAST(TRY_CAST(json_extract(t, '$.popularity') AS INTEGER) AS VARCHAR) AS popularity,
+         json_extract_string(t, '$.album.name') AS album_name,
+         json_extract_string(t, '$.album.release_date') AS release_date,
+         json_extract_string(t, '$.preview_url') AS preview_url,
+         CAST(TRY_CAST(json_extract(t, '$.duration_ms') AS BIGINT) AS VARCHAR) AS duration_ms,
+         json_extract_string(t, '$.external_urls.web') AS external_url
+  FROM details d JOIN tt ON tt.run_id = d.run_id AND tt.artist_id = d.id AND tt.market = 'BR'
+  WHERE json_type(t) = 'OBJECT'
+), audio AS (
+  SELECT run_id, fetched_at, unnest(json_extract(ok_body, '$.audio_features[*]')) AS a,
+         unnest(range(CAST(json_array_length(ok_body, '$.audio_features') AS BIGINT))) AS idx
+  FROM latest WHERE endpoint = 'audio_features' AND usable
+), audio_rows AS (
+  SELECT * FROM (
+    SELECT run_id, fetched_at, idx, json_extract_string(a, '$.id') AS track_id,
+           TRY_CAST(json_extract(a, '$.danceability') AS DOUBLE) AS danceability,
+           TRY_CAST(json_extract(a, '$.energy') AS DOUBLE) AS energy,
+           TRY_CAST(json_extract(a, '$.key') AS INTEGER) AS key,
+           TRY_CAST(json_extract(a, '$.loudness') AS DOUBLE) AS loudness,
+           TRY_CAST(json_extract(a, '$.mode') AS INTEGER) AS mode,
+           TRY_CAST(json_extract(a, '$.speechiness') AS DOUBLE) AS speechiness,
+           TRY_CAST(json_extract(a, '$.acousticness') AS DOUBLE) AS acousticness,
+           TRY_CAST(json_extract(a, '$.instrumentalness') AS DOUBLE) AS instrumentalness,
+           TRY_CAST(json_extract(a, '$.liveness') AS DOUBLE) AS liveness,
+           TRY_CAST(json_extract(a, '$.valence') AS DOUBLE) AS valence,
+           TRY_CAST(json_extract(a, '$.tempo') AS DOUBLE) AS tempo,
+           TRY_CAST(json_extract(a, '$.duration_ms') AS BIGINT) AS duration_ms,
+           TRY_CAST(json_extract(a, '$.time_signature') AS INTEGER) AS time_signature
+    FROM audio WHERE json_type(a) = 'OBJECT'
+  ) WHERE NOT (track_id IS NULL AND danceability IS NULL AND energy IS NULL AND key IS NULL
+               AND loudness IS NULL AND mode IS NULL AND speechiness IS NULL
+               AND acousticness IS NULL AND instrumentalness IS NULL AND liveness IS NULL
+               AND valence IS NULL AND tempo IS NULL AND duration_ms IS NULL
+               AND time_signature IS NULL)
+), features AS (
+  SELECT * EXCLUDE (rn, fetched_at, idx) FROM (
+    SELECT ar.*, row_number() OVER (PARTITION BY ar.run_id, ar.track_id
+                                    ORDER BY ar.fetched_at DESC, ar.idx) AS rn
+    FROM audio_rows ar
+    WHERE (ar.run_id, ar.track_id) IN (SELECT run_id, track_id FROM top WHERE track_id IS NOT NULL)
+  ) WHERE rn = 1
+)
+"""
+
+RESUME_CTE = """
+, done AS (
+  SELECT r.run_id, r.playlist_id, r.total0,
+         (SELECT count(*) FROM kept k WHERE k.run_id = r.run_id AND k.playlist_id = r.playlist_id)
+           AS pages_done
+  FROM reads r
+), resume AS (
+  SELECT d.run_id, d.playlist_id, d.pages_done,
+         CASE WHEN d.pages_done > 0 AND d.pages_done * 100 >= d.total0 THEN 'complete'
+              WHEN p.playlist_id IS NULL THEN 'resume'
+              WHEN p.status IS NULL OR p.status = 429 OR p.status >= 500
+                   OR (p.status = 200 AND NOT p.usable) THEN 'resume'
+              WHEN p.status <> 200 THEN 'failed'
+              ELSE 'complete' END AS state
+  FROM done d LEFT JOIN pages p
+    ON p.run_id = d.run_id AND p.playlist_id = d.playlist_id AND p.page_offset = d.pages_done * 100
+)
+"""
+
+
+def _sql(*fragments: str) -> str:
+    from beatgrid.operators.responses import LATEST_CTE
+
+    return LATEST_CTE + "".join(fragments)
+
+
+_ALL = (PAGES_CTE, ENTRIES_CTE, CREDITS_CTE, PROFILES_CTE, BRONZE_CTE)
+
+PLAYLIST_PAGES_SQL = _sql(PAGES_CTE) + """
+SELECT run_id, playlist_id, page_offset, total0 AS total, CAST(item_count AS INTEGER) AS item_count
+FROM kept
+"""
+
+PLAYLIST_ITEMS_SQL = _sql(PAGES_CTE, ENTRIES_CTE) + """
+SELECT run_id, playlist_id, position, json_extract_string(item, '$.track.id') AS track_id,
+       json_extract_string(item, '$.track.name') AS track_name,
+       timezone('UTC', try_strptime(json_extract_string(item, '$.added_at'), '%Y-%m-%dT%H:%M:%SZ'))
+         AS added_at,
+       CAST(json_array_length(item, '$.track.artists') AS INTEGER) AS artist_count
+FROM entries
+"""
+
+TRACK_CREDITS_SQL = _sql(PAGES_CTE, ENTRIES_CTE, CREDITS_CTE) + """
+SELECT run_id, playlist_id, position, credit_index, artist_id, track_id, track_name FROM credits
+"""
+
+FIRST_CREDIT_SQL = _sql(PAGES_CTE, ENTRIES_CTE, CREDITS_CTE) + """
+SELECT run_id, playlist_id, artist_id, position, credit_index, track_id, track_name FROM first
+"""
+
+ARTIST_PROFILES_SQL = _sql(PROFILES_CTE) + """
+SELECT run_id, request_id, id, name, popularity, genres, followers, url, fetched_at FROM profiles
+"""
+
+SEARCH_BEST_MATCH_SQL = _sql(*_ALL) + "SELECT run_id, name, artist_id, matched_name FROM matches"
+
+AUDIO_FEATURES_SQL = _sql(*_ALL) + "SELECT * EXCLUDE (fetched_at, idx) FROM audio_rows"
+
+EXTRACT_PLAYLIST_ARTISTS_SQL = _sql(*_ALL) + """
+SELECT run_id, id, track_name, name, popularity, genres, playlist_id, popularity_rank FROM pa
+"""
+
+DISTINCT_SEARCH_NAMES_SQL = _sql(*_ALL) + "SELECT run_id, name, artists FROM names"
+
+EXTRACT_ARTIST_DETAILS_SQL = _sql(*_ALL) + "SELECT * FROM details"
+
+EXTRACT_TOP_TRACKS_SQL = _sql(*_ALL) + "SELECT * FROM top"
+
+EXTRACT_AUDIO_FEATURES_SQL = _sql(*_ALL) + "SELECT * FROM features"
+
+PENDING_LOOKUPS_SQL = _sql(*_ALL) + """
+SELECT run_id, artist_id, playlist_id, first_position FROM (
+  SELECT run_id, artist_id, playlist_id, position AS first_position,
+         row_number() OVER (PARTITION BY run_id, artist_id ORDER BY position, playlist_id) AS rn
+  FROM credits c
+  WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.run_id = c.run_id AND p.request_id = c.artist_id)
+) WHERE rn = 1
+"""
+
+PLAYLIST_RESUME_OFFSETS_SQL = _sql(PAGES_CTE, RESUME_CTE) + """
+SELECT run_id, playlist_id, pages_done, state,
+       CASE WHEN state = 'resume' THEN pages_done * 100 END AS resume_offset
+FROM resume
+"""

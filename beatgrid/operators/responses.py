@@ -208,3 +208,102 @@ def late_landings(responses: DataFrame, max_delay_seconds: int = 3600) -> DataFr
         "landed_at",
         F.floor(delay / MICROS_PER_SECOND).cast("bigint").alias("delay_seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code
+# and used by the tests. LATEST_CTE defines ``latest`` over ``responses``.
+LATEST_CTE = """
+WITH fetches AS (
+  SELECT DISTINCT run_id, endpoint, request_key, market, page_offset, status, body, fetched_at
+  FROM responses
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, endpoint, request_key, market, page_offset
+                               ORDER BY fetched_at DESC) AS rn,
+         count(*) OVER (PARTITION BY run_id, endpoint, request_key, market, page_offset) AS attempts
+  FROM fetches
+), checked AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS valid_body FROM ranked WHERE rn = 1
+), latest AS (
+  SELECT run_id, endpoint, request_key, market, page_offset, status, body, fetched_at,
+         coalesce(status = 200 AND json_type(valid_body) = 'OBJECT', false) AS usable,
+         attempts,
+         CASE WHEN status = 200 AND json_type(valid_body) = 'OBJECT' THEN valid_body END AS ok_body
+  FROM checked
+)
+"""
+
+LATEST_RESPONSES_SQL = LATEST_CTE + """
+SELECT run_id, endpoint, request_key, market, page_offset, status, body, fetched_at, usable, attempts
+FROM latest
+"""
+
+MALFORMED_RESPONSES_SQL = """
+SELECT DISTINCT run_id, endpoint, request_key, market, page_offset, fetched_at, landed_at,
+       CAST(length(body) AS INTEGER) AS body_length
+FROM responses
+WHERE status = 200
+  AND NOT coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)
+"""
+
+FAILED_LOOKUPS_SQL = LATEST_CTE + """
+SELECT run_id, endpoint, request_key, market, page_offset, status,
+       CASE WHEN status IS NULL THEN 'transport' WHEN status = 200 THEN 'malformed'
+            ELSE 'http_' || CAST(status AS VARCHAR) END AS reason
+FROM latest WHERE NOT usable
+UNION ALL
+SELECT run_id, endpoint, request_key, market, page_offset, status, 'no_match'
+FROM latest
+WHERE endpoint = 'search' AND usable
+  AND coalesce(json_extract_string(ok_body, '$.artists.items[0].id'), '') = ''
+"""
+
+LATE_LANDINGS_SQL = """
+SELECT DISTINCT run_id, endpoint, request_key, market, page_offset, fetched_at, landed_at,
+       CAST(floor(epoch_us(landed_at) / 1e6 - epoch_us(fetched_at) / 1e6) AS BIGINT) AS delay_seconds
+FROM responses
+WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000
+"""
+
+RETRY_REQUESTS_SQL = LATEST_CTE + """
+, retry AS (
+  SELECT endpoint, request_key, market, page_offset, status, fetched_at,
+         coalesce(status IS NULL OR status = 429 OR status >= 500
+                  OR (status = 200 AND NOT coalesce(
+                      json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)),
+                  false) AS retryable,
+         max(fetched_at) OVER (PARTITION BY endpoint, request_key, market, page_offset) AS last_at
+  FROM (SELECT DISTINCT * FROM responses)
+), last AS (
+  SELECT endpoint, request_key, market, page_offset, max(status) AS last_status,
+         max(fetched_at) AS last_fetched_at
+  FROM retry WHERE fetched_at = last_at AND retryable
+  GROUP BY endpoint, request_key, market, page_offset
+)
+SELECT l.endpoint, l.request_key, l.market, l.page_offset, l.last_status, l.last_fetched_at,
+       (SELECT count(DISTINCT run_id) FROM latest x
+        WHERE NOT x.usable AND x.endpoint = l.endpoint AND x.request_key = l.request_key
+          AND x.market IS NOT DISTINCT FROM l.market
+          AND x.page_offset IS NOT DISTINCT FROM l.page_offset) AS failed_runs
+FROM last l
+"""
+
+RUN_REQUEST_SUMMARY_SQL = LATEST_CTE + """
+, req AS (
+  SELECT run_id, endpoint, count(*) AS requests, count(*) FILTER (WHERE usable) AS ok
+  FROM latest GROUP BY ALL
+), fetch_counts AS (
+  SELECT run_id, endpoint, count(*) AS fetches, min(fetched_at) AS first_fetched_at,
+         max(fetched_at) AS last_fetched_at
+  FROM (SELECT DISTINCT run_id, endpoint, request_key, market, page_offset, fetched_at FROM responses)
+  GROUP BY ALL
+), times AS (SELECT DISTINCT run_id, fetched_at FROM responses
+), gaps AS (
+  SELECT run_id, coalesce(max(epoch_us(fetched_at) - epoch_us(prev)), 0) AS gap
+  FROM (SELECT run_id, fetched_at, lag(fetched_at) OVER (PARTITION BY run_id ORDER BY fetched_at) AS prev
+        FROM times)
+  GROUP BY run_id
+)
+SELECT r.run_id, r.endpoint, r.requests, f.fetches, r.ok, r.requests - r.ok AS failed,
+       f.first_fetched_at, f.last_fetched_at, CAST(g.gap // 3600000000 AS BIGINT) AS gap_hours
+FROM req r JOIN fetch_counts f USING (run_id, endpoint) JOIN gaps g USING (run_id)
+"""

@@ -39,3 +39,33 @@ def playlist_run_summary(walk: DataFrame, entries: DataFrame, credits: DataFrame
         F.coalesce("profiled_artists", zero).alias("profiled_artists"),
         "state",
     )
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+def _summary_sql() -> str:
+    from beatgrid.operators.extract import (
+        BRONZE_CTE, CREDITS_CTE, ENTRIES_CTE, PAGES_CTE, PROFILES_CTE, RESUME_CTE, _sql,
+    )
+
+    return _sql(PAGES_CTE, ENTRIES_CTE, CREDITS_CTE, PROFILES_CTE, BRONZE_CTE, RESUME_CTE) + """
+SELECT r.run_id, r.playlist_id,
+       (SELECT count(*) FROM kept k WHERE k.run_id = r.run_id AND k.playlist_id = r.playlist_id)
+         AS pages_kept,
+       (SELECT max(k.total0) FROM kept k WHERE k.run_id = r.run_id AND k.playlist_id = r.playlist_id
+          AND k.page_offset = 0) AS total,
+       (SELECT count(*) FROM entries e WHERE e.run_id = r.run_id AND e.playlist_id = r.playlist_id)
+         AS entries,
+       coalesce((SELECT sum(k.item_count) FROM kept k WHERE k.run_id = r.run_id
+                   AND k.playlist_id = r.playlist_id), 0)
+         - (SELECT count(*) FROM entries e WHERE e.run_id = r.run_id AND e.playlist_id = r.playlist_id)
+         AS skipped_entries,
+       (SELECT count(DISTINCT c.artist_id) FROM credits c WHERE c.run_id = r.run_id
+          AND c.playlist_id = r.playlist_id) AS credited_artists,
+       (SELECT count(*) FROM pa WHERE pa.run_id = r.run_id AND pa.playlist_id = r.playlist_id)
+         AS profiled_artists,
+       s.state
+FROM reads r JOIN resume s USING (run_id, playlist_id)
+"""
+
+
+PLAYLIST_RUN_SUMMARY_SQL = _summary_sql()
