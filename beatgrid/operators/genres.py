@@ -96,3 +96,40 @@ def approx_popularity_quantiles(current: DataFrame,
         F.col("q")[0].cast("int").alias("p50"),
         F.col("q")[1].cast("int").alias("p90"),
     )
+
+
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code
+# and used by the tests.
+def _genres_sql(body: str) -> str:
+    from beatgrid.operators.history import _history_sql, CURRENT_PROFILE_CTE
+
+    return _history_sql(CURRENT_PROFILE_CTE + body)
+
+
+PLAYLIST_GENRE_MIX_SQL = _genres_sql("""
+, tot AS (SELECT run_id, playlist_id, count(*) AS artists_total FROM pa GROUP BY ALL)
+, g AS (SELECT DISTINCT run_id, playlist_id, popularity_rank, unnest(string_split(genres, ',')) AS genre
+        FROM pa)
+SELECT g.run_id, g.playlist_id, g.genre, count(*) AS artists, t.artists_total,
+       count(*) / t.artists_total AS share
+FROM g JOIN tot t USING (run_id, playlist_id)
+WHERE g.genre <> ''
+GROUP BY g.run_id, g.playlist_id, g.genre, t.artists_total
+""")
+
+AUDIO_PROFILE_BY_GENRE_SQL = _genres_sql("""
+, measures AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY run_id DESC) AS rn FROM features
+  ) WHERE rn = 1
+), pairs AS (
+  SELECT DISTINCT g.genre, t.track_id
+  FROM (SELECT DISTINCT track_id, artist_id FROM top WHERE track_id IS NOT NULL) t
+  JOIN (SELECT artist_id, unnest(genres) AS genre FROM current_profile) g USING (artist_id)
+  WHERE g.genre IS NOT NULL
+)
+SELECT p.genre, count(*) AS tracks, avg(m.danceability) AS avg_danceability,
+       avg(m.energy) AS avg_energy, avg(m.valence) AS avg_valence, avg(m.tempo) AS avg_tempo
+FROM pairs p JOIN measures m USING (track_id)
+GROUP BY p.genre
+""")

@@ -277,3 +277,149 @@ def top_track_chart_moves(latest: DataFrame) -> DataFrame:
         "artist_id", market.alias("market"), "run_id", "previous_run_id", "entered", "exited",
         "kept", "leader",
     )
+
+
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code
+# and used by the tests.
+def _history_sql(body: str) -> str:
+    from beatgrid.operators.extract import (
+        BRONZE_CTE, CREDITS_CTE, ENTRIES_CTE, PAGES_CTE, PROFILES_CTE, _sql,
+    )
+
+    return _sql(PAGES_CTE, ENTRIES_CTE, CREDITS_CTE, PROFILES_CTE, BRONZE_CTE) + body
+
+
+CURRENT_PROFILE_CTE = """
+, current_profile AS (
+  SELECT request_id AS artist_id, name, popularity, genres, followers, url, run_id,
+         fetched_at AS last_fetched_at, first_seen_at, fetches
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, run_id DESC) AS rn,
+           min(fetched_at) OVER (PARTITION BY request_id) AS first_seen_at,
+           count(*) OVER (PARTITION BY request_id) AS fetches
+    FROM profiles
+  ) WHERE rn = 1
+), elements AS (
+  SELECT run_id, request_key AS artist_id, market, fetched_at,
+         json_extract_string(t, '$.id') AS track_id,
+         TRY_CAST(json_extract(t, '$.popularity') AS INTEGER) AS popularity
+  FROM (SELECT run_id, request_key, market, fetched_at,
+               unnest(json_extract(ok_body, '$.tracks[*]')) AS t
+        FROM latest WHERE endpoint = 'top_tracks' AND usable)
+  WHERE json_type(t) = 'OBJECT'
+)
+"""
+
+ARTIST_CURRENT_PROFILE_SQL = _history_sql(CURRENT_PROFILE_CTE + "SELECT * FROM current_profile")
+
+ARTIST_FOLLOWER_GROWTH_SQL = _history_sql("""
+, p AS (SELECT * FROM profiles WHERE followers IS NOT NULL)
+, g AS (SELECT request_id, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+               count(*) AS profiles FROM p GROUP BY request_id)
+, f AS (
+  SELECT g.*,
+         (SELECT max(followers) FROM p WHERE p.request_id = g.request_id AND p.fetched_at = g.first_at)
+           AS first_followers,
+         (SELECT max(followers) FROM p WHERE p.request_id = g.request_id AND p.fetched_at = g.last_at)
+           AS last_followers
+  FROM g)
+SELECT request_id AS artist_id, first_at, last_at, first_followers, last_followers,
+       last_followers - first_followers AS growth,
+       CASE WHEN first_followers <> 0
+            THEN (last_followers - first_followers) / first_followers END AS growth_ratio,
+       profiles
+FROM f
+""")
+
+TRACK_POPULARITY_CHANGE_SQL = _history_sql(CURRENT_PROFILE_CTE + """
+, o AS (SELECT * FROM elements WHERE track_id IS NOT NULL AND popularity IS NOT NULL)
+, g AS (SELECT track_id, market, count(*) AS observations, min(fetched_at) AS first_seen,
+               max(fetched_at) AS last_seen FROM o GROUP BY ALL)
+, f AS (
+  SELECT g.*,
+         (SELECT max(popularity) FROM o WHERE o.track_id = g.track_id AND o.market = g.market
+            AND o.fetched_at = g.first_seen) AS first_popularity,
+         (SELECT max(popularity) FROM o WHERE o.track_id = g.track_id AND o.market = g.market
+            AND o.fetched_at = g.last_seen) AS last_popularity
+  FROM g)
+SELECT track_id, market, observations, first_seen, last_seen, first_popularity, last_popularity,
+       last_popularity - first_popularity AS popularity_change
+FROM f
+""")
+
+ARTIST_PROFILE_HISTORY_SQL = _history_sql("""
+, l AS (
+  SELECT request_id AS artist_id, run_id, fetched_at, name, popularity, genres, followers,
+         lag(name) OVER w AS ln, lag(popularity) OVER w AS lp, lag(genres) OVER w AS lg,
+         lag(followers) OVER w AS lf, row_number() OVER w AS rn
+  FROM profiles WINDOW w AS (PARTITION BY request_id ORDER BY fetched_at, run_id)
+), v AS (
+  SELECT * FROM l
+  WHERE rn = 1 OR NOT (name IS NOT DISTINCT FROM ln AND popularity IS NOT DISTINCT FROM lp
+                       AND genres IS NOT DISTINCT FROM lg AND followers IS NOT DISTINCT FROM lf)
+)
+SELECT artist_id, name, popularity, genres, followers, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY artist_id ORDER BY fetched_at, run_id) AS valid_to,
+       lead(fetched_at) OVER (PARTITION BY artist_id ORDER BY fetched_at, run_id) IS NULL AS is_current
+FROM v
+""")
+
+STALE_ARTIST_REFRESH_SQL = _history_sql("""
+, cand AS (SELECT artist_id, max(fetched_at) AS last_credited_at FROM credits GROUP BY artist_id)
+, lastp AS (SELECT request_id AS artist_id, max(fetched_at) AS last_profile_at FROM profiles
+            GROUP BY request_id)
+SELECT c.artist_id, l.last_profile_at, c.last_credited_at
+FROM cand c LEFT JOIN lastp l USING (artist_id)
+WHERE l.last_profile_at IS NULL OR l.last_profile_at < now() - INTERVAL 30 DAY
+""")
+
+PLAYLIST_MEMBERSHIP_CHANGES_SQL = _history_sql("""
+, items AS (SELECT run_id, playlist_id, json_extract_string(item, '$.track.id') AS track_id
+            FROM entries)
+, runs AS (
+  SELECT i.playlist_id, i.run_id,
+         (SELECT min(p.fetched_at) FROM pages p WHERE p.run_id = i.run_id
+            AND p.playlist_id = i.playlist_id) AS ts
+  FROM (SELECT DISTINCT playlist_id, run_id FROM items) i
+), ordered AS (
+  SELECT *, lag(run_id) OVER (PARTITION BY playlist_id ORDER BY ts, run_id) AS prev FROM runs
+), sets AS (SELECT DISTINCT playlist_id, run_id, track_id FROM items WHERE track_id IS NOT NULL)
+SELECT o.playlist_id, o.run_id, o.prev AS previous_run_id,
+       (SELECT count(*) FROM sets s WHERE s.playlist_id = o.playlist_id AND s.run_id = o.run_id)
+         AS tracks,
+       (SELECT count(*) FROM sets s WHERE s.playlist_id = o.playlist_id AND s.run_id = o.run_id
+          AND NOT EXISTS (SELECT 1 FROM sets t WHERE t.playlist_id = o.playlist_id
+                          AND t.run_id = o.prev AND t.track_id = s.track_id)) AS added,
+       CASE WHEN o.prev IS NULL THEN 0 ELSE
+         (SELECT count(*) FROM sets t WHERE t.playlist_id = o.playlist_id AND t.run_id = o.prev
+            AND NOT EXISTS (SELECT 1 FROM sets s WHERE s.playlist_id = o.playlist_id
+                            AND s.run_id = o.run_id AND s.track_id = t.track_id)) END AS removed
+FROM ordered o
+""")
+
+TOP_TRACK_CHART_MOVES_SQL = _history_sql(CURRENT_PROFILE_CTE + """
+, charts AS (
+  SELECT run_id, request_key AS artist_id, market, fetched_at AS ts,
+         json_extract_string(ok_body, '$.tracks[0].id') AS leader
+  FROM latest WHERE endpoint = 'top_tracks' AND usable
+), ordered AS (
+  SELECT *, lag(run_id) OVER (PARTITION BY artist_id, market ORDER BY ts, run_id) AS prev FROM charts
+), sets AS (SELECT DISTINCT artist_id, market, run_id, track_id FROM elements
+            WHERE track_id IS NOT NULL)
+, counted AS (
+  SELECT o.artist_id, o.market, o.run_id, o.prev AS previous_run_id, o.leader,
+         (SELECT count(*) FROM sets s WHERE s.artist_id = o.artist_id AND s.market = o.market
+            AND s.run_id = o.run_id) AS size,
+         (SELECT count(*) FROM sets s WHERE s.artist_id = o.artist_id AND s.market = o.market
+            AND s.run_id = o.run_id
+            AND EXISTS (SELECT 1 FROM sets t WHERE t.artist_id = o.artist_id AND t.market = o.market
+                        AND t.run_id = o.prev AND t.track_id = s.track_id)) AS kept,
+         (SELECT count(*) FROM sets t WHERE t.artist_id = o.artist_id AND t.market = o.market
+            AND t.run_id = o.prev
+            AND NOT EXISTS (SELECT 1 FROM sets s WHERE s.artist_id = o.artist_id
+                            AND s.market = o.market AND s.run_id = o.run_id
+                            AND s.track_id = t.track_id)) AS exited
+  FROM ordered o)
+SELECT artist_id, market, run_id, previous_run_id, size - kept AS entered, exited, kept, leader
+FROM counted
+""")

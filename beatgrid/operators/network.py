@@ -203,3 +203,64 @@ def search_id_mismatch(playlist_artists: DataFrame, matches: DataFrame) -> DataF
     return j.groupBy("run_id", "name", "credited_id", "matched_id").agg(
         F.count_distinct("playlist_id").alias("playlists")
     )
+
+
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code
+# and used by the tests. The overlap SQL is the brute-force pair count.
+def _network_sql(body: str) -> str:
+    from beatgrid.operators.history import _history_sql, CURRENT_PROFILE_CTE
+
+    return _history_sql(CURRENT_PROFILE_CTE + body)
+
+
+COLLABORATION_PAIRS_SQL = _network_sql("""
+, ea AS (SELECT DISTINCT run_id, playlist_id, position, artist_id, track_id FROM credits)
+SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS entries,
+       count(DISTINCT a.track_id) AS tracks, count(DISTINCT a.playlist_id) AS playlists
+FROM ea a JOIN ea b ON a.run_id = b.run_id AND a.playlist_id = b.playlist_id
+  AND a.position = b.position AND a.artist_id < b.artist_id
+GROUP BY 1, 2
+""")
+
+PLAYLIST_OVERLAP_SQL = _network_sql("""
+, m AS (SELECT DISTINCT playlist_id, artist_id FROM credits)
+, sz AS (SELECT playlist_id, count(*) AS n FROM m GROUP BY playlist_id)
+, sh AS (SELECT a.playlist_id AS pa, b.playlist_id AS pb, count(*) AS shared
+         FROM m a JOIN m b ON a.artist_id = b.artist_id AND a.playlist_id < b.playlist_id
+         GROUP BY 1, 2)
+SELECT pa AS playlist_a, pb AS playlist_b, shared, sa.n + sb.n - shared AS union_size,
+       shared / (sa.n + sb.n - shared) AS jaccard
+FROM sh JOIN sz sa ON sa.playlist_id = pa JOIN sz sb ON sb.playlist_id = pb
+WHERE shared / (sa.n + sb.n - shared) >= 0.2
+""")
+
+SHARED_TOP_TRACKS_SQL = _network_sql("""
+SELECT track_id, count(DISTINCT artist_id) AS artist_count,
+       list_sort(list_distinct(list(artist_id))) AS artist_ids,
+       list_sort(list_distinct(list(market))) AS markets
+FROM elements WHERE track_id IS NOT NULL
+GROUP BY track_id HAVING count(DISTINCT artist_id) >= 2
+""")
+
+TOP_CREDITED_ARTISTS_SQL = _network_sql("""
+SELECT CAST(row_number() OVER (ORDER BY credits DESC, artist_id) AS INTEGER) AS credit_rank,
+       artist_id, credits, playlists, runs
+FROM (SELECT artist_id, count(*) AS credits, count(DISTINCT playlist_id) AS playlists,
+             count(DISTINCT run_id) AS runs FROM credits GROUP BY artist_id)
+ORDER BY credits DESC, artist_id LIMIT 100
+""")
+
+NAMESAKE_CONFLICTS_SQL = _network_sql("""
+SELECT trim(name, ' ') AS name_key, count(DISTINCT artist_id) AS artist_count,
+       list_sort(list_distinct(list(artist_id))) AS artist_ids
+FROM current_profile WHERE name IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT artist_id) >= 2
+""")
+
+SEARCH_ID_MISMATCH_SQL = _network_sql("""
+SELECT pa.run_id, pa.name, pa.id AS credited_id, m.artist_id AS matched_id,
+       count(DISTINCT pa.playlist_id) AS playlists
+FROM pa JOIN matches m ON m.run_id = pa.run_id AND m.name = pa.name
+WHERE pa.id IS NOT NULL AND pa.name IS NOT NULL AND m.artist_id <> pa.id
+GROUP BY 1, 2, 3, 4
+""")
