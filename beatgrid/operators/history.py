@@ -186,44 +186,48 @@ def stale_artist_refresh(credits_timed: DataFrame, profiles: DataFrame,
 def _set_changes(members: DataFrame, keys: list[str], order_ts: DataFrame) -> DataFrame:
     """Compare each run's member set with the previous run's, per entity.
 
-    ``members``: (keys..., run_id, member) distinct; ``order_ts``: (keys...,
-    run_id, ts) one row per run of the entity. Returns (keys..., run_id,
-    previous_run_id, size, entered, exited, kept). The anti-joins are keyed on
-    the member too, so a large entity is spread over many tasks.
+    ``members``: (keys..., run_id, member), distinct; ``order_ts``: (keys...,
+    run_id, ts), one row per run of the entity. Runs are numbered 1, 2, ...
+    per entity by (ts, run_id); then one window per (entity, member) over the
+    runs that hold the member tells whether it was held by the previous run
+    (kept, else entered) and whether the next run still holds it (else it
+    exits there). No set is collected and no anti-join is needed; a window
+    holds one member's runs, bounded by the number of runs.
+    Returns (keys..., run_id, previous_run_id, size, entered, exited, kept).
     """
     w = Window.partitionBy(*keys).orderBy("ts", "run_id")
-    runs = order_ts.withColumn("previous_run_id", F.lag("run_id").over(w))
-    cur = members.join(runs.select(*keys, "run_id", "previous_run_id"), [*keys, "run_id"])
-    prev = members.select(*keys, F.col("run_id").alias("previous_run_id"), "member")
-    entered = cur.join(prev, [*keys, "previous_run_id", "member"], "left_anti")
-    entered = entered.groupBy(*keys, "run_id").agg(F.count(F.lit(1)).alias("entered"))
-    size = cur.groupBy(*keys, "run_id").agg(F.count(F.lit(1)).alias("size"))
-    # members of the previous run, seen from the run that follows it
-    nxt = runs.where(F.col("previous_run_id").isNotNull()).select(
-        *keys, "run_id", "previous_run_id"
+    runs = order_ts.select(
+        *keys, "run_id",
+        F.row_number().over(w).alias("k"),
+        F.lag("run_id").over(w).alias("previous_run_id"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("n"),
     )
-    before = prev.join(nxt, [*keys, "previous_run_id"])
-    now = members.select(*keys, "run_id", "member")
-    exited = before.join(now, [*keys, "run_id", "member"], "left_anti")
-    exited = exited.groupBy(*keys, "run_id").agg(F.count(F.lit(1)).alias("exited"))
-    out = (
-        runs.join(size, [*keys, "run_id"], "left")
-        .join(entered, [*keys, "run_id"], "left")
-        .join(exited, [*keys, "run_id"], "left")
+    m = members.join(runs.select(*keys, "run_id", "k", "n"), [*keys, "run_id"])
+    wm = Window.partitionBy(*keys, "member").orderBy("k")
+    m = m.select(
+        *keys, "k", "n",
+        (F.lag("k").over(wm) == F.col("k") - 1).alias("was_there"),
+        F.coalesce(F.lead("k").over(wm) == F.col("k") + 1, F.lit(False)).alias("stays"),
     )
+    held = m.groupBy(*keys, "k").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.count(F.when(F.col("was_there"), 1)).alias("kept"),
+    )
+    # a member that does not stay exits in the next run, if there is one
+    gone = m.where(~F.col("stays") & (F.col("k") < F.col("n"))).groupBy(
+        *keys, (F.col("k") + 1).alias("k")).agg(F.count(F.lit(1)).alias("exited"))
+    out = runs.join(held, [*keys, "k"], "left").join(gone, [*keys, "k"], "left")
     zero = F.lit(0).cast("bigint")
     size_c = F.coalesce("size", zero)
-    entered_c = F.when(F.col("previous_run_id").isNull(), size_c).otherwise(
-        F.coalesce("entered", zero))
-    exited_c = F.when(F.col("previous_run_id").isNull(), zero).otherwise(F.coalesce("exited", zero))
+    kept_c = F.coalesce("kept", zero)
     return out.select(
         *keys,
         "run_id",
         "previous_run_id",
         size_c.alias("size"),
-        entered_c.alias("entered"),
-        exited_c.alias("exited"),
-        (size_c - entered_c).alias("kept"),
+        (size_c - kept_c).alias("entered"),
+        F.coalesce("exited", zero).alias("exited"),
+        kept_c.alias("kept"),
     )
 
 

@@ -42,11 +42,13 @@ def bronze_refresh(layers: Layers, landing: DataFrame, market: str = extract.DEF
                    url_key: str = extract.URL_KEY) -> list[tuple[str, str]]:
     """Extract the three bronze tables (and their side tables) from landed responses.
 
-    The effective responses are written first and read back, so the three
-    extractions share one reduction of the landing table instead of each
-    recomputing it, and the later steps restart from stored data.
+    The effective responses are written first, partitioned by endpoint, and
+    read back: the extractions share one reduction of the landing table, each
+    reads only its endpoint's partition (the response bodies are read once per
+    endpoint, not once per consumer), and later steps restart from stored data.
     """
-    latest = layers.write(responses.latest_responses(landing), "bronze", "latest_responses")
+    latest = layers.write(responses.latest_responses(landing), "bronze", "latest_responses",
+                          partition_by=["endpoint"])
     layers.write(responses.malformed_responses(landing), "bronze", "malformed_responses")
     layers.write(responses.failed_lookups(latest), "bronze", "failed_lookups")
     profiles = extract.artist_profiles(latest, url_key)
