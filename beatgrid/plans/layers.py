@@ -51,6 +51,9 @@ def bronze_refresh(layers: Layers, landing: DataFrame, market: str = extract.DEF
                           partition_by=["endpoint"])
     layers.write(responses.malformed_responses(landing), "bronze", "malformed_responses")
     layers.write(responses.failed_lookups(latest), "bronze", "failed_lookups")
+    # where each stopped pagination continues: a resumed run fetches only these offsets
+    layers.write(extract.playlist_resume_offsets(latest).where(F.col("state") == "resume"),
+                 "bronze", "resume_offsets")
     profiles = extract.artist_profiles(latest, url_key)
     credits = extract.track_credits(extract.playlist_entries(latest))
     pa = layers.write(
@@ -70,7 +73,8 @@ def bronze_refresh(layers: Layers, landing: DataFrame, market: str = extract.DEF
     layers.write(extract.extract_audio_features(tracks, latest), "bronze", "audio_features")
     return [
         ("bronze", t)
-        for t in ("latest_responses", "malformed_responses", "failed_lookups", *BRONZE_TABLES,
+        for t in ("latest_responses", "malformed_responses", "failed_lookups", "resume_offsets",
+                  *BRONZE_TABLES,
                   "audio_feature_requests", "audio_features")
     ]
 

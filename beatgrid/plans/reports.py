@@ -21,6 +21,7 @@ from beatgrid.operators import (
     silver,
     summary,
 )
+from beatgrid.plans import maintenance
 from beatgrid.session import checkpoint_root, fresh_folder
 from beatgrid.sources import read_bronze, read_responses
 
@@ -233,12 +234,20 @@ def playlist_resume_offsets(spark, data_dir):
 # -------------------------------------------------------------- history
 
 
-def artist_current_profile(spark, data_dir):
+def _current(spark, data_dir):
     return history.artist_current_profile(_profiles(spark, data_dir))
 
 
-def artist_profile_history(spark, data_dir):
-    return history.artist_profile_history(_profiles(spark, data_dir))
+def artist_current_profile(spark, data_dir, table_root=None):
+    """Run the upsert job over every landed run into a current-artist table and return it."""
+    return maintenance.upsert_current_profiles(
+        spark, _profiles(spark, data_dir), table_root or fresh_folder(spark, "current_artists"))
+
+
+def artist_profile_history(spark, data_dir, table_root=None):
+    """Extend a type-2 profile history with every landed run and return it."""
+    return maintenance.extend_profile_history(
+        spark, _profiles(spark, data_dir), table_root or fresh_folder(spark, "profile_history"))
 
 
 def artist_follower_growth(spark, data_dir):
@@ -305,7 +314,7 @@ def top_credited_artists(spark, data_dir, k=100):
 
 
 def namesake_conflicts(spark, data_dir):
-    return network.namesake_conflicts(artist_current_profile(spark, data_dir))
+    return network.namesake_conflicts(_current(spark, data_dir))
 
 
 def search_id_mismatch(spark, data_dir):
@@ -341,7 +350,7 @@ def approx_playlist_artist_reach(spark, data_dir):
 
 
 def approx_popularity_quantiles(spark, data_dir):
-    return genres.approx_popularity_quantiles(artist_current_profile(spark, data_dir))
+    return genres.approx_popularity_quantiles(_current(spark, data_dir))
 
 
 # --------------------------------------------------------------- models
