@@ -254,6 +254,49 @@ def playlist_membership_changes(items: DataFrame, walk: DataFrame) -> DataFrame:
     )
 
 
+def playlist_artist_churn(credits: DataFrame, walk: DataFrame) -> DataFrame:
+    """Per playlist, credited artists entering and leaving between consecutive runs that read it.
+
+    The artist-level twin of ``playlist_membership_changes``: runs are ordered
+    by their first effective page fetch, then run id; a run's set is the
+    distinct artist ids credited on its kept pages.
+    """
+    members = credits.select(
+        "playlist_id", "run_id", F.col("artist_id").alias("member")
+    ).distinct()
+    order = walk.groupBy("playlist_id", "run_id").agg(F.min("fetched_at").alias("ts"))
+    order = order.join(members.select("playlist_id", "run_id").distinct(),
+                       ["playlist_id", "run_id"], "left_semi")
+    ch = _set_changes(members, ["playlist_id"], order)
+    return ch.select(
+        "playlist_id", "run_id", "previous_run_id", F.col("size").alias("artists"),
+        "entered", "exited", "kept",
+    )
+
+
+def artist_genre_drift(history_rows: DataFrame) -> DataFrame:
+    """Per artist, genres added and dropped from one profile version to the next.
+
+    One row per version whose genre list differs, as a set, from the version
+    before it; ``added`` and ``removed`` are sorted.
+    """
+    w = Window.partitionBy("artist_id").orderBy("valid_from")
+    v = history_rows.select(
+        "artist_id", "valid_from", "genres",
+        F.lag("valid_from").over(w).alias("previous_valid_from"),
+        F.lag("genres").over(w).alias("previous_genres"),
+    ).where(F.col("previous_valid_from").isNotNull())
+    added = F.array_sort(F.array_except(F.coalesce("genres", F.array().cast("array<string>")),
+                                        F.coalesce("previous_genres",
+                                                   F.array().cast("array<string>"))))
+    removed = F.array_sort(F.array_except(F.coalesce("previous_genres",
+                                                     F.array().cast("array<string>")),
+                                          F.coalesce("genres", F.array().cast("array<string>"))))
+    out = v.select("artist_id", "valid_from", "previous_valid_from", added.alias("added"),
+                   removed.alias("removed"))
+    return out.where((F.size("added") > 0) | (F.size("removed") > 0))
+
+
 def top_track_chart_moves(latest: DataFrame) -> DataFrame:
     """Per artist and market, tracks entering, leaving and staying in the top tracks run to run."""
     from beatgrid.sources.schemas import TOP_TRACKS_BODY
@@ -427,3 +470,27 @@ TOP_TRACK_CHART_MOVES_SQL = _history_sql(CURRENT_PROFILE_CTE + """
 SELECT artist_id, market, run_id, previous_run_id, size - kept AS entered, exited, kept, leader
 FROM counted
 """)
+
+PLAYLIST_ARTIST_CHURN_SQL = _history_sql("""
+, runs AS (
+  SELECT i.playlist_id, i.run_id,
+         (SELECT min(p.fetched_at) FROM pages p WHERE p.run_id = i.run_id
+            AND p.playlist_id = i.playlist_id) AS ts
+  FROM (SELECT DISTINCT playlist_id, run_id FROM credits) i
+), ordered AS (
+  SELECT *, lag(run_id) OVER (PARTITION BY playlist_id ORDER BY ts, run_id) AS prev FROM runs
+), sets AS (SELECT DISTINCT playlist_id, run_id, artist_id FROM credits)
+, counted AS (
+  SELECT o.playlist_id, o.run_id, o.prev AS previous_run_id,
+         (SELECT count(*) FROM sets s WHERE s.playlist_id = o.playlist_id AND s.run_id = o.run_id)
+           AS artists,
+         (SELECT count(*) FROM sets s WHERE s.playlist_id = o.playlist_id AND s.run_id = o.run_id
+            AND EXISTS (SELECT 1 FROM sets t WHERE t.playlist_id = o.playlist_id
+                        AND t.run_id = o.prev AND t.artist_id = s.artist_id)) AS kept,
+         (SELECT count(*) FROM sets t WHERE t.playlist_id = o.playlist_id AND t.run_id = o.prev
+            AND NOT EXISTS (SELECT 1 FROM sets s WHERE s.playlist_id = o.playlist_id
+                            AND s.run_id = o.run_id AND s.artist_id = t.artist_id)) AS exited
+  FROM ordered o)
+SELECT playlist_id, run_id, previous_run_id, artists, artists - kept AS entered, exited, kept
+FROM counted
+""")

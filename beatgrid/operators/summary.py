@@ -41,6 +41,32 @@ def playlist_run_summary(walk: DataFrame, entries: DataFrame, credits: DataFrame
     )
 
 
+
+def market_coverage(latest: DataFrame) -> DataFrame:
+    """Per run and requested artist: markets whose top-tracks fetch worked, and those that failed.
+
+    ``tracks`` counts distinct track ids over the usable markets, so a team
+    can refetch exactly the failed (artist, market) requests of a run.
+    """
+    from beatgrid.sources.schemas import TOP_TRACKS_BODY
+
+    tt = latest.where(F.col("endpoint") == "top_tracks").select(
+        "run_id", F.col("request_key").alias("artist_id"), "market", "usable",
+        F.when(F.col("usable"), F.from_json("body", TOP_TRACKS_BODY)["tracks"]["id"]).alias("ids"),
+    )
+    per = tt.groupBy("run_id", "artist_id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("usable"), F.col("market")))).alias("markets_ok"),
+        F.array_sort(F.collect_set(F.when(~F.col("usable"), F.col("market")))).alias(
+            "markets_failed"),
+    )
+    ids = tt.select("run_id", "artist_id", F.explode("ids").alias("track_id")).where(
+        F.col("track_id").isNotNull())
+    tracks = ids.groupBy("run_id", "artist_id").agg(F.count_distinct("track_id").alias("tracks"))
+    out = per.join(tracks, ["run_id", "artist_id"], "left")
+    return out.select("run_id", "artist_id", "markets_ok", "markets_failed",
+                      F.coalesce("tracks", F.lit(0).cast("bigint")).alias("tracks"))
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 def _summary_sql() -> str:
     from beatgrid.operators.extract import (
@@ -69,3 +95,31 @@ FROM reads r JOIN resume s USING (run_id, playlist_id)
 
 
 PLAYLIST_RUN_SUMMARY_SQL = _summary_sql()
+
+
+def _coverage_sql() -> str:
+    from beatgrid.operators.extract import _sql
+
+    return _sql() + """
+, tt AS (
+  SELECT run_id, request_key AS artist_id, market, usable, ok_body FROM latest
+  WHERE endpoint = 'top_tracks'
+), per AS (
+  SELECT run_id, artist_id,
+         list_sort(list_distinct(list(market) FILTER (WHERE usable))) AS markets_ok,
+         list_sort(list_distinct(list(market) FILTER (WHERE NOT usable))) AS markets_failed
+  FROM tt GROUP BY ALL
+), ids AS (
+  SELECT run_id, artist_id, json_extract_string(t, '$.id') AS track_id
+  FROM (SELECT run_id, artist_id, unnest(json_extract(ok_body, '$.tracks[*]')) AS t FROM tt
+        WHERE usable)
+)
+SELECT p.run_id, p.artist_id, coalesce(p.markets_ok, []) AS markets_ok,
+       coalesce(p.markets_failed, []) AS markets_failed,
+       (SELECT count(DISTINCT i.track_id) FROM ids i WHERE i.run_id = p.run_id
+          AND i.artist_id = p.artist_id) AS tracks
+FROM per p
+"""
+
+
+MARKET_COVERAGE_SQL = _coverage_sql()

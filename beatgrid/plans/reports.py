@@ -271,6 +271,20 @@ def playlist_membership_changes(spark, data_dir):
     return history.playlist_membership_changes(items, walk)
 
 
+def playlist_artist_churn(spark, data_dir):
+    latest = _latest(spark, data_dir)
+    credits = extract.track_credits(extract.playlist_entries(latest))
+    return history.playlist_artist_churn(credits, extract.page_walk(latest, with_items=False))
+
+
+def artist_genre_drift(spark, data_dir):
+    return history.artist_genre_drift(history.artist_profile_history(_profiles(spark, data_dir)))
+
+
+def market_coverage(spark, data_dir):
+    return summary.market_coverage(_latest(spark, data_dir))
+
+
 def top_track_chart_moves(spark, data_dir):
     return history.top_track_chart_moves(_latest(spark, data_dir))
 

@@ -123,3 +123,21 @@ def test_genre_suggestions_only_for_untagged(spark):
     untagged = {r.artist_id for r in current.where(F.size("genres") == 0).collect()}
     assert {r.artist_id for r in out} <= untagged
     assert all(1 <= r.rank <= 3 and 0 <= r.score <= 1 and not math.isnan(r.score) for r in out)
+
+
+def test_genre_drift_against_python(spark, latest):
+    hist = history.artist_profile_history(extract.artist_profiles(latest))
+    got = {(r.artist_id, r.valid_from): (tuple(r.added), tuple(r.removed))
+           for r in history.artist_genre_drift(hist).collect()}
+    versions = {}
+    for r in hist.collect():
+        versions.setdefault(r.artist_id, []).append((r.valid_from, r.genres or []))
+    want = {}
+    for aid, vs in versions.items():
+        vs.sort(key=lambda x: x[0])
+        for (_, prev), (t, cur) in zip(vs, vs[1:]):
+            added = tuple(sorted(set(cur) - set(prev), key=lambda x: (x is None, x)))
+            removed = tuple(sorted(set(prev) - set(cur), key=lambda x: (x is None, x)))
+            if added or removed:
+                want[(aid, t)] = (added, removed)
+    assert got == want
