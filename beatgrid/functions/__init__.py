@@ -1,7 +1,11 @@
 """Column expressions used across the library (all JVM-side, no UDFs)."""
 
 from beatgrid.functions.expressions import (
+    age_in_days,
     default_if_null,
+    field,
+    int_or_zero,
+    round_metric,
     duration_label,
     genre_tokens,
     int_text,
@@ -16,7 +20,11 @@ from beatgrid.functions.expressions import (
 )
 
 __all__ = [
+    "age_in_days",
     "default_if_null",
+    "field",
+    "int_or_zero",
+    "round_metric",
     "duration_label",
     "genre_tokens",
     "int_text",

@@ -120,3 +120,31 @@ def released_on_or_after(c: Column | str, as_of: _dt.date | str | None, days: in
     """``c >= as_of - days``: written as a range so it can reach a Parquet scan."""
     ref = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     return _col(c) >= F.date_sub(ref, days)
+
+
+def int_or_zero(c: Column | str) -> Column:
+    """Integer text to INT, 0 when missing or not an integer."""
+    return F.coalesce(int_text(c), F.lit(0))
+
+
+def age_in_days(c: Column | str, as_of: _dt.date | str | None = None) -> Column:
+    """Days from a date to ``as_of`` (default today); negative for future dates."""
+    ref = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    return F.datediff(ref, _col(c).cast("date"))
+
+
+def round_metric(c: Column | str, mode: str = "half_up") -> Column:
+    """Round to a whole number: ``half_up`` gives DOUBLE, ``ceil`` gives BIGINT."""
+    if mode == "ceil":
+        return F.ceil(_col(c)).cast("bigint")
+    if mode == "half_up":
+        return round_half_up(c)
+    raise ValueError(f"unknown rounding mode: {mode}")
+
+
+def field(c: Column | str, *path: str) -> Column:
+    """A nested field of a parsed struct or map; null when any step is absent."""
+    out = _col(c)
+    for step in path:
+        out = out[step]
+    return out

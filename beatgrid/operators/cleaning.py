@@ -76,3 +76,23 @@ def stringify_except(df: DataFrame, keep: Iterable[str]) -> DataFrame:
     return df.select(
         *[F.col(c) if c in keep else F.col(c).cast("string").alias(c) for c in df.columns]
     )
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of one column, as a DataFrame (never collected)."""
+    return df.select(col).distinct()
+
+
+def lookup(keys: DataFrame, records: DataFrame, on: list[str]) -> DataFrame:
+    """Attach a looked-up record to each key; keys whose lookup failed are dropped."""
+    return keys.join(records, on, "inner")
+
+
+def pending(keys: DataFrame, records: DataFrame, on: list[str]) -> DataFrame:
+    """Distinct keys that have no record yet."""
+    return keys.select(*on).distinct().join(records.select(*on), on, "left_anti")
+
+
+def order_report(df: DataFrame, metrics: list[str], tie_breakers: list[str]) -> DataFrame:
+    """Sort a report by metrics, highest first, then by tie-breakers ascending."""
+    return df.orderBy(*[F.desc(m) for m in metrics], *tie_breakers)

@@ -103,14 +103,6 @@ def retryable_flag():
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
-
 def retry_requests(responses: DataFrame, latest: DataFrame) -> DataFrame:
     """Requests whose latest fetch over all runs failed in a way that may pass on retry.
 

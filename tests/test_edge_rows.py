@@ -115,3 +115,22 @@ def test_dimensions_keep_every_row(spark):
                              "unknown_id")
     assert silver.dim_playlist(bronze).select(
         F.sum(F.col("popularity"))).first()[0] == 0
+
+
+def test_small_helpers(spark):
+    from beatgrid.functions import age_in_days, field, int_or_zero, round_metric
+    from beatgrid.operators.cleaning import distinct_values, lookup, order_report, pending
+
+    df = spark.createDataFrame([("7", 2.5, "2025-06-01"), ("x", 3.5, "2025-07-10")],
+                               "n string, v double, d string")
+    got = df.select(int_or_zero("n"), round_metric("v"), round_metric("v", "ceil"),
+                    age_in_days("d", "2025-06-30"),
+                    field(F.struct(F.struct(F.lit(1).alias("b")).alias("a")), "a", "b")).collect()
+    assert [tuple(r) for r in got] == [(7, 3.0, 3, 29, 1), (0, 4.0, 4, -10, 1)]
+    keys = spark.createDataFrame([("a",), ("b",), ("a",)], "id string")
+    recs = spark.createDataFrame([("a", 1)], "id string, x int")
+    assert sorted(tuple(r) for r in lookup(keys, recs, ["id"]).collect()) == [("a", 1), ("a", 1)]
+    assert [r.id for r in pending(keys, recs, ["id"]).collect()] == ["b"]
+    assert sorted(r.id for r in distinct_values(keys, "id").collect()) == ["a", "b"]
+    rep = spark.createDataFrame([("x", 1), ("y", 2), ("z", 2)], "k string, m int")
+    assert [r.k for r in order_report(rep, ["m"], ["k"]).collect()] == ["y", "z", "x"]
