@@ -51,9 +51,14 @@ def audio_feature_clusters(measures: DataFrame, k: int = 8, seed: int = 7,
     ).select("track_id", *CLUSTER_MEASURES)
     checkpoint_root(measures.sparkSession)
     pts = pts.checkpoint()
+    # never ask for more centres than there are distinct points
+    distinct_points = pts.select(*CLUSTER_MEASURES).distinct().limit(k).count()
+    if distinct_points == 0:
+        return pts.sparkSession.createDataFrame([], "track_id string, cluster int")
     vec = VectorAssembler(inputCols=CLUSTER_MEASURES, outputCol="features")
-    km = KMeans(k=k, seed=seed, tol=tol, maxIter=max_iter, featuresCol="features",
-                predictionCol="cluster")
+    # Spark ML needs k >= 2; a single distinct point still ends in one used cluster
+    km = KMeans(k=max(distinct_points, 2), seed=seed, tol=tol, maxIter=max_iter,
+                featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[vec, km]).fit(pts)
     return model.transform(pts).select("track_id", F.col("cluster").cast("int").alias("cluster"))
 
@@ -70,9 +75,14 @@ def popularity_training_set(measures: DataFrame, changes: DataFrame,
     return full.join(labels, "track_id", "left").withColumn("held_out", held_out_flag())
 
 
+def training_rows(training: DataFrame) -> DataFrame:
+    """Labelled tracks that are not held out."""
+    return training.where(F.col("label").isNotNull() & ~F.col("held_out"))
+
+
 def fit_popularity_model(training: DataFrame, seed: int = 11):
     """Fit the popularity regressor on labelled tracks that are not held out."""
-    train = training.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    train = training_rows(training)
     vec = VectorAssembler(inputCols=MEASURE_NAMES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="raw",
                        maxDepth=4, maxIter=60, stepSize=0.1, seed=seed)

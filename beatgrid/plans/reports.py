@@ -8,6 +8,7 @@ decides whether to show, count or write the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatgrid.operators import (
     cleaning,
@@ -381,6 +382,10 @@ def track_popularity_model(spark, data_dir, model_dir=None):
     changes = history.track_popularity_change(extract.top_track_elements(latest))
     checkpoint_root(spark)
     training = models.popularity_training_set(measures, changes).checkpoint()
+    if models.training_rows(training).isEmpty():
+        # nothing to learn from: every featured track gets the middle of the scale
+        return training.select("track_id", "label", "held_out",
+                               F.lit(50.0).alias("predicted_popularity"))
     model = models.fit_popularity_model(training)
     pred = models.predict_popularity(model, training)
     errors = models.held_out_errors(pred).first()
