@@ -44,7 +44,7 @@ def _size_or_zero(c: Column) -> Column:
 
 
 def page_walk(latest: DataFrame, page_size: int = PAGE_SIZE, with_items: bool = True) -> DataFrame:
-    """Every effective playlist page, marked with the pagination walk's verdict.
+    """Every effective playlist page, marked with the outcome of the pagination walk.
 
     Per ``(run_id, playlist_id)`` the walk reads offset 0, then ``page_size``,
     ``2 * page_size``, ... while the offset is below page 0's ``total``; it

@@ -267,6 +267,13 @@ KEPT_SCHEMA = (
 )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, asked through Hadoop so any shared file system works."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def status_class():
     s = F.col("status")
     return (
@@ -334,12 +341,9 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         prior = None
-        try:
-            m = s.read.schema("m timestamp, batch_id bigint").parquet(maxima_log).where(
+        if batch_id > 0 and _exists(s, maxima_log):
+            prior = s.read.schema("m timestamp, batch_id bigint").parquet(maxima_log).where(
                 F.col("batch_id") < batch_id).agg(F.max("m")).first()[0]
-            prior = m
-        except Exception:
-            prior = None
         rows = batch.dropDuplicates(FETCH_KEY)
         c = classify_lateness(rows, prior, late_hours).withColumn(
             "landed_day", F.to_date("landed_at"))
@@ -349,18 +353,18 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
             F.date_trunc("hour", "fetched_at").alias("window_start"),
             status_class().alias("status_class"),
         )
-        try:
+        if batch_id > 0 and _exists(s, kept_log):
+            # copies that already landed in an earlier batch count once
             days = [r[0] for r in kept.select("landed_day").distinct().collect()]
             earlier = s.read.schema(f"{KEPT_SCHEMA}, batch_id bigint").parquet(kept_log).where(
                 (F.col("batch_id") < batch_id) & F.col("landed_day").isin(days))
             e = earlier.select(*[F.col(k).alias("e_" + k) for k in FETCH_KEY])
             cond = [kept[k].eqNullSafe(e["e_" + k]) for k in FETCH_KEY]
             kept = kept.join(e, cond, "left_anti")
-        except Exception:
-            pass
-        upsert_log.write_batch(kept, kept_log, batch_id)
+        # partitioned by landing day: a later batch reads only the days it lands on
+        upsert_log.write_batch(kept, kept_log, batch_id, partition_by=["landed_day"])
         upsert_log.write_batch(c.where("late").drop("late", "threshold"), late_log, batch_id)
-        fresh = s.read.parquet(f"{kept_log}/batch_id={batch_id}")
+        fresh = s.read.schema(KEPT_SCHEMA).parquet(f"{kept_log}/batch_id={batch_id}")
         upsert_log.write_batch(
             fresh.groupBy("window_start", "endpoint", "status_class").agg(
                 F.count(F.lit(1)).alias("fetches")), counts_log, batch_id)

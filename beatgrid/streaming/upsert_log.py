@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
     """Replace the folder of micro-batch ``batch_id`` with ``df``."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
