@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.operators import cleaning, extract, gold, responses, silver
-from beatgrid.session import fresh_folder
+from beatgrid.session import fresh_folder, path_exists
 from beatgrid.sources import read_bronze, read_responses
 from beatgrid.sources.tables import Layers, export_csv, read_csv
 
@@ -120,11 +120,10 @@ def _marker_path(layers: Layers, step: str) -> str:
 
 
 def _step_done(layers: Layers, step: str, token: str) -> bool:
-    try:
-        rows = layers.spark.read.text(_marker_path(layers, step)).collect()
-    except Exception:
+    path = _marker_path(layers, step)
+    if not path_exists(layers.spark, path):
         return False
-    return any(r.value == token for r in rows)
+    return any(r.value == token for r in layers.spark.read.text(path).collect())
 
 
 def _mark(layers: Layers, step: str, token: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from beatgrid.operators import history
+from beatgrid.session import path_exists
 
 CURRENT_SCHEMA = (
     "artist_id string, name string, popularity int, genres array<string>, followers bigint, "
@@ -33,10 +34,10 @@ class VersionedTable:
         self.schema = schema
 
     def version(self) -> int | None:
-        try:
-            rows = self.spark.read.text(f"{self.root}/_current").collect()
-        except Exception:
+        path = f"{self.root}/_current"
+        if not path_exists(self.spark, path):
             return None
+        rows = self.spark.read.text(path).collect()
         return max(int(r.value) for r in rows) if rows else None
 
     def read(self) -> DataFrame | None:
@@ -46,10 +47,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
 
     def merged_runs(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("run_id bigint").parquet(f"{self.root}/_merged_runs")
-        except Exception:
+        path = f"{self.root}/_merged_runs"
+        if not path_exists(self.spark, path):
             return None
+        return self.spark.read.schema("run_id bigint").parquet(path)
 
     def commit(self, df: DataFrame, runs: DataFrame) -> int:
         nxt = (self.version() or 0) + 1

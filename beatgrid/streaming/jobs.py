@@ -23,7 +23,7 @@ from beatgrid.operators.responses import (
     no_match_flag,
     usable_flag,
 )
-from beatgrid.session import fresh_folder
+from beatgrid.session import fresh_folder, path_exists
 from beatgrid.sources.schemas import ARTIST_BODY, LANDING, PLAYLIST_BODY, TOP_TRACKS_BODY
 from beatgrid.streaming import upsert_log
 
@@ -267,13 +267,6 @@ KEPT_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, asked through Hadoop so any shared file system works."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def status_class():
     s = F.col("status")
     return (
@@ -341,7 +334,7 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         prior = None
-        if batch_id > 0 and _exists(s, maxima_log):
+        if batch_id > 0 and path_exists(s, maxima_log):
             prior = s.read.schema("m timestamp, batch_id bigint").parquet(maxima_log).where(
                 F.col("batch_id") < batch_id).agg(F.max("m")).first()[0]
         rows = batch.dropDuplicates(FETCH_KEY)
@@ -353,7 +346,7 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
             F.date_trunc("hour", "fetched_at").alias("window_start"),
             status_class().alias("status_class"),
         )
-        if batch_id > 0 and _exists(s, kept_log):
+        if batch_id > 0 and path_exists(s, kept_log):
             # copies that already landed in an earlier batch count once
             days = [r[0] for r in kept.select("landed_day").distinct().collect()]
             earlier = s.read.schema(f"{KEPT_SCHEMA}, batch_id bigint").parquet(kept_log).where(
