@@ -254,10 +254,20 @@ def profiled_playlist_artists(first: DataFrame, profiles: DataFrame) -> DataFram
         F.col("genres").alias("p_genres"),
     )
     j = first.join(prof, ["run_id", "artist_id"], "inner")
+    return popularity_order(j, "p_popularity")
+
+
+def popularity_order(artists: DataFrame, popularity: str = "popularity") -> DataFrame:
+    """Rank each playlist read's artists: most popular first, nulls last, ties by first seen.
+
+    Adds ``popularity_rank`` (1, 2, ...) per (run_id, playlist_id), breaking
+    ties by first position and credit index, so equal popularity keeps the
+    order in which the playlist first credited the artists.
+    """
     w = Window.partitionBy("run_id", "playlist_id").orderBy(
-        F.desc_nulls_last("p_popularity"), "position", "credit_index"
+        F.desc_nulls_last(popularity), "position", "credit_index"
     )
-    return j.withColumn("popularity_rank", F.row_number().over(w))
+    return artists.withColumn("popularity_rank", F.row_number().over(w))
 
 
 def extract_playlist_artists(first: DataFrame, profiles: DataFrame) -> DataFrame:

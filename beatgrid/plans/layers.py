@@ -79,19 +79,25 @@ def bronze_refresh(layers: Layers, landing: DataFrame, market: str = extract.DEF
     ]
 
 
-def silver_refresh(layers: Layers, bronze: dict[str, DataFrame]) -> list[tuple[str, str]]:
-    """Cleaning previews of the bronze tables, then the three dimensions from raw bronze.
-
-    The previews are written next to the dimensions for inspection; the
-    dimensions themselves read the raw tables, so no row is lost to cleaning.
+def silver_refresh(layers: Layers, bronze: dict[str, DataFrame],
+                   clean: bool = False) -> list[tuple[str, str]]:
+    """Cleaning previews of the bronze tables, then the three dimensions.
+
+    The previews are written next to the dimensions for inspection. By
+    default the dimensions read the raw tables, so no row is lost to cleaning
+    and padded or missing values get defaults; with ``clean=True`` they are
+    built from the cleaned previews instead (exact copies and rows with any
+    null are then gone, and text is trimmed).
     """
     pa, ad, tt = bronze["playlist_artists"], bronze["artist_details"], bronze["top_tracks"]
-    layers.write(cleaning.clean_playlist(pa.select(*_cols("bronze_playlist_artists"))),
-                 "silver", "preview_playlist")
-    layers.write(cleaning.clean_artists(ad.select(*_cols("bronze_artist_details"))),
-                 "silver", "preview_artists")
-    layers.write(cleaning.clean_tracks(tt.select(*_cols("bronze_top_tracks"))),
-                 "silver", "preview_tracks")
+    pv_pa = layers.write(cleaning.clean_playlist(pa.select(*_cols("bronze_playlist_artists"))),
+                         "silver", "preview_playlist")
+    pv_ad = layers.write(cleaning.clean_artists(ad.select(*_cols("bronze_artist_details"))),
+                         "silver", "preview_artists")
+    pv_tt = layers.write(cleaning.clean_tracks(tt.select(*_cols("bronze_top_tracks"))),
+                         "silver", "preview_tracks")
+    if clean:
+        pa, ad, tt = pv_pa, pv_ad, pv_tt
     layers.write(silver.dim_playlist(pa), "silver", "dim_playlist")
     layers.write(silver.dim_artist(ad), "silver", "dim_artist")
     layers.write(silver.dim_track(tt), "silver", "dim_track")
@@ -133,7 +139,7 @@ def _mark(layers: Layers, step: str, token: str) -> None:
 
 def catalog_refresh(spark: SparkSession, landing_path: str, root: str, name: str = "catalog",
                     resume: bool = False, token: str | None = None,
-                    market: str = extract.DEFAULT_MARKET) -> Layers:
+                    market: str = extract.DEFAULT_MARKET, clean: bool = False) -> Layers:
     """Landed responses to bronze, silver and gold, in dependency order.
 
     Every step overwrites its tables, so a rerun is safe. A marker is written
@@ -147,7 +153,7 @@ def catalog_refresh(spark: SparkSession, landing_path: str, root: str, name: str
         bronze_refresh(layers, landing, market)
         _mark(layers, "bronze", token)
     if not (resume and _step_done(layers, "silver", token)):
-        silver_refresh(layers, {t: layers.read("bronze", t) for t in BRONZE_TABLES})
+        silver_refresh(layers, {t: layers.read("bronze", t) for t in BRONZE_TABLES}, clean=clean)
         _mark(layers, "silver", token)
     if not (resume and _step_done(layers, "gold", token)):
         gold_publish(layers)

@@ -99,3 +99,17 @@ def test_export_csv_plain(spark):
     df = spark.createDataFrame([("a", ""), ("b", None)], "k string, v string")
     export_csv(df, path, single_file=True)
     assert rows(read_csv(spark, path, "k string, v string")) == rows(df)
+
+
+def test_clean_silver_drops_what_raw_silver_defaults(spark):
+    from beatgrid.sources import read_bronze
+
+    folder = sf_dir("sf0.01")
+    bronze = {t: read_bronze(spark, folder, f"bronze_{t}") for t in layers.BRONZE_TABLES}
+    raw = layers.Layers(spark, tempfile.mkdtemp(prefix="beatgrid-raw-"), name="r" + uuid.uuid4().hex[:8])
+    cln = layers.Layers(spark, tempfile.mkdtemp(prefix="beatgrid-cln-"), name="c" + uuid.uuid4().hex[:8])
+    layers.silver_refresh(raw, bronze)
+    layers.silver_refresh(cln, bronze, clean=True)
+    assert raw.read("silver", "dim_artist").count() == bronze["artist_details"].count()
+    assert cln.read("silver", "dim_artist").count() == cln.read("silver", "preview_artists").count()
+    assert cln.read("silver", "dim_artist").where("artist_id = 'unknown_id'").count() == 0
