@@ -9,7 +9,6 @@ import datetime as dt
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from beatgrid.operators import extract, responses
 from beatgrid.sources.schemas import LANDING
