@@ -34,20 +34,47 @@ def distinct_fetches(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(FETCH_KEY)
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
+# Stand-ins for null market and page offset inside grouping and join keys, so
+# the two halves of ``latest_responses`` join on plain columns and stay
+# co-partitioned (a market code is never NUL; an offset is never negative).
+_NO_MARKET = "\u0000"
+_NO_OFFSET = -(2**63)
+_KEYED = ["run_id", "endpoint", "request_key", "market_k", "offset_k"]
+
+
+def _keyed(responses: DataFrame, *cols: str) -> DataFrame:
+    return responses.select(
+        "run_id", "endpoint", "request_key",
+        F.coalesce("market", F.lit(_NO_MARKET)).alias("market_k"),
+        F.coalesce("page_offset", F.lit(_NO_OFFSET).cast("bigint")).alias("offset_k"),
+        *cols,
+    )
+
+
+def latest_responses(responses: DataFrame, with_attempts: bool = True) -> DataFrame:
     """One effective response per request: the fetch with the greatest ``fetched_at``.
 
-    Planned as one aggregation with map-side partial steps (``max`` of a
-    struct led by ``fetched_at`` and an exact distinct count of fetch times),
-    so a request fetched or copied many times never collects its rows in one
-    place.
+    The effective row is a ``max`` of a struct led by ``fetched_at``, with
+    map-side partial steps, so a request fetched or copied many times never
+    collects its rows in one place and each body crosses the network once.
+    ``attempts`` (distinct fetch times) is a separate, slim aggregation over
+    keys and times only, joined back on the same partitioning; pass
+    ``with_attempts=False`` when it is not needed and it is not computed.
     """
-    agg = responses.groupBy(*REQUEST_KEY).agg(
-        F.max(F.struct("fetched_at", "status", "body")).alias("e"),
-        F.count_distinct("fetched_at").alias("attempts"),
+    eff = _keyed(responses, "fetched_at", "status", "body").groupBy(*_KEYED).agg(
+        F.max(F.struct("fetched_at", "status", "body")).alias("e")
     )
-    out = agg.select(
-        *REQUEST_KEY,
+    if with_attempts:
+        tries = _keyed(responses, "fetched_at").groupBy(*_KEYED).agg(
+            F.count_distinct("fetched_at").alias("attempts")
+        )
+        eff = eff.join(tries, _KEYED, "left")
+    else:
+        eff = eff.withColumn("attempts", F.lit(None).cast("bigint"))
+    out = eff.select(
+        "run_id", "endpoint", "request_key",
+        F.when(F.col("market_k") != _NO_MARKET, F.col("market_k")).alias("market"),
+        F.when(F.col("offset_k") != _NO_OFFSET, F.col("offset_k")).alias("page_offset"),
         F.col("e.status").alias("status"),
         F.col("e.body").alias("body"),
         F.col("e.fetched_at").alias("fetched_at"),

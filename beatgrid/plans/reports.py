@@ -31,7 +31,7 @@ from beatgrid.sources import read_bronze, read_responses
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.latest_responses(read_responses(spark, data_dir))
+    return responses.latest_responses(read_responses(spark, data_dir), with_attempts=False)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def id_batches(spark, data_dir):
 
 
 def latest_responses(spark, data_dir):
-    return _latest(spark, data_dir)
+    return responses.latest_responses(read_responses(spark, data_dir))
 
 
 def malformed_responses(spark, data_dir):
@@ -158,12 +158,12 @@ def failed_lookups(spark, data_dir):
 
 def retry_requests(spark, data_dir):
     raw = read_responses(spark, data_dir)
-    return responses.retry_requests(raw, responses.latest_responses(raw))
+    return responses.retry_requests(raw, responses.latest_responses(raw, with_attempts=False))
 
 
 def run_request_summary(spark, data_dir):
     raw = read_responses(spark, data_dir)
-    return responses.run_request_summary(raw, responses.latest_responses(raw))
+    return responses.run_request_summary(raw, responses.latest_responses(raw, with_attempts=False))
 
 
 def late_landings(spark, data_dir):
