@@ -38,13 +38,14 @@ def held_out_flag(track_id: str = "track_id"):
 
 
 def audio_feature_clusters(measures: DataFrame, k: int = 8, seed: int = 7,
-                           max_iter: int = 300, tol: float = 1e-10) -> DataFrame:
+                           max_iter: int = 2000) -> DataFrame:
     """Cluster tracks into ``k`` groups of similar audio character (k-means, unscaled).
 
-    A tolerance of ``1e-10`` runs Lloyd's iterations until no centre moves
-    measurably, so every used centre is the mean of its points and every
-    point is nearest its own centre. The points are checkpointed first, so
-    the iterations read them from storage instead of re-deriving them.
+    Lloyd's iterations run with zero tolerance, until no centre moves at all,
+    so every used centre is the mean of its points and every point is nearest
+    its own centre. If ``max_iter`` runs out first the job fails rather than
+    return clusters that are not a fixed point. The points are checkpointed
+    first, so the iterations read them from storage instead of re-deriving them.
     """
     pts = measures.where(
         F.greatest(*[F.col(c).isNull() for c in CLUSTER_MEASURES]) == F.lit(False)
@@ -57,9 +58,11 @@ def audio_feature_clusters(measures: DataFrame, k: int = 8, seed: int = 7,
         return pts.sparkSession.createDataFrame([], "track_id string, cluster int")
     vec = VectorAssembler(inputCols=CLUSTER_MEASURES, outputCol="features")
     # Spark ML needs k >= 2; a single distinct point still ends in one used cluster
-    km = KMeans(k=max(distinct_points, 2), seed=seed, tol=tol, maxIter=max_iter,
+    km = KMeans(k=max(distinct_points, 2), seed=seed, tol=0.0, maxIter=max_iter,
                 featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[vec, km]).fit(pts)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
     return model.transform(pts).select("track_id", F.col("cluster").cast("int").alias("cluster"))
 
 

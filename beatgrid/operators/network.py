@@ -56,7 +56,7 @@ def collaboration_pairs(entries: DataFrame) -> DataFrame:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool = True,
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
@@ -64,7 +64,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool
     label. The loop runs until no label changes (one small count per round);
     lineage is cut with a reliable checkpoint to the session's checkpoint
     folder every round so long chains stay cheap to plan and survive lost
-    executors. ``vertices``: column ``id``; ``edges``: columns ``src``, ``dst``.
+    executors. There is no round limit unless ``max_rounds`` is given, and then
+    running out raises instead of returning labels that have not settled.
+    ``vertices``: column ``id``; ``edges``: columns ``src``, ``dst``.
     """
     if checkpoint:
         checkpoint_root(vertices.sparkSession)
@@ -75,7 +77,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint: bool
     if checkpoint:
         both = both.checkpoint()
         labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
         offers = both.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
             F.col("dst").alias("id"), "label"
         )
