@@ -117,13 +117,16 @@ def collaboration_components(credits: DataFrame, pairs: DataFrame) -> DataFrame:
 def playlist_overlap(credits: DataFrame, min_jaccard: float = 0.2) -> DataFrame:
     """Every pair of playlists whose artist sets reach ``min_jaccard``, found exactly.
 
-    Prefix filtering: artists are ordered globally from rarest to most
-    common, and each playlist keeps the first ``s - ceil(t * s) + 1`` of its
-    ``s`` artists as its prefix. Two sets with Jaccard index at least ``t``
-    always share an artist in their prefixes, so candidate pairs come only
-    from prefix artists -- common artists sit at the end of every order and
-    rarely make a candidate. A size filter (``t * |a| <= |b| <= |a| / t``)
-    prunes more, and every candidate's overlap is then counted exactly.
+    Prefix filtering: artists are ordered globally from rarest to most common.
+    For a pair with ``|x| <= |y|`` and Jaccard index at least ``t`` the overlap
+    is at least ``ceil(2t / (1 + t) * |x|)`` and at least ``ceil(t * |y|)``, so
+    the first ``|x| - ceil(2t/(1+t) |x|) + 1`` artists of ``x`` (its index
+    prefix) and the first ``|y| - ceil(t |y|) + 1`` of ``y`` (its probe
+    prefix) always share an artist. Candidates therefore come only from
+    prefix artists -- common artists sit at the end of every order and rarely
+    make a candidate -- and only pair a smaller set with a larger one. A size
+    filter (``|x| >= t |y|``) prunes more, and every candidate's overlap is
+    then counted exactly.
     """
     t = float(min_jaccard)
     members = credits.select("playlist_id", "artist_id").distinct()
@@ -133,16 +136,29 @@ def playlist_overlap(credits: DataFrame, min_jaccard: float = 0.2) -> DataFrame:
     m = m.withColumn("rank", F.row_number().over(w)).withColumn(
         "size", F.count(F.lit(1)).over(Window.partitionBy("playlist_id"))
     )
-    # a slightly longer prefix guards the bound against floating-point rounding
-    prefix_len = F.col("size") - F.ceil(F.col("size") * t - 1e-9) + 1
-    prefix = m.where(F.col("rank") <= prefix_len).select("playlist_id", "artist_id", "size")
-    a = prefix.select(F.col("playlist_id").alias("playlist_a"), "artist_id", F.col("size").alias("size_a"))
-    b = prefix.select(F.col("playlist_id").alias("playlist_b"), "artist_id", F.col("size").alias("size_b"))
-    cand = a.join(b, "artist_id").where(
-        (F.col("playlist_a") < F.col("playlist_b"))
-        & (F.col("size_b") >= F.col("size_a") * t)
-        & (F.col("size_a") >= F.col("size_b") * t)
-    ).select("playlist_a", "playlist_b", "size_a", "size_b").distinct()
+    # slightly longer prefixes guard the bounds against floating-point rounding
+    size = F.col("size")
+    probe_len = size - F.ceil(size * t - 1e-9) + 1
+    index_len = size - F.ceil(size * (2 * t / (1 + t)) - 1e-9) + 1
+    prefix = m.where(F.col("rank") <= probe_len).select(
+        "playlist_id", "artist_id", "size", (F.col("rank") <= index_len).alias("indexed"))
+    small = prefix.where("indexed").select(
+        F.col("playlist_id").alias("x"), "artist_id", F.col("size").alias("size_x"))
+    large = prefix.select(F.col("playlist_id").alias("y"), "artist_id", F.col("size").alias("size_y"))
+    cand = small.join(large, "artist_id").where(
+        (F.col("x") != F.col("y"))
+        # equal sizes: the bound holds either way round, so one orientation is enough
+        & ((F.col("size_x") < F.col("size_y"))
+           | ((F.col("size_x") == F.col("size_y")) & (F.col("x") < F.col("y"))))
+        & (F.col("size_x") >= F.col("size_y") * t)
+    )
+    swap = F.col("x") > F.col("y")
+    cand = cand.select(
+        F.when(swap, F.col("y")).otherwise(F.col("x")).alias("playlist_a"),
+        F.when(swap, F.col("x")).otherwise(F.col("y")).alias("playlist_b"),
+        F.when(swap, F.col("size_y")).otherwise(F.col("size_x")).alias("size_a"),
+        F.when(swap, F.col("size_x")).otherwise(F.col("size_y")).alias("size_b"),
+    ).distinct()
     # exact overlap of each candidate pair
     ma = members.select(F.col("playlist_id").alias("playlist_a"), "artist_id")
     mb = members.select(F.col("playlist_id").alias("playlist_b"), "artist_id")

@@ -141,3 +141,30 @@ def test_genre_drift_against_python(spark, latest):
             if added or removed:
                 want[(aid, t)] = (added, removed)
     assert got == want
+
+
+def test_playlist_overlap_equals_brute_force_at_several_thresholds(spark):
+    import itertools
+
+    # made-up playlists: a few popular artists everywhere, rarer ones in clusters
+    rows = []
+    for p in range(40):
+        arts = {f"pop{i}" for i in range(3)} | {f"c{p % 5}_{j}" for j in range(p % 7 + 1)}
+        arts |= {f"solo{p}_{j}" for j in range(p % 3)}
+        rows += [(1, f"p{p:02d}", 0, 0, a, "t", "n") for a in sorted(arts)]
+    credits = spark.createDataFrame(rows, "run_id bigint, playlist_id string, position bigint, "
+                                          "credit_index int, artist_id string, track_id string, "
+                                          "track_name string")
+    sets = {}
+    for r in rows:
+        sets.setdefault(r[1], set()).add(r[4])
+    for t in (0.1, 0.2, 0.35, 0.5, 0.8, 1.0):
+        want = {}
+        for a, b in itertools.combinations(sorted(sets), 2):
+            sh = len(sets[a] & sets[b])
+            un = len(sets[a] | sets[b])
+            if sh / un >= t:
+                want[(a, b)] = (sh, un)
+        got = {(r.playlist_a, r.playlist_b): (r.shared, r.union_size)
+               for r in network.playlist_overlap(credits, t).collect()}
+        assert got == want, t
