@@ -1,8 +1,11 @@
 """Ready-made reports: each takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 ``data_dir`` is a folder holding the landing table ``responses.parquet`` and
-the bronze tables ``bronze_*.parquet``. Nothing is collected: the caller
-decides whether to show, count or write the result.
+the bronze tables ``bronze_*.parquet``. Most reports are lazy plans: nothing
+runs until the caller shows, counts or writes the result. Reports that are
+jobs by nature -- the incremental upserts and the model fits -- run when
+called, store their output below the session's checkpoint folder and return
+it read back.
 """
 
 from __future__ import annotations
