@@ -348,23 +348,34 @@ def top_track_elements(latest: DataFrame, url_key: str = URL_KEY) -> DataFrame:
 def extract_top_tracks(
     details: DataFrame, latest: DataFrame, market: str = DEFAULT_MARKET, url_key: str = URL_KEY
 ) -> DataFrame:
-    """Bronze top tracks of each resolved artist in one market, tagged with the requested id."""
-    el = top_track_elements(latest, url_key).where(F.col("market") == market)
+    """Bronze top tracks of each resolved artist in one market, tagged with the requested id.
+
+    Responses are matched to the resolved artists first and only the matched
+    bodies are parsed and exploded, so unrequested responses cost a scan, not
+    a parse, and the join moves one row per response instead of one per track.
+    """
+    resp = _endpoint(latest, "top_tracks").where(F.col("market") == market).select(
+        "run_id", F.col("request_key").alias("artist_id"), "body"
+    )
     d = details.select("run_id", "search_name", F.col("id").alias("artist_id"))
-    j = d.join(el, ["run_id", "artist_id"])
-    return j.select(
+    j = d.join(resp, ["run_id", "artist_id"])
+    el = j.select(
+        "run_id", "search_name", "artist_id",
+        F.posexplode(F.from_json("body", TOP_TRACKS_BODY)["tracks"]).alias("pos", "t"),
+    ).where(F.col("t").isNotNull())
+    return el.select(
         "run_id",
         "search_name",
-        "track_rank",
+        (F.col("pos") + 1).cast("int").alias("track_rank"),
         "artist_id",
-        "track_id",
-        "track_name",
-        text("popularity").alias("popularity"),
-        "album_name",
-        "release_date",
-        "preview_url",
-        text("duration_ms").alias("duration_ms"),
-        "external_url",
+        F.col("t.id").alias("track_id"),
+        F.col("t.name").alias("track_name"),
+        text(F.col("t.popularity")).alias("popularity"),
+        F.col("t.album.name").alias("album_name"),
+        F.col("t.album.release_date").alias("release_date"),
+        F.col("t.preview_url").alias("preview_url"),
+        text(F.col("t.duration_ms")).alias("duration_ms"),
+        F.try_element_at(F.col("t.external_urls"), F.lit(url_key)).alias("external_url"),
     )
 
 
@@ -404,7 +415,10 @@ def extract_audio_features(top_tracks: DataFrame, latest: DataFrame) -> DataFram
     Among several answers, the response fetched last wins, and within it the
     first element for the id.
     """
+    wanted = top_tracks.where(F.col("track_id").isNotNull()).select("run_id", "track_id")
     el = audio_feature_elements(latest).where(F.col("track_id").isNotNull())
+    # keep only the run's top tracks before choosing among answers
+    el = el.join(wanted, ["run_id", "track_id"], "left_semi")
     best = el.groupBy("run_id", "track_id").agg(
         F.max(
             F.struct(
@@ -414,8 +428,6 @@ def extract_audio_features(top_tracks: DataFrame, latest: DataFrame) -> DataFram
             )
         ).alias("b")
     )
-    wanted = top_tracks.where(F.col("track_id").isNotNull()).select("run_id", "track_id")
-    best = best.join(wanted, ["run_id", "track_id"], "left_semi")
     return best.select("run_id", "track_id", *[F.col("b")[m].alias(m) for m in MEASURE_NAMES])
 
 
