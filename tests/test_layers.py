@@ -113,3 +113,24 @@ def test_clean_silver_drops_what_raw_silver_defaults(spark):
     assert raw.read("silver", "dim_artist").count() == bronze["artist_details"].count()
     assert cln.read("silver", "dim_artist").count() == cln.read("silver", "preview_artists").count()
     assert cln.read("silver", "dim_artist").where("artist_id = 'unknown_id'").count() == 0
+
+
+def test_bronze_job_tables_equal_the_reports(spark):
+    from beatgrid.plans import reports
+    from beatgrid.sources import read_responses
+
+    folder = sf_dir("sf0.1")
+    lay = layers.Layers(spark, tempfile.mkdtemp(prefix="beatgrid-bronze-"),
+                        name="b" + uuid.uuid4().hex[:8])
+    layers.bronze_refresh(lay, read_responses(spark, folder))
+    for table, report in [("playlist_artists", "extract_playlist_artists"),
+                          ("artist_details", "extract_artist_details"),
+                          ("top_tracks", "extract_top_tracks"),
+                          ("audio_features", "extract_audio_features"),
+                          ("failed_lookups", "failed_lookups"),
+                          ("latest_responses", "latest_responses")]:
+        want = getattr(reports, report)(spark, folder)
+        got = lay.read("bronze", table).select(*want.columns)
+        assert rows(got) == rows(want), table
+    resume = lay.read("bronze", "resume_offsets")
+    assert resume.where("state <> 'resume'").count() == 0
