@@ -267,6 +267,12 @@ KEPT_SCHEMA = (
 )
 
 
+def utc_hour(c: str):
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    hour = 3600 * MICROS_PER_SECOND
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / hour).cast("bigint") * hour)
+
+
 def status_class():
     s = F.col("status")
     return (
@@ -343,7 +349,7 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
         c = c.persist()
         kept = c.where(~F.col("late")).select(
             *REQUEST_KEY, "fetched_at", "landed_day",
-            F.date_trunc("hour", "fetched_at").alias("window_start"),
+            utc_hour("fetched_at").alias("window_start"),
             status_class().alias("status_class"),
         )
         if batch_id > 0 and path_exists(s, kept_log):
