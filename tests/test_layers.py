@@ -134,3 +134,31 @@ def test_bronze_job_tables_equal_the_reports(spark):
         assert rows(got) == rows(want), table
     resume = lay.read("bronze", "resume_offsets")
     assert resume.where("state <> 'resume'").count() == 0
+
+
+def test_load_records_declared_and_inferred(spark):
+    from beatgrid.sources.tables import load_records
+
+    folder = tempfile.mkdtemp(prefix="beatgrid-json-")
+    with open(os.path.join(folder, "records.json"), "w") as f:
+        f.write('{"id": "a1", "name": "Ana", "popularity": 80}\n{"id": "a2", "name": null}\n')
+    declared = load_records(spark, folder, "id string, name string, popularity int, genres string")
+    assert sorted(tuple(r) for r in declared.collect()) == [("a1", "Ana", 80, None),
+                                                          ("a2", None, None, None)]
+    inferred = load_records(spark, folder)
+    assert sorted(inferred.columns) == ["id", "name", "popularity"]
+
+
+def test_compacted_upsert_log_equals_current_rows(spark):
+    from beatgrid.streaming import upsert_log
+
+    base = tempfile.mkdtemp(prefix="beatgrid-log-")
+    table, out = os.path.join(base, "log"), os.path.join(base, "snapshot")
+    schema = "k string, m string, v bigint"
+    upsert_log.write_batch(spark.createDataFrame([("a", None, 1), ("b", "x", 1)], schema), table, 0)
+    upsert_log.write_batch(spark.createDataFrame([("a", None, 2)], schema), table, 1)
+    # a replayed batch rewrites its own folder and changes nothing else
+    upsert_log.write_batch(spark.createDataFrame([("a", None, 2)], schema), table, 1)
+    upsert_log.compact(spark, table, ["k", "m"], schema, out)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("k", "m", "v").collect())
+    assert got == [("a", None, 2), ("b", "x", 1)]
