@@ -1,4 +1,7 @@
-"""Hand-worked edge rows for expressions, cleaning, dimensions and gold reports."""
+"""Hand-worked edge rows for expressions, cleaning, dimensions and gold reports.
+
+All artists, tracks and values below are made up for the tests.
+"""
 
 from __future__ import annotations
 
