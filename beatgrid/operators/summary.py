@@ -67,6 +67,51 @@ def market_coverage(latest: DataFrame) -> DataFrame:
                       F.coalesce("tracks", F.lit(0).cast("bigint")).alias("tracks"))
 
 
+
+# Order in which the next run should send planned requests: finish stopped
+# playlist reads first, then retry failures, then refresh stale profiles.
+REFETCH_PRIORITY = {"resume": 1, "retry": 2, "stale": 3}
+
+
+def refetch_plan(resume: DataFrame, walk: DataFrame, retries: DataFrame,
+                 stale: DataFrame) -> DataFrame:
+    """One list of requests for the next extraction run, with reasons and a priority.
+
+    * ``resume``: the page offset where each playlist's most recent read
+      (runs ordered by their first page fetch, then run id) should continue,
+      when that read stopped early;
+    * ``retry``: requests whose latest fetch failed in a way that may pass;
+    * ``stale``: credited artists whose profile is missing or too old.
+
+    One row per request identity (endpoint, request_key, market,
+    page_offset); ``reasons`` lists every reason, ``priority`` is the most
+    urgent one.
+    """
+    first_fetch = walk.groupBy("run_id", "playlist_id").agg(F.min("fetched_at").alias("ts"))
+    last_read = first_fetch.groupBy("playlist_id").agg(
+        F.max(F.struct("ts", "run_id")).alias("l")
+    ).select("playlist_id", F.col("l.run_id").alias("run_id"))
+    resumed = resume.where(F.col("state") == "resume").join(last_read, KEY).select(
+        F.lit("playlist").alias("endpoint"), F.col("playlist_id").alias("request_key"),
+        F.lit(None).cast("string").alias("market"), F.col("resume_offset").alias("page_offset"),
+        F.lit("resume").alias("reason"),
+    )
+    retried = retries.select("endpoint", "request_key", "market", "page_offset",
+                             F.lit("retry").alias("reason"))
+    refreshed = stale.select(
+        F.lit("artist").alias("endpoint"), F.col("artist_id").alias("request_key"),
+        F.lit(None).cast("string").alias("market"), F.lit(None).cast("bigint").alias("page_offset"),
+        F.lit("stale").alias("reason"),
+    )
+    rank = F.create_map(*[x for k, v in REFETCH_PRIORITY.items() for x in (F.lit(k), F.lit(v))])
+    allr = resumed.unionByName(retried).unionByName(refreshed).withColumn(
+        "rank", rank[F.col("reason")])
+    return allr.groupBy("endpoint", "request_key", "market", "page_offset").agg(
+        F.array_sort(F.collect_set("reason")).alias("reasons"),
+        F.min("rank").cast("int").alias("priority"),
+    )
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 def _summary_sql() -> str:
     from beatgrid.operators.extract import (

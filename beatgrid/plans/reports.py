@@ -285,6 +285,18 @@ def artist_genre_drift(spark, data_dir):
     return history.artist_genre_drift(history.artist_profile_history(_profiles(spark, data_dir)))
 
 
+def artist_refetch_plan(spark, data_dir, as_of=None):
+    raw = read_responses(spark, data_dir)
+    latest = responses.latest_responses(raw, with_attempts=False)
+    timed = extract.credits_with_time(extract.playlist_entries(latest))
+    return summary.refetch_plan(
+        extract.playlist_resume_offsets(latest),
+        extract.page_walk(latest, with_items=False),
+        responses.retry_requests(raw, latest),
+        history.stale_artist_refresh(timed, extract.artist_profiles(latest), as_of),
+    )
+
+
 def market_coverage(spark, data_dir):
     return summary.market_coverage(_latest(spark, data_dir))
 

@@ -168,3 +168,31 @@ def test_playlist_overlap_equals_brute_force_at_several_thresholds(spark):
         got = {(r.playlist_a, r.playlist_b): (r.shared, r.union_size)
                for r in network.playlist_overlap(credits, t).collect()}
         assert got == want, t
+
+
+def test_refetch_plan_is_the_union_of_its_parts(spark):
+    folder = sf_dir("sf0.1")
+    plan = {(r.endpoint, r.request_key, r.market, r.page_offset): (tuple(r.reasons), r.priority)
+            for r in reports.artist_refetch_plan(spark, folder, as_of="2026-11-01").collect()}
+    stale = {("artist", r.artist_id, None, None) for r in
+             reports.stale_artist_refresh(spark, folder, as_of="2026-11-01").collect()}
+    retry = {(r.endpoint, r.request_key, r.market, r.page_offset)
+             for r in reports.retry_requests(spark, folder).collect()}
+    resume_rows = reports.playlist_resume_offsets(spark, folder).collect()
+    latest = responses.latest_responses(read_responses(spark, folder))
+    first = {}
+    for r in latest.where("endpoint = 'playlist'").collect():
+        k = (r.request_key, r.run_id)
+        first[k] = min(first.get(k, r.fetched_at), r.fetched_at)
+    last_run = {}
+    for (pl, run), ts in first.items():
+        if pl not in last_run or (ts, run) > last_run[pl]:
+            last_run[pl] = (ts, run)
+    resume = {("playlist", r.playlist_id, None, r.resume_offset) for r in resume_rows
+              if r.state == "resume" and last_run[r.playlist_id][1] == r.run_id}
+    assert set(plan) == stale | retry | resume
+    for key, (reasons, prio) in plan.items():
+        want = sorted(n for n, s in (("resume", resume), ("retry", retry), ("stale", stale))
+                      if key in s)
+        assert list(reasons) == want
+        assert prio == min({"resume": 1, "retry": 2, "stale": 3}[n] for n in want)
