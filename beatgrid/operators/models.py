@@ -88,7 +88,7 @@ def fit_popularity_model(training: DataFrame, seed: int = 11):
     train = training_rows(training)
     vec = VectorAssembler(inputCols=MEASURE_NAMES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="raw",
-                       maxDepth=4, maxIter=60, stepSize=0.1, seed=seed)
+                       maxDepth=4, maxIter=30, stepSize=0.2, seed=seed)
     return Pipeline(stages=[vec, gbt]).fit(train.withColumn("label", F.col("label").cast("double")))
 
 
