@@ -187,33 +187,59 @@ def page_progress_updates(stream: DataFrame) -> DataFrame:
     )
 
 
+PROGRESS_SCHEMA = (
+    "run_id bigint, playlist_id string, pages_ok bigint, pages_failed bigint, "
+    "max_ok_offset bigint, total bigint, last_landed_at timestamp"
+)
+PROGRESS_KEY = ["run_id", "playlist_id"]
+PAGE_KEY = ["run_id", "playlist_id", "page_offset"]
+
+
+def roll_up_pages(pages: DataFrame) -> DataFrame:
+    """One progress row per run and playlist from page-level state."""
+    off = F.col("page_offset")
+    return pages.groupBy(*PROGRESS_KEY).agg(
+        F.count_distinct(F.when(F.col("any_ok"), off)).alias("pages_ok"),
+        F.count_distinct(F.when(~F.col("any_ok"), off)).alias("pages_failed"),
+        F.max(F.when(F.col("any_ok"), off)).alias("max_ok_offset"),
+        F.max(F.when(F.col("total_at").isNotNull(), F.struct("total_at", "total")))["total"]
+        .alias("total"),
+        F.max("last_landed_at").alias("last_landed_at"),
+    )
+
+
 def stream_playlist_progress(spark: SparkSession, source: str, table: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True, file_pattern: str | None = None):
-    """Track pagination progress per run and playlist as pages land (page-level state)."""
-    updates = page_progress_updates(landing_stream(spark, source, max_files_per_trigger, file_pattern))
+    """Keep a progress table per run and playlist up to date as pages land.
+
+    Page-level state (any usable fetch, page 0's latest total, last landing)
+    is a streaming aggregation in the checkpoint; each micro-batch records
+    its changed pages, re-rolls only the playlists it touched and upserts
+    their progress rows into ``<table>/progress``.
+    """
+    updates = page_progress_updates(landing_stream(spark, source, max_files_per_trigger,
+                                                   file_pattern))
+    pages_log, progress_log = f"{table.rstrip('/')}/pages", f"{table.rstrip('/')}/progress"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_log.write_batch(batch, table, batch_id)
+        s = batch.sparkSession
+        upsert_log.write_batch(batch, pages_log, batch_id)
+        touched = batch.select(*PROGRESS_KEY).distinct()
+        # state as of this batch, so a replayed batch writes the same rows again
+        pages = upsert_log.read_current(s, pages_log, PAGE_KEY, PAGE_PROGRESS_SCHEMA,
+                                        max_batch=batch_id)
+        upsert_log.write_batch(roll_up_pages(pages.join(touched, PROGRESS_KEY, "left_semi")),
+                               progress_log, batch_id)
 
     return _run(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint,
                 available_now)
 
 
 def read_playlist_progress(spark: SparkSession, table: str) -> DataFrame:
-    """Roll the page-level table up to one progress row per run and playlist."""
-    pages = upsert_log.read_current(
-        spark, table, ["run_id", "playlist_id", "page_offset"], PAGE_PROGRESS_SCHEMA
-    )
-    off = F.col("page_offset")
-    return pages.groupBy("run_id", "playlist_id").agg(
-        F.count_distinct(F.when(F.col("any_ok"), off)).alias("pages_ok"),
-        F.count_distinct(F.when(~F.col("any_ok"), off)).alias("pages_failed"),
-        F.max(F.when(F.col("any_ok"), off)).alias("max_ok_offset"),
-        F.max(F.when(F.col("total_at").isNotNull(), F.struct("total_at", "total")))["total"]
-        .alias("total"),
-        F.max("last_landed_at").alias("last_landed_at"),
-    )
+    """The progress table: the latest progress row of each run and playlist."""
+    return upsert_log.read_current(spark, f"{table.rstrip('/')}/progress", PROGRESS_KEY,
+                                   PROGRESS_SCHEMA)
 
 
 # ------------------------------------------------------------ top-track rows

@@ -30,9 +30,15 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.parquet(path)
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the row written by the latest micro-batch (null keys compare equal)."""
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: str,
+                 max_batch: int | None = None) -> DataFrame:
+    """Per key, the row written by the latest micro-batch (null keys compare equal).
+
+    With ``max_batch`` the table is read as of that micro-batch.
+    """
     log = read_log(spark, path, schema)
+    if max_batch is not None:
+        log = log.where(F.col(BATCH_COL) <= max_batch)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("r"))
     return latest.select(*keys, *[F.col("r")[c].alias(c) for c in values])
