@@ -287,6 +287,7 @@ def read_top_track_rows(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------ hourly status counts
 
 HOURLY_SCHEMA = "window_start timestamp, endpoint string, status_class string, fetches bigint"
+WINDOW_KEY = ["window_start", "endpoint", "status_class"]
 KEPT_SCHEMA = (
     "run_id bigint, endpoint string, request_key string, market string, page_offset bigint, "
     "fetched_at timestamp, landed_day date, window_start timestamp, status_class string"
@@ -353,12 +354,14 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
     the greatest ``fetched_at`` among rows that landed strictly earlier. The
     landing files must arrive in landing-time order. Per micro-batch the job
     writes the kept rows' identities (to drop copies that arrive in a later
-    batch), the late rows to a side table, partial counts, and the batch's
-    greatest ``fetched_at``, which carries the rule into the next batch.
+    batch), the late rows to a side table, partial counts, the new totals of
+    the windows it touched (the hourly table, under ``<out>/hourly``), and the
+    batch's greatest ``fetched_at``, which carries the rule into the next batch.
     """
     base = out.rstrip("/")
     kept_log, late_log = f"{base}/kept", f"{base}/late"
     counts_log, maxima_log = f"{base}/counts", f"{base}/maxima"
+    hourly_log = f"{base}/hourly"
     stream = landing_stream(spark, source, max_files_per_trigger, file_pattern).select(
         *REQUEST_KEY, "status", "fetched_at", "landed_at"
     )
@@ -391,8 +394,14 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
         upsert_log.write_batch(c.where("late").drop("late", "threshold"), late_log, batch_id)
         fresh = s.read.schema(KEPT_SCHEMA).parquet(f"{kept_log}/batch_id={batch_id}")
         upsert_log.write_batch(
-            fresh.groupBy("window_start", "endpoint", "status_class").agg(
-                F.count(F.lit(1)).alias("fetches")), counts_log, batch_id)
+            fresh.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("fetches")), counts_log, batch_id)
+        # re-total the windows this batch touched, as of this batch, into the hourly table
+        touched = fresh.select(*WINDOW_KEY).distinct()
+        counts = s.read.schema(f"{HOURLY_SCHEMA}, batch_id bigint").parquet(counts_log).where(
+            F.col("batch_id") <= batch_id).join(touched, WINDOW_KEY, "left_semi")
+        upsert_log.write_batch(
+            counts.groupBy(*WINDOW_KEY).agg(F.sum("fetches").cast("bigint").alias("fetches")),
+            hourly_log, batch_id)
         upsert_log.write_batch(rows.agg(F.max("fetched_at").alias("m")), maxima_log, batch_id)
         c.unpersist()
 
@@ -400,10 +409,8 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
 
 
 def read_request_status_hourly(spark: SparkSession, out: str) -> DataFrame:
-    counts = spark.read.schema(f"{HOURLY_SCHEMA}, batch_id bigint").parquet(
-        f"{out.rstrip('/')}/counts")
-    return counts.groupBy("window_start", "endpoint", "status_class").agg(
-        F.sum("fetches").cast("bigint").alias("fetches"))
+    """The hourly table: the latest total of each window, endpoint and status class."""
+    return upsert_log.read_current(spark, f"{out.rstrip('/')}/hourly", WINDOW_KEY, HOURLY_SCHEMA)
 
 
 # ------------------------------------------------ (spark, data_dir) reports
