@@ -216,6 +216,27 @@ def run_request_summary(responses: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def request_cost_by_run(responses: DataFrame) -> DataFrame:
+    """Per run and endpoint: requests, distinct fetches and response-body volume.
+
+    ``body_chars`` sums the body length of every distinct fetch (exact copies
+    once), ``retry_chars`` the part spent on fetches that were not a
+    request's latest, to size extraction quotas and the cost of retries.
+    """
+    fetches = distinct_fetches(responses).select(
+        *REQUEST_KEY, "fetched_at", F.coalesce(F.length("body"), F.lit(0)).cast("bigint").alias("n")
+    )
+    w = Window.partitionBy(*REQUEST_KEY)
+    f = fetches.withColumn("latest", F.col("fetched_at") == F.max("fetched_at").over(w))
+    return f.groupBy("run_id", "endpoint").agg(
+        F.count_distinct(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in
+                           ["request_key", "market", "page_offset"]]).alias("requests"),
+        F.count(F.lit(1)).alias("fetches"),
+        F.sum("n").alias("body_chars"),
+        F.sum(F.when(~F.col("latest"), F.col("n")).otherwise(0)).cast("bigint").alias("retry_chars"),
+    )
+
+
 def late_landings(responses: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Landed rows that arrived more than ``max_delay_seconds`` after they were fetched."""
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
@@ -326,3 +347,21 @@ SELECT r.run_id, r.endpoint, r.requests, f.fetches, r.ok, r.requests - r.ok AS f
        f.first_fetched_at, f.last_fetched_at, CAST(g.gap // 3600000000 AS BIGINT) AS gap_hours
 FROM req r JOIN fetch_counts f USING (run_id, endpoint) JOIN gaps g USING (run_id)
 """
+
+REQUEST_COST_BY_RUN_SQL = """
+WITH f AS (
+  SELECT DISTINCT run_id, endpoint, request_key, market, page_offset, fetched_at,
+         coalesce(length(body), 0) AS n
+  FROM responses
+), m AS (
+  SELECT *, fetched_at = max(fetched_at) OVER (PARTITION BY run_id, endpoint, request_key, market,
+                                               page_offset) AS latest
+  FROM f
+)
+SELECT run_id, endpoint,
+       count(DISTINCT (request_key, coalesce(market, chr(0)),
+                       coalesce(CAST(page_offset AS VARCHAR), chr(0)))) AS requests,
+       count(*) AS fetches, CAST(sum(n) AS BIGINT) AS body_chars,
+       CAST(coalesce(sum(n) FILTER (WHERE NOT latest), 0) AS BIGINT) AS retry_chars
+FROM m GROUP BY run_id, endpoint
+"""

@@ -169,6 +169,10 @@ def run_request_summary(spark, data_dir):
     return responses.run_request_summary(raw, responses.latest_responses(raw, with_attempts=False))
 
 
+def request_cost_by_run(spark, data_dir):
+    return responses.request_cost_by_run(read_responses(spark, data_dir))
+
+
 def late_landings(spark, data_dir):
     return responses.late_landings(read_responses(spark, data_dir))
 
