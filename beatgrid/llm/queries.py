@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import packing, prefixbpe
+from beatgrid.llm import packing, prefixbpe, tokenfiles
+from beatgrid.session import fresh_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,12 @@ def prefix_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = prefixbpe.decode_ids(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
     return prefixbpe.id_digests(decoded, len(ranks.splitlines())).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as flat token files, then read back with a checksum of each one's ids."""
+    folder = fresh_folder(spark, "token_files")
+    tokenfiles.write_token_files(read_table(spark, data_dir, "documents"), folder,
+                                 tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return tokenfiles.read_token_files(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -55,6 +55,7 @@ class WordTokenizer:
         self._library = Tokenizer.from_str(text)
         self._library.encode_special_tokens = True
         self._longest = longest
+        self.size = self._library.get_vocab_size()
         spec = json.loads(text)
         model = spec["model"]
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
