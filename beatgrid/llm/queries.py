@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import packing, prefixbpe, tokenfiles
+from beatgrid.llm import copies, packing, prefixbpe, simhash, tokenfiles
 from beatgrid.session import fresh_folder
 
 
@@ -52,3 +52,17 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tokenizer_file("word_bpe_49k.json"), end_id=2)
     return tokenfiles.read_token_files(spark, folder).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def content_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of those with equal content stays."""
+    return copies.group_copies(read_table(spark, data_dir, "documents")).select(
+        F.col("doc.doc_id").alias("doc_id"), F.col("keep").alias("keep_id"), "group_size", "kept",
+        F.col("content_sha256").alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and the group of near copies that it is in."""
+    return simhash.near_groups(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"))

@@ -33,7 +33,7 @@ _NO_KEY = -(1 << 63)
 _PART = "name string, first long, documents long, tokens long, width int"
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The storage of a folder and its path there; Hadoop may write ``file:/a`` for ``file:///a``."""
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         encode = WordTokenizer(tokenizer)
         width = 2 if max(encode.size, end_id + 1) <= 1 << 16 else 4
         encoder = PieceEncoder(encode, encode.lower)
-        store, root = _store(folder)
+        store, root = open_store(folder)
         name, keys, lengths = uuid.uuid4().hex, [], []
         with store.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in itertools.chain((start,), batches):
@@ -76,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                                                            ("documents", pa.int64()), ("tokens", pa.int64()),
                                                            ("width", pa.int32())]))
 
-    store, root = _store(folder)
+    store, root = open_store(folder)
     store.create_dir(root)
     chosen = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_NO_KEY)).alias("key"), F.col(text).alias("text"))
     parts = chosen.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, _PART)
@@ -105,7 +105,7 @@ def read_token_files(spark: SparkSession, folder: str, most_ids: int = 1 << 20)
     parts = spark.read.parquet(f"{folder}/parts")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = open_store(folder)
         for part in itertools.chain.from_iterable(b.to_pylist() for b in batches):
             path = f"{root}/{part['name']}"
             ids = open_part(store, f"{path}.ids", f"<u{part['width']}")
