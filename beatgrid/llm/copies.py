@@ -218,8 +218,10 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", memor
             yield pa.RecordBatch.from_arrays([pa.array(ticket, pa.int64()), pa.array(group, pa.int64()),
                                               pa.array(digest, pa.binary())], names=["ticket", "group", "digest"])
 
-    groups = staged.where("first").select("ticket", "hash", F.col(f"doc.`{text}`").alias("text")).repartition(
-        "hash").mapInArrow(resolve, "ticket long, group long, digest binary")
+    found = fresh_folder(docs.sparkSession, "content_groups")
+    staged.where("first").select("ticket", "hash", F.col(f"doc.`{text}`").alias("text")).repartition(
+        "hash").mapInArrow(resolve, "ticket long, group long, digest binary").write.parquet(found)
+    groups = docs.sparkSession.read.parquet(found)  # which ticket names a group must not change between reads
     own = F.col(f"doc.`{key}`")
     best = F.min(F.struct((-F.col("length")).alias("length"), own.isNull().alias("unnamed"), own.alias("key"), "row"))
     tickets = groups.join(staged.groupBy("ticket").agg(F.count(F.lit(1)).alias("n"), best.alias("best")), "ticket")
