@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import copies, packing, prefixbpe, simhash, tokenfiles
+from beatgrid.llm import copies, credentials, linerules, packing, prefixbpe, simhash, sitespread, tokenfiles
 from beatgrid.session import fresh_folder
 
 
@@ -66,3 +66,33 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_groups(read_table(spark, data_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document, and whether enough of it passes the line rules."""
+    return linerules.judge_lines(read_table(spark, data_dir, "documents")).select(
+        F.col("doc.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", F.length("cleaned").cast("bigint").alias("cleaned_chars"))
+
+
+def cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its lines are boilerplate that many sources share, and the text without them."""
+    cleaned = sitespread.drop_spread_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select(F.col("doc.doc_id").alias("doc_id"), "n_lines", "n_removed",
+                          F.length("cleaned").cast("bigint").alias("cleaned_chars"),
+                          F.sha2("cleaned", 256).alias("cleaned_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = credentials.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    forms = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select(F.col("doc.doc_id").alias("doc_id"), *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+                        F.sha2(listed(forms), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
