@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import copies, credentials, linerules, packing, prefixbpe, simhash, sitespread, tokenfiles
+from beatgrid.llm import copies, credentials, katz, langid, linerules, packing, prefixbpe, simhash, sitespread, tokenfiles
 from beatgrid.session import fresh_folder
 
 
@@ -25,6 +25,11 @@ def tokenizer_file(name: str) -> str:
         return file.read()
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in a fold by the checksum of its id; a null id is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of 2048 tokens, with a checksum of each piece."""
     pieces = packing.pack_examples(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
@@ -96,3 +101,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = F.filter("secrets", lambda s: s["kind"] != "entropy")
     return found.select(F.col("doc.doc_id").alias("doc_id"), *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
                         F.sha2(listed(forms), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents by a model that learned six sevenths of them."""
+    scores = katz.score_texts(read_table(spark, data_dir, "documents"), ~in_fold(7, 2))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a network that learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    net, names = langid.fit(docs.where(~in_fold(3, 1)))
+    return langid.predict(docs.select("doc_id", "text"), net, names).select(
+        "doc.doc_id", "language", "probability").select(
+        "doc_id", in_fold(3, 1).alias("held_out"), F.col("language").alias("lang_pred"), F.col("probability").alias("score"))
