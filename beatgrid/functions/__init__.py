@@ -10,6 +10,7 @@ from beatgrid.functions.expressions import (
     genre_tokens,
     int_text,
     is_json_object,
+    json_text,
     join_tokens,
     parse_release_date,
     released_on_or_after,
@@ -29,6 +30,7 @@ __all__ = [
     "genre_tokens",
     "int_text",
     "is_json_object",
+    "json_text",
     "join_tokens",
     "parse_release_date",
     "released_on_or_after",

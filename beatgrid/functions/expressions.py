@@ -14,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional spaces around an optional sign and ASCII digits.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 # Decimal number text: sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT = r"\A *[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)? *\z"
 # A strict calendar date: four-digit year, two-digit month and day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 DEFAULT_RELEASE_DATE = _dt.date(1900, 1, 1)
 
@@ -61,9 +61,9 @@ def thousands_label(c: Column | str, sep: str = ".") -> Column:
     """
     c = _col(c)
     trimmed = trim_spaces(c)
-    exact = F.format_number(trimmed.try_cast("decimal(38,6)"), 0)
-    wide = F.format_number(trimmed.try_cast("double"), 0)
-    label = F.replace(F.coalesce(exact, wide), F.lit(","), F.lit(sep))
+    # the first type that holds the whole part; formatting is the only rounding
+    exact = F.coalesce(*(F.format_number(trimmed.try_cast(f"decimal(38,{digits})"), 0) for digits in (18, 9, 0)))
+    label = F.replace(F.when(exact != "-0", exact), F.lit(","), F.lit(sep))
     return F.when(c.rlike(DECIMAL_TEXT), F.coalesce(label, F.lit("0"))).otherwise(F.lit("0"))
 
 
@@ -106,9 +106,21 @@ def join_tokens(c: Column | str, sep: str) -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as a complete JSON object; false for null or truncated text."""
+    """True when the whole text is one JSON object; false for null, truncated or trailing text.
+
+    The parser stops after the first value and takes single quotes unless told
+    otherwise; wrapped in an array, anything behind the object shows.
+    """
+    c = _col(c)
+    parsed = F.from_json(c, "map<string,string>", {"allowSingleQuotes": "false"})
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(c.rlike(r"\}\s*\z") & parsed.isNotNull() & alone, F.lit(False))
+
+
+def json_text(c: Column | str) -> Column:
+    """A parsed JSON value as text when it is a JSON string, else null."""
     c = _col(c)
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
 
 
 def round_half_up(c: Column | str) -> Column:

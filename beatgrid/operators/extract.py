@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from beatgrid.functions import join_tokens, text
+from beatgrid.functions import join_tokens, json_text, text
 from beatgrid.sources.schemas import (
     ARTIST_BODY,
     AUDIO_BODY,
     MEASURE_NAMES,
     PLAYLIST_BODY,
+    PLAYLIST_ITEM,
     SEARCH_BODY,
     TOP_TRACKS_BODY,
 )
@@ -118,7 +119,7 @@ def playlist_entries(latest: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         "run_id",
         "playlist_id",
         (F.col("page_offset") + F.col("idx")).alias("position"),
-        "item",
+        F.from_json("item", PLAYLIST_ITEM).alias("item"),
         "fetched_at",
         "page_offset",
     )
@@ -146,7 +147,8 @@ def playlist_items(entries: DataFrame) -> DataFrame:
         "position",
         item["track"]["id"].alias("track_id"),
         item["track"]["name"].alias("track_name"),
-        F.try_to_timestamp(item["added_at"], F.lit(ADDED_AT_FORMAT)).alias("added_at"),
+        F.when(item["added_at"].endswith("Z"), F.try_to_timestamp(item["added_at"], F.lit(ADDED_AT_FORMAT)))
+        .alias("added_at"),
         F.size(item["track"]["artists"]).alias("artist_count"),
     )
 
@@ -213,10 +215,10 @@ def artist_profiles(latest: DataFrame, url_key: str = URL_KEY) -> DataFrame:
     return _endpoint(latest, "artist").select(
         "run_id",
         F.col("request_key").alias("request_id"),
-        p["id"].alias("id"),
-        p["name"].alias("name"),
+        json_text(p["id"]).alias("id"),
+        json_text(p["name"]).alias("name"),
         p["popularity"].alias("popularity"),
-        F.coalesce(p["genres"], F.array().cast("array<string>")).alias("genres"),
+        F.coalesce(F.transform(p["genres"], json_text), F.array().cast("array<string>")).alias("genres"),
         p["followers"]["total"].alias("followers"),
         F.try_element_at(p["external_urls"], F.lit(url_key)).alias("url"),
         "fetched_at",
@@ -431,6 +433,20 @@ def extract_audio_features(top_tracks: DataFrame, latest: DataFrame) -> DataFram
     return best.select("run_id", "track_id", *[F.col("b")[m].alias(m) for m in MEASURE_NAMES])
 
 
+def audio_feature_requests(latest: DataFrame, batch_size: int = 100) -> DataFrame:
+    """Each run's request list for the audio-feature endpoint: its distinct top-track ids in full batches.
+
+    Ids that are empty or hold a comma can't be requested. A run's ids are
+    numbered in one window, which its top-track responses bound.
+    """
+    ids = _endpoint(latest, "top_tracks").select(
+        "run_id", F.explode(F.from_json("body", TOP_TRACKS_BODY)["tracks"]["id"]).alias("id")
+    ).where((F.col("id") != "") & ~F.col("id").contains(",")).distinct()
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy("id")) - 1
+    return ids.withColumn("batch_no", (F.floor(place / batch_size) + 1).cast("int")).groupBy("run_id", "batch_no").agg(
+        F.array_join(F.array_sort(F.collect_list("id")), ",").alias("ids"), F.count(F.lit(1)).cast("int").alias("id_count"))
+
+
 def id_batches(df: DataFrame, id_col: str = "track_id", size: int = BATCH_SIZE,
                buckets: int = BATCH_BUCKETS) -> DataFrame:
     """Pack ids into comma-joined request batches of at most ``size`` ids.

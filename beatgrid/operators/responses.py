@@ -121,6 +121,38 @@ def failed_lookups(latest: DataFrame) -> DataFrame:
     return failed.unionByName(no_match)
 
 
+def latest_outcomes(responses: DataFrame) -> DataFrame:
+    """Per request, what its latest fetch came to: ``status``, ``usable`` and the ``reason`` of a failure.
+
+    Bodies are judged where they are read; only the outcome is shuffled.
+    """
+    reason = F.when(~usable_flag(), failure_reason()).when(
+        (F.col("endpoint") == "search") & no_match_flag(), F.lit("no_match"))
+    slim = responses.select(*REQUEST_KEY, "fetched_at", "status", usable_flag().alias("usable"), reason.alias("reason"))
+    last = slim.groupBy(*REQUEST_KEY).agg(F.max(F.struct("fetched_at", "status", "usable", "reason")).alias("l"))
+    return last.select(*REQUEST_KEY, *(F.col(f"l.{c}").alias(c) for c in ("status", "usable", "reason")))
+
+
+def artist_market_gaps(outcomes: DataFrame, markets: list[str] | None = None) -> DataFrame:
+    """Per artist, the markets whose top tracks no run ever fetched successfully.
+
+    ``outcomes`` comes from ``latest_outcomes``. Artists are those with a usable
+    profile or any top-track request; markets are by default all that were
+    requested, a short list of codes. ``failed_runs`` counts the runs that tried.
+    """
+    asked = outcomes.where((F.col("endpoint") == "top_tracks") & F.col("market").isNotNull())
+    if markets is None:
+        markets = [r.market for r in asked.select("market").distinct().collect()]
+    artists = outcomes.where(
+        (F.col("endpoint") == "top_tracks") | ((F.col("endpoint") == "artist") & F.col("usable"))
+    ).select(F.col("request_key").alias("artist_id")).distinct()
+    tried = asked.groupBy(F.col("request_key").alias("artist_id"), "market").agg(
+        F.max("usable").alias("covered"), F.count_distinct("run_id").alias("failed_runs"))
+    wanted = artists.withColumn("market", F.explode(F.lit(markets).cast("array<string>")))
+    return wanted.join(tried, ["artist_id", "market"], "left").where(~F.coalesce("covered", F.lit(False))).select(
+        "artist_id", "market", F.coalesce("failed_runs", F.lit(0).cast("bigint")).alias("failed_runs"))
+
+
 def retryable_flag():
     """A fetch worth repeating: transport failure, 429, 5xx, or a broken 200 body."""
     s = F.col("status")
@@ -196,7 +228,7 @@ def run_request_summary(responses: DataFrame, latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("usable"), 1)).alias("ok"),
     )
-    fetch = distinct_fetches(responses).groupBy("run_id", "endpoint").agg(
+    fetch = responses.select(*FETCH_KEY).distinct().groupBy("run_id", "endpoint").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
@@ -223,9 +255,8 @@ def request_cost_by_run(responses: DataFrame) -> DataFrame:
     once), ``retry_chars`` the part spent on fetches that were not a
     request's latest, to size extraction quotas and the cost of retries.
     """
-    fetches = distinct_fetches(responses).select(
-        *REQUEST_KEY, "fetched_at", F.coalesce(F.length("body"), F.lit(0)).cast("bigint").alias("n")
-    )
+    fetches = distinct_fetches(responses.select(
+        *FETCH_KEY, F.coalesce(F.length("body"), F.lit(0)).cast("bigint").alias("n")))
     w = Window.partitionBy(*REQUEST_KEY)
     f = fetches.withColumn("latest", F.col("fetched_at") == F.max("fetched_at").over(w))
     return f.groupBy("run_id", "endpoint").agg(

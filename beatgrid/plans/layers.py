@@ -69,7 +69,7 @@ def bronze_refresh(layers: Layers, landing: DataFrame, market: str = extract.DEF
     tracks = layers.write(
         extract.extract_top_tracks(details, latest, market, url_key), "bronze", "top_tracks"
     )
-    layers.write(extract.id_batches(tracks), "bronze", "audio_feature_requests")
+    layers.write(extract.audio_feature_requests(latest), "bronze", "audio_feature_requests")
     layers.write(extract.extract_audio_features(tracks, latest), "bronze", "audio_features")
     return [
         ("bronze", t)
@@ -144,10 +144,14 @@ def catalog_refresh(spark: SparkSession, landing_path: str, root: str, name: str
 
     Every step overwrites its tables, so a rerun is safe. A marker is written
     after each step; with ``resume=True`` and the same ``token`` a restarted
-    run skips the steps that already finished.
+    run skips the steps that already finished. By default the token tells what
+    has landed, so new landings start a new refresh.
     """
     layers = Layers(spark, root, name)
-    token = token or landing_path
+    if token is None:
+        seen = spark.read.schema(_landing_schema()).parquet(landing_path).agg(
+            F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("landed_at")).alias("last")).first()
+        token = f"{landing_path} {seen['n']} {seen['last']}"
     if not (resume and _step_done(layers, "bronze", token)):
         landing = spark.read.schema(_landing_schema()).parquet(landing_path)
         bronze_refresh(layers, landing, market)

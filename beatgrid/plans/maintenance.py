@@ -1,18 +1,19 @@
 """Incremental maintenance of the keyed artist tables as extraction runs land.
 
-Both tables are versioned folders below a root: each merge writes version
-``v=<n+1>`` next to the one it read (a table is never overwritten while it is
-read) and then records ``n+1`` as current. A log of merged run ids makes a
-restarted merge skip the runs it already applied, so merging is idempotent.
+Both tables are versioned folders below a root: each merge adds version
+``v=<n+1>`` next to the one it read. The run ids merged so far are part of a
+version, so a restarted merge skips exactly the runs that it already applied.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.operators import history
-from beatgrid.session import path_exists
+from beatgrid.session import list_names, move_folder
 
 CURRENT_SCHEMA = (
     "artist_id string, name string, popularity int, genres array<string>, followers bigint, "
@@ -22,10 +23,16 @@ HISTORY_SCHEMA = (
     "artist_id string, name string, popularity int, genres array<string>, followers bigint, "
     "valid_from timestamp, valid_to timestamp, is_current boolean"
 )
+# when a profile of the artist was last seen, changed or not
+STORED_HISTORY_SCHEMA = f"{HISTORY_SCHEMA}, last_seen timestamp"
 
 
 class VersionedTable:
-    """A table stored as numbered versions, plus a log of merged run ids."""
+    """A table stored as numbered versions, each with the ids of the runs merged into it.
+
+    A version is written aside and then renamed to its number, so a stop at any
+    point leaves the last one as it was, and rows and run ids always agree.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
@@ -33,30 +40,26 @@ class VersionedTable:
         self.schema = schema
 
     def version(self) -> int | None:
-        path = f"{self.root}/_current"
-        if not path_exists(self.spark, path):
-            return None
-        rows = self.spark.read.text(path).collect()
-        return max(int(r.value) for r in rows) if rows else None
+        found = [int(n[2:]) for n in list_names(self.spark, self.root) if n.startswith("v=")]
+        return max(found, default=None)
 
-    def read(self) -> DataFrame | None:
+    def _read(self, part: str, schema: str) -> DataFrame | None:
         v = self.version()
-        if v is None:
-            return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+        return None if v is None else self.spark.read.schema(schema).parquet(f"{self.root}/v={v}/{part}")
+
+    def read(self) -> DataFrame | None:
+        return self._read("rows", self.schema)
 
     def merged_runs(self) -> DataFrame | None:
-        path = f"{self.root}/_merged_runs"
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.schema("run_id bigint").parquet(path)
+        return self._read("runs", "run_id bigint")
 
     def commit(self, df: DataFrame, runs: DataFrame) -> int:
-        nxt = (self.version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        runs.select("run_id").distinct().write.mode("append").parquet(f"{self.root}/_merged_runs")
-        self.spark.createDataFrame([(str(nxt),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{self.root}/_current")
+        nxt, aside = (self.version() or 0) + 1, f"{self.root}/_new_{uuid.uuid4().hex}"
+        done = self.merged_runs()
+        runs = runs.select("run_id") if done is None else runs.select("run_id").unionByName(done)
+        df.write.parquet(f"{aside}/rows")
+        runs.distinct().write.parquet(f"{aside}/runs")
+        move_folder(self.spark, aside, f"{self.root}/v={nxt}")
         return nxt
 
 
@@ -85,20 +88,20 @@ def extend_profile_history(spark: SparkSession, profiles: DataFrame, root: str)
 
     Per artist, a new profile equal to the open version extends it; a different
     one closes it (``valid_to`` = the new profile's fetch time) and opens a new
-    version. Profiles older than an artist's open version (late landings)
-    would reorder closed history; for those artists the history is rebuilt
+    version. Profiles no newer than the last one seen of an artist (late
+    landings) can split a version; for those artists the history is rebuilt
     from ``profiles`` (which must then hold all of their profiles).
     """
-    table = VersionedTable(spark, root, HISTORY_SCHEMA)
+    table = VersionedTable(spark, root, STORED_HISTORY_SCHEMA)
     fresh = _new_profiles(profiles, table)
     old = table.read()
     if old is None:
-        table.commit(history.artist_profile_history(fresh), fresh)
-        return table.read()
-    open_v = old.where("is_current").select("artist_id", F.col("valid_from").alias("open_from"))
+        table.commit(_with_last_seen(history.artist_profile_history(fresh), fresh), fresh)
+        return table.read().drop("last_seen")
+    open_v = old.where("is_current").select("artist_id", "last_seen")
     first_new = fresh.groupBy(F.col("request_id").alias("artist_id")).agg(
         F.min("fetched_at").alias("first_new"))
-    late = first_new.join(open_v, "artist_id").where(F.col("first_new") < F.col("open_from")) \
+    late = first_new.join(open_v, "artist_id").where(F.col("first_new") <= F.col("last_seen")) \
         .select("artist_id")
     touched = first_new.select("artist_id")
     # artists with only newer profiles: the open version is the starting point
@@ -116,6 +119,13 @@ def extend_profile_history(spark: SparkSession, profiles: DataFrame, root: str)
     rebuilt = history.artist_profile_history(
         profiles.join(late.withColumnRenamed("artist_id", "request_id"), "request_id", "left_semi"))
     untouched = old.join(touched, "artist_id", "left_anti")
-    merged = untouched.unionByName(closed).unionByName(appended).unionByName(rebuilt)
-    table.commit(merged, fresh)
-    return table.read()
+    changed = closed.drop("last_seen").unionByName(appended).unionByName(rebuilt)
+    seen = profiles.select("request_id", "fetched_at").unionByName(
+        open_v.select(F.col("artist_id").alias("request_id"), F.col("last_seen").alias("fetched_at")))
+    table.commit(untouched.unionByName(_with_last_seen(changed, seen)), fresh)
+    return table.read().drop("last_seen")
+
+
+def _with_last_seen(versions: DataFrame, profiles: DataFrame) -> DataFrame:
+    last = profiles.groupBy(F.col("request_id").alias("artist_id")).agg(F.max("fetched_at").alias("last_seen"))
+    return versions.join(last, "artist_id", "left")

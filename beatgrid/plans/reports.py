@@ -156,17 +156,26 @@ def malformed_responses(spark, data_dir):
 
 
 def failed_lookups(spark, data_dir):
-    return responses.failed_lookups(_latest(spark, data_dir))
+    outcomes = responses.latest_outcomes(read_responses(spark, data_dir))
+    return outcomes.where(F.col("reason").isNotNull()).drop("usable")
+
+
+def artist_market_gaps(spark, data_dir):
+    return responses.artist_market_gaps(responses.latest_outcomes(read_responses(spark, data_dir)))
+
+
+def audio_feature_requests(spark, data_dir):
+    return extract.audio_feature_requests(_latest(spark, data_dir))
 
 
 def retry_requests(spark, data_dir):
     raw = read_responses(spark, data_dir)
-    return responses.retry_requests(raw, responses.latest_responses(raw, with_attempts=False))
+    return responses.retry_requests(raw, responses.latest_outcomes(raw))
 
 
 def run_request_summary(spark, data_dir):
     raw = read_responses(spark, data_dir)
-    return responses.run_request_summary(raw, responses.latest_responses(raw, with_attempts=False))
+    return responses.run_request_summary(raw, responses.latest_outcomes(raw))
 
 
 def request_cost_by_run(spark, data_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -14,13 +15,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and all
     checkpoints, stream state and job outputs of this library go below it.
-    Only when the session has no such setting (a local test session) is a
-    private folder created and registered in its place.
+    Only when a session on one machine has no such setting is a private folder
+    created and registered in its place; on a cluster that raises, as other
+    machines could not read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="beatgrid-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -47,3 +51,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _folder(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, through Hadoop; none if it does not exist."""
+    system, folder = _folder(spark, path)
+    return [f.getPath().getName() for f in system.listStatus(folder)] if system.exists(folder) else []
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a name that is not taken yet."""
+    system, folder = _folder(spark, source)
+    if system.exists(_folder(spark, target)[1]) or not system.rename(folder, _folder(spark, target)[1]):
+        raise FileExistsError(f"{target} can't be created; another job may have written it")

@@ -34,32 +34,26 @@ LANDING = _struct(
 # The request identity inside one run; market and page_offset may be null.
 REQUEST_KEY = ["run_id", "endpoint", "request_key", "market", "page_offset"]
 
-PLAYLIST_BODY = _struct(
-    ("limit", L),
-    ("offset", L),
-    ("total", L),
+# Elements stay JSON text at first, so one of a wrong type doesn't void the others.
+PLAYLIST_BODY = _struct(("limit", L), ("offset", L), ("total", L), ("items", T.ArrayType(S)))
+PLAYLIST_ITEM = _struct(
+    ("added_at", S),
     (
-        "items",
-        T.ArrayType(
-            _struct(
-                ("added_at", S),
-                (
-                    "track",
-                    _struct(
-                        ("id", S),
-                        ("name", S),
-                        ("artists", T.ArrayType(_struct(("id", S), ("name", S)))),
-                    ),
-                ),
-            )
+        "track",
+        _struct(
+            ("id", S),
+            ("name", S),
+            ("artists", T.ArrayType(_struct(("id", S), ("name", S)))),
         ),
     ),
 )
 
+# Text fields are read as they are, so that a number or an object isn't taken for text.
+V = T.VariantType()
 ARTIST_BODY = _struct(
-    ("id", S),
-    ("name", S),
-    ("genres", T.ArrayType(S)),
+    ("id", V),
+    ("name", V),
+    ("genres", T.ArrayType(V)),
     ("popularity", I),
     ("followers", _struct(("total", L))),
     ("external_urls", T.MapType(S, S)),

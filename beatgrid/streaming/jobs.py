@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from beatgrid.functions.expressions import json_text
 from beatgrid.operators.history import PROFILE_VALUES
 from beatgrid.operators.responses import (
     FETCH_KEY,
     MICROS_PER_SECOND,
     REQUEST_KEY,
-    failure_reason,
-    no_match_flag,
+    latest_outcomes,
     usable_flag,
 )
 from beatgrid.session import fresh_folder, path_exists
@@ -66,15 +66,7 @@ FAILED_SCHEMA = (
 
 def failed_lookup_updates(stream: DataFrame) -> DataFrame:
     """Per request, the latest fetch's status and failure reason (null once it succeeded)."""
-    usable = usable_flag()
-    reason = (
-        F.when(~usable, failure_reason())
-        .when((F.col("endpoint") == "search") & no_match_flag(), F.lit("no_match"))
-    )
-    slim = stream.select(*REQUEST_KEY, "fetched_at", "status", reason.alias("reason"))
-    return slim.groupBy(*REQUEST_KEY).agg(
-        F.max(F.struct("fetched_at", "status", "reason")).alias("l")
-    ).select(*REQUEST_KEY, F.col("l.status").alias("status"), F.col("l.reason").alias("reason"))
+    return latest_outcomes(stream).select(*REQUEST_KEY, "status", "reason")
 
 
 def stream_failed_lookups(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -115,9 +107,9 @@ def profile_updates(stream: DataFrame, url_key: str = "web") -> DataFrame:
         "run_id",
         F.col("request_key").alias("artist_id"),
         "fetched_at",
-        p["name"].alias("name"),
+        json_text(p["name"]).alias("name"),
         p["popularity"].alias("popularity"),
-        F.coalesce(p["genres"], F.array().cast("array<string>")).alias("genres"),
+        F.coalesce(F.transform(p["genres"], json_text), F.array().cast("array<string>")).alias("genres"),
         p["followers"]["total"].alias("followers"),
         F.try_element_at(p["external_urls"], F.lit(url_key)).alias("url"),
     )
@@ -224,11 +216,13 @@ def stream_playlist_progress(spark: SparkSession, source: str, table: str, check
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert_log.write_batch(batch, pages_log, batch_id)
+        # partitioned by run: a batch reads only the pages of the runs it touches
+        upsert_log.write_batch(batch, pages_log, batch_id, partition_by=["run_id"])
         touched = batch.select(*PROGRESS_KEY).distinct()
+        runs = [r[0] for r in touched.select("run_id").distinct().collect()]
         # state as of this batch, so a replayed batch writes the same rows again
         pages = upsert_log.read_current(s, pages_log, PAGE_KEY, PAGE_PROGRESS_SCHEMA,
-                                        max_batch=batch_id)
+                                        max_batch=batch_id, only=F.col("run_id").isin(runs))
         upsert_log.write_batch(roll_up_pages(pages.join(touched, PROGRESS_KEY, "left_semi")),
                                progress_log, batch_id)
 
@@ -393,12 +387,15 @@ def stream_request_status_hourly(spark: SparkSession, source: str, out: str, che
         upsert_log.write_batch(kept, kept_log, batch_id, partition_by=["landed_day"])
         upsert_log.write_batch(c.where("late").drop("late", "threshold"), late_log, batch_id)
         fresh = s.read.schema(KEPT_SCHEMA).parquet(f"{kept_log}/batch_id={batch_id}")
+        day = F.to_date("window_start").alias("day")
         upsert_log.write_batch(
-            fresh.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("fetches")), counts_log, batch_id)
+            fresh.groupBy(*WINDOW_KEY, day).agg(F.count(F.lit(1)).alias("fetches")), counts_log, batch_id,
+            partition_by=["day"])
         # re-total the windows this batch touched, as of this batch, into the hourly table
         touched = fresh.select(*WINDOW_KEY).distinct()
-        counts = s.read.schema(f"{HOURLY_SCHEMA}, batch_id bigint").parquet(counts_log).where(
-            F.col("batch_id") <= batch_id).join(touched, WINDOW_KEY, "left_semi")
+        days = [r[0] for r in touched.select(day).distinct().collect()]
+        counts = s.read.schema(f"{HOURLY_SCHEMA}, day date, batch_id bigint").parquet(counts_log).where(
+            (F.col("batch_id") <= batch_id) & F.col("day").isin(days)).join(touched, WINDOW_KEY, "left_semi")
         upsert_log.write_batch(
             counts.groupBy(*WINDOW_KEY).agg(F.sum("fetches").cast("bigint").alias("fetches")),
             hourly_log, batch_id)
@@ -421,34 +418,36 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
-LANDING_FILE = "responses.parquet"
+def _landing(data_dir: str) -> str:
+    """The landing table as a pattern: a stream reads a folder, and a pattern also finds a single file."""
+    return f"{data_dir.rstrip('/')}/response[s].parquet"
 
 
 def stream_failed_lookups_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_failed_lookups")
-    stream_failed_lookups(spark, data_dir, table, ckpt, file_pattern=LANDING_FILE)
+    stream_failed_lookups(spark, _landing(data_dir), table, ckpt)
     return read_failed_lookups(spark, table)
 
 
 def stream_artist_profile_upsert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_artist_profile_upsert")
-    stream_artist_profile_upsert(spark, data_dir, table, ckpt, file_pattern=LANDING_FILE)
+    stream_artist_profile_upsert(spark, _landing(data_dir), table, ckpt)
     return read_artist_profiles(spark, table)
 
 
 def stream_playlist_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_playlist_progress")
-    stream_playlist_progress(spark, data_dir, table, ckpt, file_pattern=LANDING_FILE)
+    stream_playlist_progress(spark, _landing(data_dir), table, ckpt)
     return read_playlist_progress(spark, table)
 
 
 def stream_top_track_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _folders(spark, "stream_top_track_rows")
-    stream_top_track_rows(spark, data_dir, table, ckpt, file_pattern=LANDING_FILE)
+    stream_top_track_rows(spark, _landing(data_dir), table, ckpt)
     return read_top_track_rows(spark, table)
 
 
 def stream_request_status_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_request_status_hourly")
-    stream_request_status_hourly(spark, data_dir, out, ckpt, file_pattern=LANDING_FILE)
+    stream_request_status_hourly(spark, _landing(data_dir), out, ckpt)
     return read_request_status_hourly(spark, out)

@@ -8,7 +8,7 @@ greatest batch id. ``compact`` folds the log into one snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
@@ -31,14 +31,16 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema: str,
-                 max_batch: int | None = None) -> DataFrame:
+                 max_batch: int | None = None, only: Column | None = None) -> DataFrame:
     """Per key, the row written by the latest micro-batch (null keys compare equal).
 
-    With ``max_batch`` the table is read as of that micro-batch.
+    With ``max_batch`` the table is read as of that micro-batch; ``only`` limits it to some keys.
     """
     log = read_log(spark, path, schema)
     if max_batch is not None:
         log = log.where(F.col(BATCH_COL) <= max_batch)
+    if only is not None:
+        log = log.where(only)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("r"))
     return latest.select(*keys, *[F.col("r")[c].alias(c) for c in values])
