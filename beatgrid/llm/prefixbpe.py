@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from beatgrid.llm.pieces import SPLIT_PATTERN, PieceEncoder, blocks, gather
 
+
 def read_ranks(text: str) -> dict[bytes, int]:
     """Token bytes and ranks from the text of a rank file: base64 and a number on each line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, text.splitlines())}
@@ -42,6 +44,13 @@ class PrefixCoder:
                     self._live[token] = rank
                     break
         self.longest = max(map(len, self._live))
+        self._compatible = lru_cache(1 << 18)(self.separate)
+        self._endings: dict = {}  # tokens by their bytes from last to first, with the id below None
+        for token, rank in self._live.items():
+            node = self._endings
+            for byte in reversed(token):
+                node = node.setdefault(byte, {})
+            node[None] = rank
 
     def separate(self, left: int, right: int) -> bool:
         """Whether merging by rank can leave these two tokens side by side.
@@ -60,15 +69,21 @@ class PrefixCoder:
             else:  # of equal merges the left one comes first
                 before, right = right + 1, self._halves[right][0]
 
-    def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
-        """The last token of every prefix of ``data``; ``known`` has those of its first prefixes."""
-        last, live, separate = list(known or ()), self._live, self.separate
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = live.get(data[start:end])
-                if token is not None and (not start or separate(last[start - 1], token)):
-                    last.append(token)
-                    break
+    def _last_token(self, data: bytes, last: list[int]) -> int:
+        """The last token of the first prefix that ``last`` doesn't have yet."""
+        node, compatible = self._endings, self._compatible
+        for start in range(len(last), -1, -1):
+            node = node[data[start]]
+            token = node.get(None)
+            if token is not None and (not start or compatible(last[start - 1], token)):
+                return token
+        raise ValueError("the ranks lack some single bytes")
+
+    def last_tokens(self, data: bytes) -> list[int]:
+        """The last token of every prefix of ``data``."""
+        last: list[int] = []
+        for _ in data:
+            last.append(self._last_token(data, last))
         return last
 
     def edit(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
@@ -81,7 +96,7 @@ class PrefixCoder:
         text, moved = data[:start] + new + data[end:], len(new) - (end - start)
         tokens, same = last[:start], 0
         while len(tokens) < len(text):
-            tokens = self.last_tokens(text[:len(tokens) + 1], tokens)
+            tokens.append(self._last_token(text, tokens))
             at = len(tokens)
             same = same + 1 if at > start + len(new) and last[at - moved - 1] == tokens[-1] else 0
             if same >= self.longest:
