@@ -44,7 +44,7 @@ class PrefixCoder:
                     self._live[token] = rank
                     break
         self.longest = max(map(len, self._live))
-        self._compatible = lru_cache(1 << 18)(self.separate)
+        self._compatible = lru_cache(1 << 16)(self.separate)
         self._endings: dict = {}  # tokens by their bytes from last to first, with the id below None
         for token, rank in self._live.items():
             node = self._endings
@@ -141,7 +141,7 @@ def encode_texts(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
 
-        encoder = PieceEncoder(distinct)
+        encoder = PieceEncoder(distinct, most_pieces=200_000)
         for batch in batches:
             for first, texts in blocks(batch.column("text")):
                 ids, ends = encoder(texts)
@@ -172,7 +172,7 @@ class TokenStrings:
 
     def join(self, column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         """The strings of the ids in each value of a binary column, in blocks."""
-        for first, values in blocks(column, 4 << 20):
+        for first, values in blocks(column, 1 << 20):
             values = values.cast(pa.large_binary())
             _, offsets, data = values.buffers()
             ends = np.frombuffer(offsets, np.int64)[values.offset:values.offset + len(values) + 1]
