@@ -76,11 +76,17 @@ def approx_genre_artist_count(profiles: DataFrame, rsd: float = SKETCH_RSD) -> D
 
 
 def approx_playlist_artist_reach(credits: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per playlist: exact entry count and estimated distinct credited artists."""
-    return credits.groupBy("playlist_id").agg(
-        F.count_distinct("run_id", "position").alias("entries"),
-        F.approx_count_distinct("artist_id", rsd).cast("double").alias("approx_artists"),
-    )
+    """Per playlist: exact entry count and estimated distinct credited artists.
+
+    An exact distinct count beside a sketch would keep one sketch per entry, so
+    the two are separate aggregates that meet as one row each per playlist.
+    """
+    entries = credits.select("playlist_id", "run_id", "position").distinct().groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("entries"))
+    reach = credits.groupBy("playlist_id").agg(
+        F.approx_count_distinct("artist_id", rsd).cast("double").alias("approx_artists"))
+    return entries.unionByName(reach, allowMissingColumns=True).groupBy("playlist_id").agg(
+        F.max("entries").alias("entries"), F.max("approx_artists").alias("approx_artists"))
 
 
 def approx_popularity_quantiles(current: DataFrame,

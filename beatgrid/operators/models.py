@@ -19,7 +19,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from beatgrid.session import checkpoint_root
 from beatgrid.sources.schemas import MEASURE_NAMES
@@ -41,11 +40,13 @@ def audio_feature_clusters(measures: DataFrame, k: int = 8, seed: int = 7,
                            max_iter: int = 2000) -> DataFrame:
     """Cluster tracks into ``k`` groups of similar audio character (k-means, unscaled).
 
-    Lloyd's iterations run with zero tolerance, until no centre moves at all,
-    so every used centre is the mean of its points and every point is nearest
-    its own centre. If ``max_iter`` runs out first the job fails rather than
-    return clusters that are not a fixed point. The points are checkpointed
-    first, so the iterations read them from storage instead of re-deriving them.
+    Lloyd's iterations run until no centre moves by more than 1e-11, which is
+    above the rounding of sums that arrive in changing order. Every used centre
+    is then the mean of its points and every point is nearest its own centre,
+    but for less than 1e-9 of squared distance. If ``max_iter`` runs out first
+    the job fails rather than return clusters that have not settled. Equal
+    points are fitted as one with a weight. The points are checkpointed first,
+    so the iterations read them from storage instead of re-deriving them.
     """
     pts = measures.where(
         F.greatest(*[F.col(c).isNull() for c in CLUSTER_MEASURES]) == F.lit(False)
@@ -53,14 +54,15 @@ def audio_feature_clusters(measures: DataFrame, k: int = 8, seed: int = 7,
     checkpoint_root(measures.sparkSession)
     pts = pts.checkpoint()
     # never ask for more centres than there are distinct points
-    distinct_points = pts.select(*CLUSTER_MEASURES).distinct().limit(k).count()
+    weighted = pts.groupBy(*CLUSTER_MEASURES).agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
+    distinct_points = weighted.limit(k).count()
     if distinct_points == 0:
         return pts.sparkSession.createDataFrame([], "track_id string, cluster int")
     vec = VectorAssembler(inputCols=CLUSTER_MEASURES, outputCol="features")
     # Spark ML needs k >= 2; a single distinct point still ends in one used cluster
-    km = KMeans(k=max(distinct_points, 2), seed=seed, tol=0.0, maxIter=max_iter,
-                featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[vec, km]).fit(pts)
+    km = KMeans(k=max(distinct_points, 2), seed=seed, tol=1e-11, maxIter=max_iter,
+                weightCol="weight", featuresCol="features", predictionCol="cluster")
+    model = Pipeline(stages=[vec, km]).fit(weighted)
     if model.stages[-1].summary.numIter >= max_iter:
         raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
     return model.transform(pts).select("track_id", F.col("cluster").cast("int").alias("cluster"))
@@ -160,13 +162,9 @@ def genre_suggestions(artist_profiles: DataFrame, current: DataFrame, top_n: int
     labels = model.stages[0].labels
     target = untagged.join(feats, "artist_id").withColumn("genre", F.lit(labels[0]))
     pred = model.transform(target).select(
-        "artist_id", F.posexplode(vector_to_array("probability")).alias("label_index", "score")
-    )
-    lookup = target.sparkSession.createDataFrame(
-        list(enumerate(labels)), "label_index int, genre string"
-    )
-    pred = pred.join(F.broadcast(lookup), "label_index")
-    w = Window.partitionBy("artist_id").orderBy(F.desc("score"), "genre")
-    pred = pred.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
-    return pred.select("artist_id", F.col("rank").cast("int").alias("rank"), "genre",
-                       F.col("score").cast("double").alias("score"))
+        "artist_id", vector_to_array("probability").alias("scores"))
+    # the best genres are picked inside each artist's row
+    scored = F.transform("scores", lambda p, i: F.struct((-p).alias("loss"), F.get(F.lit(labels), i).alias("genre")))
+    best = pred.select("artist_id", F.posexplode(F.slice(F.array_sort(scored), 1, top_n)).alias("place", "best"))
+    return best.select("artist_id", (F.col("place") + 1).alias("rank"), F.col("best.genre").alias("genre"),
+                       (-F.col("best.loss")).alias("score"))

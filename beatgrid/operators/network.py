@@ -125,8 +125,11 @@ def playlist_overlap(credits: DataFrame, min_jaccard: float = 0.2) -> DataFrame:
     prefix) always share an artist. Candidates therefore come only from
     prefix artists -- common artists sit at the end of every order and rarely
     make a candidate -- and only pair a smaller set with a larger one. A size
-    filter (``|x| >= t |y|``) prunes more, and every candidate's overlap is
-    then counted exactly.
+    filter (``|x| >= t |y|``) prunes more. So does the place of the shared
+    artist: if it is the first that both have, at ranks ``i`` and ``j``, they
+    share at most ``1 + min(|x| - i, |y| - j)``, which must reach
+    ``t / (1 + t) * (|x| + |y|)``. Every candidate's overlap is then counted
+    exactly.
     """
     t = float(min_jaccard)
     members = credits.select("playlist_id", "artist_id").distinct()
@@ -141,16 +144,20 @@ def playlist_overlap(credits: DataFrame, min_jaccard: float = 0.2) -> DataFrame:
     probe_len = size - F.ceil(size * t - 1e-9) + 1
     index_len = size - F.ceil(size * (2 * t / (1 + t)) - 1e-9) + 1
     prefix = m.where(F.col("rank") <= probe_len).select(
-        "playlist_id", "artist_id", "size", (F.col("rank") <= index_len).alias("indexed"))
+        "playlist_id", "artist_id", "size", "rank", (F.col("rank") <= index_len).alias("indexed"))
     small = prefix.where("indexed").select(
-        F.col("playlist_id").alias("x"), "artist_id", F.col("size").alias("size_x"))
-    large = prefix.select(F.col("playlist_id").alias("y"), "artist_id", F.col("size").alias("size_y"))
+        F.col("playlist_id").alias("x"), "artist_id", F.col("size").alias("size_x"),
+        (size - F.col("rank")).alias("left_x"))
+    large = prefix.select(
+        F.col("playlist_id").alias("y"), "artist_id", F.col("size").alias("size_y"),
+        (size - F.col("rank")).alias("left_y"))
     cand = small.join(large, "artist_id").where(
         (F.col("x") != F.col("y"))
         # equal sizes: the bound holds either way round, so one orientation is enough
         & ((F.col("size_x") < F.col("size_y"))
            | ((F.col("size_x") == F.col("size_y")) & (F.col("x") < F.col("y"))))
         & (F.col("size_x") >= F.col("size_y") * t)
+        & (1 + F.least("left_x", "left_y") >= (F.col("size_x") + F.col("size_y")) * (t / (1 + t)) - 1e-9)
     )
     swap = F.col("x") > F.col("y")
     cand = cand.select(

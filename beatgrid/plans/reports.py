@@ -411,9 +411,9 @@ def track_popularity_model(spark, data_dir, model_dir=None):
     checkpoint_root(spark)
     training = models.popularity_training_set(measures, changes).checkpoint()
     if models.training_rows(training).isEmpty():
-        # nothing to learn from: every featured track gets the middle of the scale
+        # nothing to learn from, so there is no model and no prediction
         return training.select("track_id", "label", "held_out",
-                               F.lit(50.0).alias("predicted_popularity"))
+                               F.lit(None).cast("double").alias("predicted_popularity"))
     model = models.fit_popularity_model(training)
     pred = models.predict_popularity(model, training)
     errors = models.held_out_errors(pred).first()

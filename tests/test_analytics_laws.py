@@ -121,7 +121,7 @@ def test_genre_suggestions_only_for_untagged(spark):
     latest = responses.latest_responses(read_responses(spark, sf_dir("sf0.1")))
     current = history.artist_current_profile(extract.artist_profiles(latest))
     untagged = {r.artist_id for r in current.where(F.size("genres") == 0).collect()}
-    assert {r.artist_id for r in out} <= untagged
+    assert out and {r.artist_id for r in out} <= untagged
     assert all(1 <= r.rank <= 3 and 0 <= r.score <= 1 and not math.isnan(r.score) for r in out)
 
 
