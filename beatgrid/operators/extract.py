@@ -293,22 +293,20 @@ def distinct_search_names(playlist_artists: DataFrame) -> DataFrame:
     return named.groupBy("run_id", "name").agg(F.count_distinct("id").alias("artists"))
 
 
-def extract_artist_details(
-    names: DataFrame, matches: DataFrame, profiles: DataFrame
-) -> DataFrame:
-    """Bronze artist details: each searched name resolved by search, then its full profile.
-
-    Names without a match or without a usable profile are dropped; two names
-    resolving to one id give two rows.
-    """
+def resolved_profiles(names: DataFrame, matches: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each searched name with the profile, in its run, of the artist that the search found."""
     m = names.select("run_id", F.col("name").alias("search_name")).join(
         matches.select("run_id", F.col("name").alias("search_name"), "artist_id"),
         ["run_id", "search_name"],
     )
     prof = profiles.select("run_id", F.col("request_id").alias("artist_id"), "id", "name",
-                           "genres", "popularity", "followers", "url")
-    j = m.join(prof, ["run_id", "artist_id"])
-    return j.select(
+                           "genres", "popularity", "followers", "url", "fetched_at")
+    return m.join(prof, ["run_id", "artist_id"])
+
+
+def details_text(resolved: DataFrame, *also: str) -> DataFrame:
+    """Resolved profiles as bronze text columns, with the columns named in ``also`` as they are."""
+    return resolved.select(
         "run_id",
         "search_name",
         "id",
@@ -317,9 +315,21 @@ def extract_artist_details(
         text("popularity").alias("popularity"),
         text("followers").alias("followers"),
         "url",
+        *also,
     )
 
 
+def extract_artist_details(
+    names: DataFrame, matches: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """Bronze artist details: each searched name resolved by search, then its full profile.
+
+    Names without a match or without a usable profile are dropped; two names
+    resolving to one id give two rows.
+    """
+    return details_text(resolved_profiles(names, matches, profiles))
+
+
 def top_track_elements(latest: DataFrame, url_key: str = URL_KEY) -> DataFrame:
     """Every element of every usable effective top-tracks response, with its 1-based rank."""
     t = _endpoint(latest, "top_tracks").select(
@@ -350,19 +360,25 @@ def top_track_elements(latest: DataFrame, url_key: str = URL_KEY) -> DataFrame:
 def extract_top_tracks(
     details: DataFrame, latest: DataFrame, market: str = DEFAULT_MARKET, url_key: str = URL_KEY
 ) -> DataFrame:
-    """Bronze top tracks of each resolved artist in one market, tagged with the requested id.
+    """Bronze top tracks of each resolved artist in one market, tagged with the requested id."""
+    chosen = latest.where(F.col("market") == market)
+    return top_tracks_by_market(details, chosen, url_key).drop("market")
+
+
+def top_tracks_by_market(details: DataFrame, latest: DataFrame, url_key: str = URL_KEY) -> DataFrame:
+    """Top tracks of each resolved artist in every market that its run asked for.
 
     Responses are matched to the resolved artists first and only the matched
     bodies are parsed and exploded, so unrequested responses cost a scan, not
     a parse, and the join moves one row per response instead of one per track.
     """
-    resp = _endpoint(latest, "top_tracks").where(F.col("market") == market).select(
-        "run_id", F.col("request_key").alias("artist_id"), "body"
+    resp = _endpoint(latest, "top_tracks").select(
+        "run_id", F.col("request_key").alias("artist_id"), "market", "body"
     )
     d = details.select("run_id", "search_name", F.col("id").alias("artist_id"))
     j = d.join(resp, ["run_id", "artist_id"])
     el = j.select(
-        "run_id", "search_name", "artist_id",
+        "run_id", "search_name", "artist_id", "market",
         F.posexplode(F.from_json("body", TOP_TRACKS_BODY)["tracks"]).alias("pos", "t"),
     ).where(F.col("t").isNotNull())
     return el.select(
@@ -378,6 +394,7 @@ def extract_top_tracks(
         F.col("t.preview_url").alias("preview_url"),
         text(F.col("t.duration_ms")).alias("duration_ms"),
         F.try_element_at(F.col("t.external_urls"), F.lit(url_key)).alias("external_url"),
+        "market",
     )
 
 

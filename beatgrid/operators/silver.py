@@ -49,10 +49,11 @@ def dim_artist(bronze: DataFrame) -> DataFrame:
     )
 
 
-def dim_track(bronze: DataFrame) -> DataFrame:
+def dim_track(bronze: DataFrame, *also: str) -> DataFrame:
     """Track dimension with a strict release date and an ``m:ss`` duration label.
 
-    The preview URL is not carried; ``url`` is the track page.
+    The preview URL is not carried; ``url`` is the track page. Columns named
+    in ``also`` are kept as they are.
     """
     return bronze.select(
         default_if_null("artist_id", "unknown_id").alias("artist_id"),
@@ -63,6 +64,7 @@ def dim_track(bronze: DataFrame) -> DataFrame:
         parse_release_date("release_date").alias("release_date"),
         duration_label("duration_ms").alias("duration_label"),
         default_if_null("external_url", "unknown_url").alias("url"),
+        *also,
     )
 
 

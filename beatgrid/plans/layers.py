@@ -17,12 +17,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.operators import cleaning, extract, gold, responses, silver
+from beatgrid.operators import cleaning, current, extract, gold, responses, silver
 from beatgrid.session import fresh_folder, path_exists
 from beatgrid.sources import read_bronze, read_responses
 from beatgrid.sources.tables import Layers, export_csv, read_csv
 
 BRONZE_TABLES = ("playlist_artists", "artist_details", "top_tracks")
+CURRENT = "current_"  # starts the names of bronze tables that hold the current state beside all runs
 
 
 def _summary(layers: Layers, written: list[tuple[str, str]]) -> DataFrame:
@@ -79,6 +80,24 @@ def bronze_refresh(layers: Layers, landing: DataFrame, market: str = extract.DEF
     ]
 
 
+def write_current_state(layers: Layers, latest: DataFrame, playlist_artists: DataFrame,
+                        market: str | None = None, prefix: str = "",
+                        url_key: str = extract.URL_KEY) -> dict[str, DataFrame]:
+    """Bronze tables of each playlist's latest read only, for one market or all, by their plain names.
+
+    However many runs have landed, each artist has one row in the details.
+    """
+    now = playlist_artists.join(current.current_reads(latest), ["run_id", "playlist_id"], "left_semi")
+    artists = layers.write(now, "bronze", f"{prefix}playlist_artists")
+    details = layers.write(
+        current.current_artist_details(artists, extract.search_best_match(latest),
+                                       extract.artist_profiles(latest, url_key)),
+        "bronze", f"{prefix}artist_details")
+    asked = latest if market is None else latest.where(F.col("market") == market)
+    tracks = layers.write(extract.top_tracks_by_market(details, asked, url_key), "bronze", f"{prefix}top_tracks")
+    return {"playlist_artists": artists, "artist_details": details, "top_tracks": tracks}
+
+
 def silver_refresh(layers: Layers, bronze: dict[str, DataFrame],
                    clean: bool = False) -> list[tuple[str, str]]:
     """Cleaning previews of the bronze tables, then the three dimensions.
@@ -146,6 +165,9 @@ def catalog_refresh(spark: SparkSession, landing_path: str, root: str, name: str
     after each step; with ``resume=True`` and the same ``token`` a restarted
     run skips the steps that already finished. By default the token tells what
     has landed, so new landings start a new refresh.
+
+    The bronze tables keep every run; silver and gold describe the current
+    state, so another run with the same content leaves their row counts as they are.
     """
     layers = Layers(spark, root, name)
     if token is None:
@@ -155,9 +177,11 @@ def catalog_refresh(spark: SparkSession, landing_path: str, root: str, name: str
     if not (resume and _step_done(layers, "bronze", token)):
         landing = spark.read.schema(_landing_schema()).parquet(landing_path)
         bronze_refresh(layers, landing, market)
+        write_current_state(layers, layers.read("bronze", "latest_responses"),
+                            layers.read("bronze", "playlist_artists"), market, CURRENT)
         _mark(layers, "bronze", token)
     if not (resume and _step_done(layers, "silver", token)):
-        silver_refresh(layers, {t: layers.read("bronze", t) for t in BRONZE_TABLES}, clean=clean)
+        silver_refresh(layers, {t: layers.read("bronze", CURRENT + t) for t in BRONZE_TABLES}, clean=clean)
         _mark(layers, "silver", token)
     if not (resume and _step_done(layers, "gold", token)):
         gold_publish(layers)
@@ -251,6 +275,29 @@ def catalog_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(layers, written)
 
 
+def current_catalog(layers: Layers, landing: DataFrame) -> DataFrame:
+    """Replace bronze, silver and gold with the current state; its top tracks of every market, with their artists."""
+    latest = layers.write(responses.latest_responses(landing), "bronze", "latest_responses",
+                          partition_by=["endpoint"])
+    credits = extract.track_credits(extract.playlist_entries(latest))
+    artists = extract.extract_playlist_artists(extract.first_credit(credits), extract.artist_profiles(latest))
+    bronze = write_current_state(layers, latest, artists)
+    keys = ("run_id", "market", "track_rank")
+    layers.write(silver.dim_playlist(bronze["playlist_artists"]), "silver", "dim_playlist")
+    dim_artist = layers.write(silver.dim_artist(bronze["artist_details"]), "silver", "dim_artist")
+    dim_track = layers.write(silver.dim_track(bronze["top_tracks"], *keys), "silver", "dim_track")
+    gold_publish(layers)
+    return gold.track_details(dim_track, dim_artist, *keys).select(
+        "run_id", "artist_id", "market", "track_rank", "track_id", "track_name", "track_popularity", "album_name",
+        "release_date", "duration_label", "artist_name", "artist_genres", "artist_popularity",
+        "artist_followers_label")
+
+
+def current_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a catalog of the current state from the landing table."""
+    return current_catalog(_fresh_layers(spark, "current_catalog"), read_responses(spark, data_dir))
+
+
 def playlist_csv_snapshot_report(spark: SparkSession, data_dir: str,
                                  single_file: bool = False) -> DataFrame:
     """Write one CSV snapshot per run date of the extracted playlist artists and read it back."""

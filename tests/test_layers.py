@@ -162,3 +162,28 @@ def test_compacted_upsert_log_equals_current_rows(spark):
     upsert_log.compact(spark, table, ["k", "m"], schema, out)
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("k", "m", "v").collect())
     assert got == [("a", None, 2), ("b", "x", 1)]
+
+
+def test_landing_the_last_run_again_changes_only_its_run_id(spark):
+    from pyspark.sql import functions as F
+
+    from beatgrid.sources import read_responses
+
+    def catalog(landing):
+        lay = layers.Layers(spark, tempfile.mkdtemp(prefix="beatgrid-now-"), name="n" + uuid.uuid4().hex[:8])
+        return layers.current_catalog(lay, landing), lay
+
+    landing = read_responses(spark, sf_dir("sf0.01"))
+    last = landing.agg(F.max(F.struct("fetched_at", "run_id")).alias("r")).first().r.run_id
+    one = landing.where(F.col("run_id") == last)
+    later = one.withColumns({
+        "run_id": F.col("run_id") + 1_000_000,
+        "fetched_at": F.col("fetched_at") + F.expr("interval 900 days"),
+        "landed_at": F.col("landed_at") + F.expr("interval 900 days")})
+    first, lay = catalog(one)
+    again, both = catalog(one.unionByName(later))
+    assert first.count() == first.select("artist_id", "market", "track_rank").distinct().count() > 0
+    assert rows(first.drop("run_id")) == rows(again.drop("run_id"))
+    assert {r.run_id for r in again.select("run_id").distinct().collect()} == {last + 1_000_000}
+    for view in ("track_details", "genre_popularity", "playlist_genres"):
+        assert rows(lay.read("gold", view)) == rows(both.read("gold", view))
