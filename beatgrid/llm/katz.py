@@ -11,8 +11,9 @@ Texts travel as blocks of a few megabytes, not as one row for each word:
 1. each block lists its distinct words; partitions of the vocabulary number them
    and return numbers and counts;
 2. each block sorts its word pairs by the partition of the pair table that has
-   their first word; that partition adds up the counts, weighs each first word
-   and returns sums for the texts of the block.
+   their first word. The partitions are read twice: once to find how many pairs
+   were seen once, twice and so on in the whole table, and once more to weigh
+   each first word and return sums for the texts of the block.
 
 So all a task holds is a block or a partition, whose number grows with the text.
 """
@@ -82,14 +83,15 @@ class WordModel:
         return np.where(counts > 0, kept, self._unknown)
 
 
-def pair_probabilities(pairs: np.ndarray, counts: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pair_probabilities(pairs: np.ndarray, counts: np.ndarray, second: np.ndarray,
+                       share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each learned pair, and the backoff weight of each pair's first word.
 
     ``pairs`` is sorted, first word in the high bits, with whole first words
-    only; ``second`` has the probability of the second word alone. A first word
-    whose discounts free nothing is taken as seen once more.
+    only; ``second`` has the probability of the second word alone and ``share``
+    the discounts of pairs. A first word whose discounts free nothing is taken
+    as seen once more.
     """
-    share = discounts(np.bincount(np.minimum(counts, _TRUSTED + 2), minlength=_TRUSTED + 3))
     kept = share[np.minimum(counts, _TRUSTED + 1)] * counts
     starts = np.flatnonzero(np.diff(pairs >> _SHIFT, prepend=-1))
     sizes = np.diff(np.append(starts, len(pairs)))
@@ -100,6 +102,21 @@ def pair_probabilities(pairs: np.ndarray, counts: np.ndarray, second: np.ndarray
     return kept / np.repeat(totals, sizes), np.repeat(weights, sizes)
 
 
+def _counted(asked: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of each block in a partition of the pair table, all distinct ones, where the former lie among these, and counts."""
+    keys = [np.cumsum(expand(x)) for x in asked.column("a").to_pylist()]
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return keys, known, place, np.bincount(place, np.concatenate([expand(x) for x in asked.column("e").to_pylist()])).astype(np.int64)
+
+
+def _tally(asked: pa.Table) -> pa.Table:
+    """How many pairs of a partition were seen 0, 1, 2, ... times."""
+    found = np.zeros(_TRUSTED + 3, np.int64)
+    if asked.column("table")[0].as_py() >= 0:
+        found = np.bincount(np.minimum(_counted(asked)[3], _TRUSTED + 2), minlength=_TRUSTED + 3)
+    return pa.table({"seen": pa.array([found.tolist()], pa.list_(pa.int64()))})
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and the number of words before each text, with the end."""
     data, ends = utf8(texts)
@@ -250,16 +267,14 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                                 squeeze(np.add.reduceat(taken[own], new)))
 
     def weigh(asked: pa.Table) -> pa.Table:
-        blocks_, columns = asked.column("block"), [asked.column(n).to_pylist() for n in "abcde"]
+        blocks_, columns = asked.column("block"), [asked.column(n).to_pylist() for n in "abcd"]
         if asked.column("table")[0].as_py() < 0:
             return pa.table({"block": blocks_, "known": columns[0], "base": columns[1], "texts": pa.nulls(len(asked), pa.binary()),
                              "sums": columns[2]}, schema=_SUMS)
-        keys = [np.cumsum(expand(x)) for x in columns[0]]
-        known, place = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([expand(x) for x in columns[4]])).astype(np.int64)
+        keys, known, place, counts = _counted(asked)
         second = np.empty(len(known))
         second[place] = single(np.concatenate([expand(x) for x in columns[3]]))
-        learned, weight = pair_probabilities(known, counts, second)
+        learned, weight = pair_probabilities(known, counts, second, discounts(np.array(asked.column("seen")[0].as_py())))
         logs = np.log10(np.where(counts > 0, learned, weight * second))[place]
         texts, sums, at = [], [], 0
         for own, runs, doc in zip(keys, columns[1], columns[2]):
@@ -294,7 +309,10 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         *(T.StructField(n, T.DoubleType()) for n in ("base_score", "score"))])
     found = numbered.groupBy("block").agg(F.collect_list(F.struct("shelf", "numbers", "counts")).alias("found"))
     asked = stored.join(found, "block").select("block", "sizes", "tokens", "learn", "words", "found").mapInArrow(
-        pairs, "table long, block string, a binary, b binary, c binary, d binary, e binary")
-    sums = asked.groupBy("table").applyInArrow(weigh, "block string, known binary, base binary, texts binary, sums binary")
+        pairs, "table long, block string, a binary, b binary, c binary, d binary, e binary").repartition("table")
+    # both uses read one shuffle
+    seen = asked.groupBy("table").applyInArrow(_tally, "seen array<long>").agg(
+        F.array(*(F.coalesce(F.sum(F.get("seen", F.lit(k))), F.lit(0)) for k in range(_TRUSTED + 3))))
+    sums = asked.withColumn("seen", seen.scalar()).groupBy("table").applyInArrow(weigh, "block string, known binary, base binary, texts binary, sums binary")
     return stored.select("block", "keys", "learn", "sizes").join(
         sums.groupBy("block").agg(F.collect_list(F.struct("known", "base", "texts", "sums")).alias("found")), "block").mapInArrow(total, schema)

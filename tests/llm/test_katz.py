@@ -71,5 +71,7 @@ def test_results_do_not_depend_on_the_partitions(spark):
     nobody = katz.score_texts(docs, F.lit(False)).first()
     assert (nobody.train_tokens, nobody.n_known) == (0, 0)
     several = katz.score_texts(docs, F.lit(True), block_tokens=500).collect()
+    single = {r.doc_id: r.score for r in katz.score_texts(docs, F.lit(True)).collect()}
+    assert {r.doc_id: r.score for r in several} == pytest.approx(single)
     assert len(several) == 80 and all(math.isfinite(r.score) for r in several)
     assert sum(r.score for r in several) > sum(r.base_score for r in several)
