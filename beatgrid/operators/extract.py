@@ -125,14 +125,15 @@ def playlist_entries(latest: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     )
 
 
-def _has_track(item: Column) -> Column:
+def has_track(item: Column) -> Column:
+    """Whether a playlist element holds a track with at least one credited artist."""
     artists = item["track"]["artists"]
     return item.isNotNull() & item["track"].isNotNull() & artists.isNotNull() & (F.size(artists) > 0)
 
 
 def valid_entries(entries: DataFrame) -> DataFrame:
     """Entries with a track and at least one credited artist (null or empty ids included)."""
-    return entries.where(_has_track(F.col("item")))
+    return entries.where(has_track(F.col("item")))
 
 
 ADDED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"

@@ -13,11 +13,12 @@ what was written, read back from the written tables.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.operators import cleaning, current, extract, gold, responses, silver
+from beatgrid.operators import cleaning, current, extract, gold, responses, silver, validation
 from beatgrid.session import fresh_folder, path_exists
 from beatgrid.sources import read_bronze, read_responses
 from beatgrid.sources.tables import Layers, export_csv, read_csv
@@ -250,6 +251,22 @@ def bronze_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(layers, written)
 
 
+def bronze_validation(tables: dict[str, DataFrame], rejects: str) -> DataFrame:
+    """Count faulty values in each column of the named tables, and write rows that silver can't fully read.
+
+    ``rejects`` is a new folder; it gets one Parquet table for each input.
+    """
+    for name, rows in tables.items():
+        validation.unreadable_rows(rows).write.parquet(f"{rejects}/{name}")
+    return reduce(DataFrame.unionByName, (validation.column_quality(rows, name) for name, rows in tables.items()))
+
+
+def bronze_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the given bronze tables."""
+    tables = {f"bronze_{t}": rows for t, rows in _bronze_inputs(spark, data_dir).items()}
+    return bronze_validation(tables, fresh_folder(spark, "bronze_rejects"))
+
+
 def silver_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver job on the given bronze tables; rows per written table."""
     layers = _fresh_layers(spark, "silver_refresh")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.operators import (
     cleaning,
+    current,
     extract,
     genres,
     gold,
@@ -288,6 +289,10 @@ def playlist_membership_changes(spark, data_dir):
     return history.playlist_membership_changes(items, walk)
 
 
+def playlist_cleanup_plan(spark, data_dir):
+    return current.cleanup_plan(_latest(spark, data_dir))
+
+
 def playlist_artist_churn(spark, data_dir):
     latest = _latest(spark, data_dir)
     credits = extract.track_credits(extract.playlist_entries(latest))
