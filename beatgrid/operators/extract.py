@@ -405,10 +405,12 @@ def top_tracks_by_market(details: DataFrame, latest: DataFrame, url_key: str = U
 def audio_feature_elements(latest: DataFrame) -> DataFrame:
     """Elements of usable audio-feature responses that carry at least one value.
 
-    Adds ``fetched_at`` and the zero-based ``element_index`` of the element.
+    Adds ``request_key`` and ``fetched_at`` of the response and the zero-based
+    ``element_index`` of the element.
     """
     a = _endpoint(latest, "audio_features").select(
         "run_id",
+        "request_key",
         "fetched_at",
         F.posexplode(F.from_json("body", AUDIO_BODY)["audio_features"]).alias("element_index", "a"),
     )
@@ -417,6 +419,7 @@ def audio_feature_elements(latest: DataFrame) -> DataFrame:
     a = a.where(F.col("a").isNotNull() & any_value)
     return a.select(
         "run_id",
+        "request_key",
         "fetched_at",
         "element_index",
         F.col("a.id").alias("track_id"),
@@ -426,7 +429,7 @@ def audio_feature_elements(latest: DataFrame) -> DataFrame:
 
 def audio_features(latest: DataFrame) -> DataFrame:
     """One row of the thirteen audio measures per element; no deduplication."""
-    return audio_feature_elements(latest).drop("fetched_at", "element_index")
+    return audio_feature_elements(latest).drop("request_key", "fetched_at", "element_index")
 
 
 def extract_audio_features(top_tracks: DataFrame, latest: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from beatgrid.operators import (
     network,
     responses,
     silver,
+    similar,
     summary,
 )
 from beatgrid.plans import maintenance
@@ -404,6 +405,10 @@ def approx_popularity_quantiles(spark, data_dir):
 # --------------------------------------------------------------- models
 
 
+def similar_tracks(spark, data_dir, k=10):
+    return similar.similar_tracks(similar.latest_measures(_latest(spark, data_dir)), k)
+
+
 def audio_feature_clusters(spark, data_dir, k=8):
     measures, _, _ = _track_measures(spark, data_dir)
     return models.audio_feature_clusters(measures, k)
