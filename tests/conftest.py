@@ -28,6 +28,7 @@ def spark():
         .appName("beatgrid-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")  # whole response bodies are collected and compared
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
