@@ -25,18 +25,20 @@ CLASSES = (
     (frozenset("0123456789abcdefABCDEF"), 3.0),
     (frozenset("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-="), 3.8),
 )
-#: Strings that look random but are no secrets: alphabets, placeholders, addresses and ids of records.
+#: Strings that look random but are no secrets: alphabets, placeholders, sample keys and ids of records.
 ALLOWED = (
-    r"(?i)abcdefgh|01234567|12345678|qwertyui",
-    r"(?i)example|placeholder|your[_-]?(api|key|token|secret)|x{6}",
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^[/_=+-]*[A-Za-z]+([/_=+-]+[A-Za-z]+)+[/_=+-]*$",
+    r"[A-Za-z0-9+/]{30}EXAMPLEKEY",
+    r"(?i)abcdefgh|ijklmnop|qrstuvwx|zyxwvuts|01234567|12345678|qwertyui",
+    r"(?i)example|placeholder|your[_-]?(api|key|token|secret)|x{6,}",
+    r"(?i)^[^0-9a-z]*[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[^0-9a-z]*$",
 )
 WINDOW = 20
 _CANDIDATE = re.compile(f"[0-9A-Za-z+/_=-]{{{WINDOW},}}")
 #: True for every text in which any form or candidate can be found.
 _ANY = f"(?i)(password|passwd|secret|token|api_?key)|akia|[0-9a-f]{{16}}|[0-9a-z+/_=-]{{{WINDOW}}}"
 _HEX_RUN = re.compile("[0-9a-f]{16,}")
+_DIGIT = re.compile("[0-9]")
+_JOINTS = str.maketrans("+/_=-", " " * 5)
 
 
 def entropy_spans(text: str, start: int, end: int, width: int = WINDOW,
@@ -72,23 +74,44 @@ def entropy_spans(text: str, start: int, end: int, width: int = WINDOW,
         yield found
 
 
+def _blank(match: re.Match) -> str:
+    return " " * len(match[0])
+
+
+def _unexplained(text: str, known: Sequence[tuple[int, int]], allowed: Sequence[re.Pattern]) -> Iterator[tuple[int, str]]:
+    """Start and characters of the strings that may hold a key, with blanks for what is known or allowed.
+
+    Without digits, signs join the words of a path or a compound, so each word stands alone.
+    """
+    rest, at = [], 0
+    for a, b in known:
+        rest += text[at:a], " " * (b - max(a, at))
+        at = max(at, b)
+    for m in _CANDIDATE.finditer("".join((*rest, text[at:]))):
+        part = m[0]
+        for pattern in allowed:
+            part = pattern.sub(_blank, part)
+        if not _DIGIT.search(part):
+            part = part.translate(_JOINTS)
+        yield m.start(), part
+
+
 def secret_spans(text: str, allowed: Sequence[re.Pattern]) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret, by start and then kind.
 
     Kinds are those of ``FORMS`` and ``entropy``, which adds strings of high
-    entropy that no form covers and no allowed pattern matches.
+    entropy that no form covers and no allowed pattern matches. What is joined
+    to such a form or match is judged as if it stood alone.
     """
     found = []
     for kind, pattern, group, least in FORMS:
         pattern = _HEX_RUN if kind == "hex" else pattern  # the same matches, without the short ones
         found += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = sorted((a, b) for a, b, _ in found)
-    for m in _CANDIDATE.finditer(text):
-        if m[0].isalpha() and (m[0].islower() or m[0][1:].islower()):
-            continue  # a plain word, far under the entropy of a key
-        for a, b in entropy_spans(text, *m.span()):
-            if not any(x < b and a < y for x, y in known) and not any(p.search(m[0]) for p in allowed):
-                found.append((a, b, "entropy"))
+    for start, part in _unexplained(text, sorted((a, b) for a, b, _ in found), allowed):
+        for m in _CANDIDATE.finditer(part):
+            if m[0].isalpha() and (m[0].islower() or m[0][1:].islower()):
+                continue  # a plain word, far under the entropy of a key
+            found += [(start + a, start + b, "entropy") for a, b in entropy_spans(part, *m.span())]
     order = [*(f[0] for f in FORMS), "entropy"]
     return sorted(found, key=lambda s: (s[0], order.index(s[2])))
 
@@ -98,7 +121,8 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
 
     ``docs`` becomes the struct ``doc``. Whole texts are searched where they are
     read; a null text has none. ``allowed`` lists patterns of strings that only
-    look like secrets; known forms are reported all the same.
+    look like secrets; known forms, and keys joined to such a string, are
+    reported all the same.
     """
     chosen = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])

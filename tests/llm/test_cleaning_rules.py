@@ -74,6 +74,19 @@ def test_secrets_of_every_kind(spark):
     assert [clean[n] == texts[n] for n in (0, 2, 4, 8, 10)] == [True] * 5
 
 
+def test_keys_joined_to_known_or_allowed_strings():
+    # all made up for this test
+    key, patterns = "q7RzT2mKw9XbL4vNc8HdJ3sFgY6pWe1uZk5tBa0Q", [re.compile(p) for p in credentials.ALLOWED]
+    for before in ("AKIA" + "Z9" * 8 + "/", "deadbeef" * 4 + "-", "docs/example/", "placeholder_", "your-key=", "abcdefgh-"):
+        for text in (before + key, key + before[-1] + before[:-1]):
+            spans = [(a, b) for a, b, kind in credentials.secret_spans(text, patterns) if kind == "entropy"]
+            at = text.index(key)
+            assert len(spans) == 1 and spans[0][0] <= at and at + len(key) <= spans[0][1], text
+    for text in ("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "docs/example/of-a-path/with_many/plain-words",
+                 "example/123e4567-e89b-12d3-a456-426614174000"):
+        assert credentials.secret_spans(text, patterns) == []
+
+
 def test_incremental_entropy_equals_a_new_count():
     import math
     rng = random.Random(8)
