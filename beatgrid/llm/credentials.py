@@ -109,8 +109,6 @@ def secret_spans(text: str, allowed: Sequence[re.Pattern]) -> list[tuple[int, in
         found += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     for start, part in _unexplained(text, sorted((a, b) for a, b, _ in found), allowed):
         for m in _CANDIDATE.finditer(part):
-            if m[0].isalpha() and (m[0].islower() or m[0][1:].islower()):
-                continue  # a plain word, far under the entropy of a key
             found += [(start + a, start + b, "entropy") for a, b in entropy_spans(part, *m.span())]
     order = [*(f[0] for f in FORMS), "entropy"]
     return sorted(found, key=lambda s: (s[0], order.index(s[2])))

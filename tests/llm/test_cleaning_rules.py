@@ -87,6 +87,17 @@ def test_keys_joined_to_known_or_allowed_strings():
         assert credentials.secret_spans(text, patterns) == []
 
 
+def test_random_keys_of_letters_only():
+    # made up at random for this test
+    rng, patterns = random.Random(4), [re.compile(p) for p in credentials.ALLOWED]
+    for _ in range(50):
+        key = "".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 24))
+        for text in (key, key.capitalize(), f"config/{key}"):
+            assert [kind for *_, kind in credentials.secret_spans(text, patterns)] == ["entropy"]
+    for word in ("Rechtsschutzversicherungsgesellschaften", "antidisestablishmentarianism", "Donaudampfschifffahrtsgesellschaft"):
+        assert credentials.secret_spans(word, patterns) == []
+
+
 def test_incremental_entropy_equals_a_new_count():
     import math
     rng = random.Random(8)
