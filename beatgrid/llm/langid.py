@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,15 +133,21 @@ def fit(docs: DataFrame, label: str = "lang", text: str = "text", most_texts: in
         most_chars: int = 4000) -> tuple[Network, list[str]]:
     """A network and its languages, from the labelled rows of ``docs``.
 
-    It learns from a sample of at most ``most_texts`` texts of up to
-    ``most_chars`` characters, those of lowest hash, shared evenly among the
-    languages; that bounds the time and what reaches Spark's driver.
+    Every language with a text is learned, from about ``most_texts`` texts that
+    are shared evenly among the languages, at least one each: those of lowest
+    hash. Of a longer text it reads ``most_chars`` characters from the middle.
+    That bounds the time and what reaches Spark's driver.
     """
-    usable = docs.where(F.col(label).isNotNull() & (F.length(text).between(1, most_chars))).select(
-        F.col(label).alias("label"), F.col(text).alias("text"))
-    names = [r.label for r in usable.groupBy("label").count().orderBy(F.desc("count"), "label").limit(200).collect()]
-    share = -(-most_texts // max(len(names), 1))
-    rows = [r for name in names for r in usable.where(F.col("label") == name).orderBy(F.xxhash64("text"), "text").limit(share).collect()]
+    own = F.col(text)
+    middle = F.greatest(F.floor((F.length(own) - most_chars) / 2), F.lit(0)).cast("int") + 1
+    usable = docs.where(F.col(label).isNotNull() & (F.length(own) > 0)).select(
+        F.col(label).alias("label"), F.xxhash64(own).alias("hash"), own.substr(middle, F.lit(most_chars)).alias("text"))
+    share = -(-most_texts // max(usable.select("label").distinct().count(), 1))
+    # Spark drops rows past a rank before it sorts a whole group, but only for ranks up to 1000
+    parts = -(-share // 1000)
+    order = Window.partitionBy("label", F.pmod("hash", F.lit(parts))).orderBy("hash", "text")
+    rows = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= -(-share // parts)).orderBy(
+        "label", "hash", "text").collect()
     names = sorted({r.label for r in rows})
     if not names:
         return Network.new(1, 1, 0), []
@@ -157,6 +163,8 @@ def predict(docs: DataFrame, net: Network, names: list[str], text: str = "text")
     chosen = docs.select(F.struct("*").alias("doc"), F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("text"))
     schema = T.StructType([chosen.schema["doc"], T.StructField("language", T.StringType()), T.StructField("probability", T.DoubleType())])
 
+    some = max(4096 * 16 // max(len(names), 16), 1)  # words at a time; their probabilities take memory for each language
+
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch.column("text")):
@@ -164,11 +172,13 @@ def predict(docs: DataFrame, net: Network, names: list[str], text: str = "text")
                 coded = pc.dictionary_encode(words)
                 sums = np.zeros((len(coded.dictionary) + 1, len(names) or 1))
                 for places, own in by_length(coded.dictionary):
-                    for k in range(0, len(own), 4096):
-                        chance, _ = label_bytes(own[k:k + 4096], net)
-                        np.add.at(sums, places[k:k + 4096], np.log(chance + 1e-6).sum(axis=1))
-                whole = np.concatenate((np.zeros((1, sums.shape[1])), np.cumsum(sums[coded.indices.to_numpy()], axis=0)))
-                pooled = (whole[firsts[1:]] - whole[firsts[:-1]]) / np.maximum(np.diff(utf8(texts)[1]), 1)[:, None]
+                    for k in range(0, len(own), some):
+                        chance, _ = label_bytes(own[k:k + some], net)
+                        np.add.at(sums, places[k:k + some], np.log(chance + 1e-6).sum(axis=1))
+                # one language at a time, as a text can have far more words than a block has distinct ones
+                order = coded.indices.to_numpy()
+                whole = (np.concatenate(([0.0], np.cumsum(own[order]))) for own in sums.T)
+                pooled = np.stack([np.diff(w[firsts]) for w in whole], axis=1) / np.maximum(np.diff(utf8(texts)[1]), 1)[:, None]
                 pooled = np.exp(pooled - pooled.max(axis=1, keepdims=True))
                 pooled /= pooled.sum(axis=1, keepdims=True)
                 sure = texts.is_valid().to_numpy(zero_copy_only=False) & bool(names)

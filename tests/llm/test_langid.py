@@ -44,3 +44,15 @@ def test_accuracy_and_odd_rows(spark):
     assert np.mean([a == b for k, (a, b, _) in found.items() if k < 900]) > 0.9
     nothing = langid.predict(unseen, *langid.fit(docs.where("false"))).collect()
     assert {r.language for r in nothing} == {"und"}
+
+
+def test_every_language_is_learned(spark):
+    rng = random.Random(5)
+    # long texts only, then more languages than a sample of a few hundred texts has places for
+    long = [(k, lang, " ".join(rng.choices(WORDS[lang], k=2000))) for k, lang in enumerate(["en", "de"] * 6)]
+    docs = spark.createDataFrame(long, "doc_id long, lang string, text string")
+    found = langid.predict(docs, *langid.fit(docs)).collect()
+    assert all(r.language == r.doc.lang for r in found)
+    many = spark.createDataFrame([(k, f"l{k % 230:03}", f"word{k}") for k in range(460)], docs.schema)
+    net, names = langid.fit(many, most_texts=100)
+    assert names == [f"l{k:03}" for k in range(230)] and net.bias.shape == (230,)
