@@ -66,14 +66,16 @@ def good_line(line: Column) -> Column:
     * punctuation: marks and symbols are at most a fifth of its characters, and no mark but a dot stands twice in
       a row after a third of the words;
     * navigation: it has at most two separators, or five words for each;
-    * boilerplate: it has no phrase that sites repeat on every page.
+    * boilerplate: phrases that sites repeat on every page make up less than a tenth of it, so a paragraph may
+      mention one.
     """
     marks = count_matches(line, r"\p{P}\p{S}")
     words = F.size(F.split(F.trim(line), " +"))
     separators = count_matches(line, SEPARATOR.strip("[]"))
     return ((marks * 5 <= F.length(line)) | (F.length(line) < 10)) & (
         (separators <= 2) | (separators * 5 <= words)) & (
-        F.size(F.split(line, "[!?$%&*#]{2,}")) * 3 <= words + 3) & ~line.rlike(BOILERPLATE)
+        F.size(F.split(line, "[!?$%&*#]{2,}")) * 3 <= words + 3) & ~(
+        line.rlike(BOILERPLATE) & (F.length(F.regexp_replace(line, BOILERPLATE, "")) * 10 <= F.length(line) * 9))
 
 
 def judge_lines(docs: DataFrame, text: str = "text", least_kept: float = 0.5) -> DataFrame:

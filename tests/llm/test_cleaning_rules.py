@@ -43,6 +43,13 @@ def test_rules_remove_junk_lines_and_keep_prose(spark):
     assert linerules.clean_documents(docs.where("false")).count() == 0
 
 
+def test_a_paragraph_may_mention_a_boilerplate_phrase(spark):
+    article = PROSE.replace("\n", " ") + " Then the town wrote a privacy policy of its own."
+    notice = "We use cookies to make this site better. Read our cookie policy to learn more."
+    docs = spark.createDataFrame([(1, article), (2, f"{notice}\n{article}\nAll rights reserved.")], "doc_id long, text string")
+    assert [r.text for r in linerules.clean_documents(docs).collect()] == [article] * 2
+
+
 def test_lines_of_many_sites_go(spark):
     line = "The same footer stands on a great many pages of the web."
     rows = [(k, f"text {k} is here and nowhere else\n{line}\nshort", f"site{k % 12}", k) for k in range(40)]
