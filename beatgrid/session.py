@@ -33,10 +33,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path below the checkpoint root (not created)."""
-    root = checkpoint_root(spark).rstrip("/")
+    root = full_path(spark, checkpoint_root(spark)).rstrip("/")
     return "/".join([root, "beatgrid", *parts, uuid.uuid4().hex])
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of its storage, as Spark itself would complete it.
+
+    Without a scheme a path lies on the cluster's default storage, which code
+    other than Spark's readers can't know. A scheme that Hadoop has no driver
+    for is left as it is.
+    """
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
+        return path
+    system, folder = _folder(spark, path)
+    return folder.makeQualified(system.getUri(), system.getWorkingDirectory()).toString()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be used by Python's ``os``."""
     if path.startswith("file:"):
