@@ -7,13 +7,30 @@ table. Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import copies, credentials, katz, langid, linerules, packing, prefixbpe, simhash, sitespread, tokenfiles
+from beatgrid.llm import (
+    copies,
+    credentials,
+    katz,
+    langid,
+    linerules,
+    manifest,
+    packing,
+    prefixbpe,
+    simhash,
+    sitespread,
+    tokenfiles,
+    urlrules,
+)
 from beatgrid.session import fresh_folder
 
+#: Sites that are left out of the corpus, and parts of them that stay.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -117,3 +134,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return langid.predict(docs.select("doc_id", "text"), net, names).select(
         "doc.doc_id", "language", "probability").select(
         "doc_id", in_fold(3, 1).alias("held_out"), F.col("language").alias("lang_pred"), F.col("probability").alias("score"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the site rules block or allow every page, and by which rule."""
+    folder = fresh_folder(spark, "url_rules")
+    urlrules.write_rules(spark.createDataFrame(URL_RULES, "rule string, verdict string"), folder)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urlrules.judge_urls(pages, folder).select("doc.page_id", "host", "path", "rule", "verdict")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, and whether a copy with some texts in lower case agrees with them."""
+    docs = read_table(spark, data_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest(*(text if c == "text" else F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")))
+
+    rows = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                       leaf(F.when(altered, lowered).otherwise(F.col("text"))).alias("found"))
+    return manifest.build_manifest(rows, "source", "doc_id", "leaf").select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        manifest.folded(F.col("found"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))

@@ -28,14 +28,23 @@ from pyspark.sql import functions as F
 from beatgrid.llm.pieces import PieceEncoder, blocks
 from beatgrid.llm.prefixbpe import binary_runs
 from beatgrid.llm.wordbpe import WordTokenizer
+from beatgrid.session import full_path
 
 _NO_KEY = -(1 << 63)
 _PART = "name string, first long, documents long, tokens long, width int"
 
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The storage of a folder and its path there; Hadoop may write ``file:/a`` for ``file:///a``."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+    """The storage of a folder and its path there.
+
+    ``folder`` has a scheme (see ``session.full_path``). Hadoop may write
+    ``file:/a`` for ``file:///a`` and has names of its own for S3.
+    """
+    known = re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", folder))
+    try:
+        return fs.FileSystem.from_uri(known)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"{folder} is on a kind of storage that can't be written outside of Spark's writers") from error
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id",
@@ -76,6 +85,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                                                            ("documents", pa.int64()), ("tokens", pa.int64()),
                                                            ("width", pa.int32())]))
 
+    folder = full_path(spark, folder)
     store, root = open_store(folder)
     store.create_dir(root)
     chosen = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(_NO_KEY)).alias("key"), F.col(text).alias("text"))
@@ -102,6 +112,7 @@ def read_token_files(spark: SparkSession, folder: str, most_ids: int = 1 << 20)
     ``ids`` holds little-endian unsigned 32-bit integers. Parts are read apart;
     about ``most_ids`` ids are in memory at a time.
     """
+    folder = full_path(spark, folder)
     parts = spark.read.parquet(f"{folder}/parts")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
