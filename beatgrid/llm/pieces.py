@@ -15,6 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,6 +40,11 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def digests(names: pa.Array) -> np.ndarray:
+    """The 64-bit xxHash of each string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, names.cast(pa.large_binary()).to_pylist()), np.uint64, len(names))
+
+
 def cut(data: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Pieces of the texts, and for each text the number of its first piece, with the end."""
     if not len(data):

@@ -20,6 +20,7 @@ from beatgrid.llm import (
     linerules,
     manifest,
     packing,
+    phrases,
     prefixbpe,
     simhash,
     sitespread,
@@ -159,3 +160,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
         manifest.folded(F.col("found"), F.col("proof")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of two or three words of every language."""
+    return phrases.collocations(phrases.frequent_phrases(read_table(spark, data_dir, "documents")))

@@ -24,12 +24,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatgrid.llm.pieces import utf8
+from beatgrid.llm.pieces import digests, utf8
 from beatgrid.llm.tokenfiles import open_part, open_store
 from beatgrid.session import full_path
 
@@ -39,10 +38,6 @@ _HOST = "\n"
 _KINDS = {"digests": "<u8", "offsets": "<i8", "text": "u1", "verdicts": "u1"}
 
 
-def digests(names: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, names.cast(pa.binary()).to_pylist()), np.uint64, len(names))
-
-
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host, in lower case, and path of a URL; both are empty for null or text without ``://``."""
     place = F.locate("://", url)
