@@ -10,6 +10,7 @@ from beatgrid.functions.expressions import (
     genre_tokens,
     int_text,
     is_json_object,
+    json_elements,
     json_text,
     join_tokens,
     parse_release_date,
@@ -30,6 +31,7 @@ __all__ = [
     "genre_tokens",
     "int_text",
     "is_json_object",
+    "json_elements",
     "json_text",
     "join_tokens",
     "parse_release_date",

@@ -12,11 +12,12 @@ import datetime as _dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Integer text: optional spaces around an optional sign and ASCII digits.
 INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
-# Decimal number text: sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"\A *[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)? *\z"
+# Decimal number text: sign, digits, optional fraction, optional exponent (its leading zeros apart).
+DECIMAL_PARTS = r"\A([+-]?)([0-9]+)(?:\.([0-9]*))?(?:[eE]([+-]?0*[0-9]{1,3}))?\z"
 # A strict calendar date: four-digit year, two-digit month and day.
 ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -57,14 +58,29 @@ def thousands_label(c: Column | str, sep: str = ".") -> Column:
     """Follower count as display text with ``sep`` between groups of three digits.
 
     A decimal number (spaces around it ignored) is rounded half to even to a
-    whole number: ``'1234567'`` gives ``'1.234.567'``. Anything else gives ``'0'``.
+    whole number: ``'1234567'`` gives ``'1.234.567'``. It is rounded and grouped as
+    text, so no number is too large or too fine. Anything else gives ``'0'``, as
+    does an exponent of more than three digits.
     """
-    c = _col(c)
-    trimmed = trim_spaces(c)
-    # the first type that holds the whole part; formatting is the only rounding
-    exact = F.coalesce(*(F.format_number(trimmed.try_cast(f"decimal(38,{digits})"), 0) for digits in (18, 9, 0)))
-    label = F.replace(F.when(exact != "-0", exact), F.lit(","), F.lit(sep))
-    return F.when(c.rlike(DECIMAL_TEXT), F.coalesce(label, F.lit("0"))).otherwise(F.lit("0"))
+    c = trim_spaces(c)
+    whole, fraction = F.regexp_extract(c, DECIMAL_PARTS, 2), F.regexp_extract(c, DECIMAL_PARTS, 3)
+    exponent = F.coalesce(F.regexp_extract(c, DECIMAL_PARTS, 4).try_cast("int"), F.lit(0))
+    # all digits, with so many zeros around them that the point falls inside
+    digits = F.concat(F.repeat(F.lit("0"), 1 - exponent - F.length(whole)), whole, fraction, F.repeat(F.lit("0"), exponent - F.length(fraction)))
+    point = F.greatest(F.length(whole) + exponent, F.lit(1))
+    kept, rest = F.substring(digits, F.lit(1), point), F.substring(digits, point + 1, F.length(digits))
+    up = rest.rlike("^([6-9]|5.*[1-9])") | (rest.rlike("^50*$") & kept.rlike("[13579]$"))
+    # one more: the last digit below nine grows, and the nines behind it become zeros
+    padded = F.concat(F.lit("0"), kept)
+    nines = F.length(F.regexp_extract(padded, "9*$", 0))
+    grown = F.length(padded) - nines
+    more = F.concat(F.substring(padded, F.lit(1), grown - 1), (F.substring(padded, grown, F.lit(1)).try_cast("int") + 1).cast("string"),
+                    F.repeat(F.lit("0"), nines))
+    number = F.regexp_replace(F.when(up, more).otherwise(kept), "^0+(?=[0-9])", "")
+    sign = F.when((F.regexp_extract(c, DECIMAL_PARTS, 1) == "-") & (number != "0"), "-").otherwise("")
+    grouped = F.reverse(F.regexp_replace(F.reverse(number), "([0-9]{3})(?=[0-9])", "$1,"))
+    label = F.concat(sign, F.replace(grouped, F.lit(","), F.lit(sep)))
+    return F.when(c.rlike(DECIMAL_PARTS), label).otherwise(F.lit("0"))
 
 
 def parse_release_date(c: Column | str, default: _dt.date | None = DEFAULT_RELEASE_DATE) -> Column:
@@ -123,6 +139,26 @@ def json_text(c: Column | str) -> Column:
     return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
 
 
+def json_elements(c: Column | str, path: str, element: T.DataType) -> Column:
+    """The elements of the array at ``path`` (names joined by dots) in a JSON object.
+
+    One element of another type would void the whole array when it is parsed
+    with a single schema. Only such a text is read once more, with each element
+    on its own; the odd one then has null fields. Null elements stay null, and
+    without an array the result is null.
+    """
+    def array_of(kind: T.DataType) -> Column:
+        shape, names = T.ArrayType(kind), path.split(".")
+        for name in reversed(names):
+            shape = T.StructType([T.StructField(name, shape)])
+        found = F.from_json(_col(c), shape)
+        for name in names:
+            found = found[name]
+        return found
+
+    return F.coalesce(array_of(element), F.transform(array_of(T.StringType()), lambda e: F.from_json(e, element)))
+
+
 def round_half_up(c: Column | str) -> Column:
     """Round to a whole number, halves away from zero, as DOUBLE."""
     return F.round(_col(c), 0).cast("double")

@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from beatgrid.functions import join_tokens, json_text, text
+from beatgrid.functions import join_tokens, json_elements, json_text, text
 from beatgrid.sources.schemas import (
     ARTIST_BODY,
-    AUDIO_BODY,
+    AUDIO_ELEMENT,
     MEASURE_NAMES,
+    NAMED,
     PLAYLIST_BODY,
     PLAYLIST_ITEM,
-    SEARCH_BODY,
-    TOP_TRACKS_BODY,
+    TRACK_ELEMENT,
 )
 
 PAGE_SIZE = 100
@@ -119,12 +119,19 @@ def playlist_entries(latest: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         "run_id",
         "playlist_id",
         (F.col("page_offset") + F.col("idx")).alias("position"),
-        F.from_json("item", PLAYLIST_ITEM).alias("item"),
+        playlist_item("item").alias("item"),
         "fetched_at",
         "page_offset",
     )
 
 
+def playlist_item(c: str) -> Column:
+    """A playlist element from its JSON text; an artist of a wrong type has a null id and voids no other."""
+    item = F.from_json(c, PLAYLIST_ITEM)
+    artists = F.coalesce(item["track"]["artists"], json_elements(c, "track.artists", NAMED))
+    return item.withField("track", item["track"].withField("artists", artists))
+
+
 def has_track(item: Column) -> Column:
     """Whether a playlist element holds a track with at least one credited artist."""
     artists = item["track"]["artists"]
@@ -221,14 +228,14 @@ def artist_profiles(latest: DataFrame, url_key: str = URL_KEY) -> DataFrame:
         p["popularity"].alias("popularity"),
         F.coalesce(F.transform(p["genres"], json_text), F.array().cast("array<string>")).alias("genres"),
         p["followers"]["total"].alias("followers"),
-        F.try_element_at(p["external_urls"], F.lit(url_key)).alias("url"),
+        json_text(F.try_element_at(p["external_urls"], F.lit(url_key))).alias("url"),
         "fetched_at",
     )
 
 
 def search_best_match(latest: DataFrame) -> DataFrame:
     """Each searched name resolved to the id of its first search result."""
-    first = F.get(F.from_json("body", SEARCH_BODY)["artists"]["items"], 0)
+    first = F.get(json_elements("body", "artists.items", NAMED), 0)
     s = _endpoint(latest, "search").select(
         "run_id", F.col("request_key").alias("name"), first.alias("first")
     )
@@ -338,7 +345,7 @@ def top_track_elements(latest: DataFrame, url_key: str = URL_KEY) -> DataFrame:
         F.col("request_key").alias("artist_id"),
         "market",
         "fetched_at",
-        F.posexplode(F.from_json("body", TOP_TRACKS_BODY)["tracks"]).alias("pos", "t"),
+        F.posexplode(json_elements("body", "tracks", TRACK_ELEMENT)).alias("pos", "t"),
     )
     t = t.where(F.col("t").isNotNull())
     return t.select(
@@ -380,7 +387,7 @@ def top_tracks_by_market(details: DataFrame, latest: DataFrame, url_key: str = U
     j = d.join(resp, ["run_id", "artist_id"])
     el = j.select(
         "run_id", "search_name", "artist_id", "market",
-        F.posexplode(F.from_json("body", TOP_TRACKS_BODY)["tracks"]).alias("pos", "t"),
+        F.posexplode(json_elements("body", "tracks", TRACK_ELEMENT)).alias("pos", "t"),
     ).where(F.col("t").isNotNull())
     return el.select(
         "run_id",
@@ -412,7 +419,7 @@ def audio_feature_elements(latest: DataFrame) -> DataFrame:
         "run_id",
         "request_key",
         "fetched_at",
-        F.posexplode(F.from_json("body", AUDIO_BODY)["audio_features"]).alias("element_index", "a"),
+        F.posexplode(json_elements("body", "audio_features", AUDIO_ELEMENT)).alias("element_index", "a"),
     )
     fields = ["id", *MEASURE_NAMES]
     any_value = F.greatest(*[F.col("a")[f].isNotNull() for f in fields])
@@ -461,7 +468,7 @@ def audio_feature_requests(latest: DataFrame, batch_size: int = 100) -> DataFram
     numbered in one window, which its top-track responses bound.
     """
     ids = _endpoint(latest, "top_tracks").select(
-        "run_id", F.explode(F.from_json("body", TOP_TRACKS_BODY)["tracks"]["id"]).alias("id")
+        "run_id", F.explode(json_elements("body", "tracks", TRACK_ELEMENT)["id"]).alias("id")
     ).where((F.col("id") != "") & ~F.col("id").contains(",")).distinct()
     place = F.row_number().over(Window.partitionBy("run_id").orderBy("id")) - 1
     return ids.withColumn("batch_no", (F.floor(place / batch_size) + 1).cast("int")).groupBy("run_id", "batch_no").agg(

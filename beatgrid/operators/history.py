@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from beatgrid.functions import json_elements
+from beatgrid.sources.schemas import TRACK_ELEMENT
+
 # Stands in for a null market inside join keys (a market code is never empty).
 NO_MARKET = ""
 
@@ -299,14 +302,12 @@ def artist_genre_drift(history_rows: DataFrame) -> DataFrame:
 
 def top_track_chart_moves(latest: DataFrame) -> DataFrame:
     """Per artist and market, tracks entering, leaving and staying in the top tracks run to run."""
-    from beatgrid.sources.schemas import TOP_TRACKS_BODY
-
     tt = latest.where((F.col("endpoint") == "top_tracks") & F.col("usable")).select(
         "run_id",
         F.col("request_key").alias("artist_id"),
         F.coalesce("market", F.lit(NO_MARKET)).alias("market"),
         F.col("fetched_at").alias("ts"),
-        F.from_json("body", TOP_TRACKS_BODY)["tracks"].alias("tracks"),
+        json_elements("body", "tracks", TRACK_ELEMENT).alias("tracks"),
     )
     charts = tt.select(
         "artist_id", "market", "run_id", "ts",

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from beatgrid.functions import is_json_object
-from beatgrid.sources.schemas import REQUEST_KEY, SEARCH_BODY
+from beatgrid.functions import is_json_object, json_elements
+from beatgrid.sources.schemas import NAMED, REQUEST_KEY
 
 # A landed row is identified by its request and fetch time; equal rows are copies.
 FETCH_KEY = REQUEST_KEY + ["fetched_at"]
@@ -108,7 +108,7 @@ def failure_reason():
 
 def no_match_flag(body: str = "body"):
     """A usable search whose first item is missing or has a null or empty id."""
-    first = F.get(F.from_json(F.col(body), SEARCH_BODY)["artists"]["items"], 0)
+    first = F.get(json_elements(body, "artists.items", NAMED), 0)
     return first.isNull() | F.coalesce(first["id"], F.lit("")).__eq__("")
 
 

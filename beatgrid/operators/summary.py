@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.functions import json_elements
 from beatgrid.operators.extract import valid_entries
+from beatgrid.sources.schemas import TRACK_ELEMENT
 
 KEY = ["run_id", "playlist_id"]
 
@@ -48,11 +50,9 @@ def market_coverage(latest: DataFrame) -> DataFrame:
     ``tracks`` counts distinct track ids over the usable markets, so a team
     can refetch exactly the failed (artist, market) requests of a run.
     """
-    from beatgrid.sources.schemas import TOP_TRACKS_BODY
-
     tt = latest.where(F.col("endpoint") == "top_tracks").select(
         "run_id", F.col("request_key").alias("artist_id"), "market", "usable",
-        F.when(F.col("usable"), F.from_json("body", TOP_TRACKS_BODY)["tracks"]["id"]).alias("ids"),
+        F.when(F.col("usable"), json_elements("body", "tracks", TRACK_ELEMENT)["id"]).alias("ids"),
     )
     per = tt.groupBy("run_id", "artist_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("usable"), F.col("market")))).alias("markets_ok"),

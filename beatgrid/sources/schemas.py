@@ -36,16 +36,10 @@ REQUEST_KEY = ["run_id", "endpoint", "request_key", "market", "page_offset"]
 
 # Elements stay JSON text at first, so one of a wrong type doesn't void the others.
 PLAYLIST_BODY = _struct(("limit", L), ("offset", L), ("total", L), ("items", T.ArrayType(S)))
+NAMED = _struct(("id", S), ("name", S))
 PLAYLIST_ITEM = _struct(
     ("added_at", S),
-    (
-        "track",
-        _struct(
-            ("id", S),
-            ("name", S),
-            ("artists", T.ArrayType(_struct(("id", S), ("name", S)))),
-        ),
-    ),
+    ("track", _struct(("id", S), ("name", S), ("artists", T.ArrayType(NAMED)))),
 )
 
 # Text fields are read as they are, so that a number or an object isn't taken for text.
@@ -56,11 +50,7 @@ ARTIST_BODY = _struct(
     ("genres", T.ArrayType(V)),
     ("popularity", I),
     ("followers", _struct(("total", L))),
-    ("external_urls", T.MapType(S, S)),
-)
-
-SEARCH_BODY = _struct(
-    ("artists", _struct(("items", T.ArrayType(_struct(("id", S), ("name", S)))), ("total", L))),
+    ("external_urls", T.MapType(S, V)),
 )
 
 TRACK_ELEMENT = _struct(
@@ -74,8 +64,6 @@ TRACK_ELEMENT = _struct(
     ("artists", T.ArrayType(_struct(("id", S)))),
 )
 
-TOP_TRACKS_BODY = _struct(("tracks", T.ArrayType(TRACK_ELEMENT)))
-
 # The thirteen audio measures, in the order the endpoint documents them.
 AUDIO_MEASURES: list[tuple[str, T.DataType]] = [
     ("danceability", D),
@@ -95,7 +83,6 @@ AUDIO_MEASURES: list[tuple[str, T.DataType]] = [
 MEASURE_NAMES = [n for n, _ in AUDIO_MEASURES]
 
 AUDIO_ELEMENT = _struct(("id", S), *AUDIO_MEASURES)
-AUDIO_BODY = _struct(("audio_features", T.ArrayType(AUDIO_ELEMENT)))
 
 # Bronze tables hold text only.
 BRONZE_PLAYLIST_ARTISTS = _struct(

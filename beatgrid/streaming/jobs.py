@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from beatgrid.functions.expressions import json_text
+from beatgrid.functions import json_elements, json_text
 from beatgrid.operators.history import PROFILE_VALUES
 from beatgrid.operators.responses import (
     FETCH_KEY,
@@ -24,7 +24,7 @@ from beatgrid.operators.responses import (
     usable_flag,
 )
 from beatgrid.session import fresh_folder, path_exists
-from beatgrid.sources.schemas import ARTIST_BODY, LANDING, PLAYLIST_BODY, TOP_TRACKS_BODY
+from beatgrid.sources.schemas import ARTIST_BODY, LANDING, PLAYLIST_BODY, TRACK_ELEMENT
 from beatgrid.streaming import upsert_log
 
 LATE_HOURS = 72
@@ -111,7 +111,7 @@ def profile_updates(stream: DataFrame, url_key: str = "web") -> DataFrame:
         p["popularity"].alias("popularity"),
         F.coalesce(F.transform(p["genres"], json_text), F.array().cast("array<string>")).alias("genres"),
         p["followers"]["total"].alias("followers"),
-        F.try_element_at(p["external_urls"], F.lit(url_key)).alias("url"),
+        json_text(F.try_element_at(p["external_urls"], F.lit(url_key))).alias("url"),
     )
     prof = prof.dropDuplicates(["run_id", "artist_id", "fetched_at"])
     agg = prof.groupBy("artist_id").agg(
@@ -253,7 +253,7 @@ def top_track_observations(stream: DataFrame) -> DataFrame:
         F.col("request_key").alias("artist_id"),
         "market",
         "fetched_at",
-        F.posexplode(F.from_json("body", TOP_TRACKS_BODY)["tracks"]).alias("pos", "t"),
+        F.posexplode(json_elements("body", "tracks", TRACK_ELEMENT)).alias("pos", "t"),
     ).where(F.col("t.id").isNotNull())
     return el.select(
         "run_id", "artist_id", "market", "fetched_at",
