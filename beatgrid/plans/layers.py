@@ -134,11 +134,17 @@ def _cols(table: str) -> list[str]:
     return [f.name for f in BRONZE[table].fields]
 
 
-def gold_publish(layers: Layers) -> list[tuple[str, str]]:
-    """Publish the gold views over the silver tables, each after the relations it reads."""
-    for view, sql in gold.GOLD_VIEWS:
-        layers.publish_view("gold", view, sql)
-    return [("gold", v) for v, _ in gold.GOLD_VIEWS]
+def gold_publish(layers: Layers, stored: tuple[str, ...] = ()) -> list[tuple[str, str]]:
+    """Publish the gold views over the silver tables, each after the relations it reads.
+
+    Those named in ``stored`` become tables, which are cheaper to read often and
+    stay as they are until the next call. A name can't change from one to the other.
+    """
+    views = gold.published_views(layers.db("silver"), layers.db("gold"))
+    for view, sql in views:
+        publish = layers.materialize if view in stored else layers.publish_view
+        publish("gold", view, sql)
+    return [("gold", v) for v, _ in views]
 
 
 def _marker_path(layers: Layers, step: str) -> str:
@@ -288,7 +294,7 @@ def catalog_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
                              fresh_folder(spark, job), name=f"{job}_{uuid.uuid4().hex[:12]}")
     written = [("bronze", t) for t in BRONZE_TABLES] + [
         ("silver", t) for t in ("dim_playlist", "dim_artist", "dim_track")
-    ] + [("gold", v) for v, _ in gold.GOLD_VIEWS]
+    ] + [("gold", v) for v, _ in gold.published_views("silver", "gold")]
     return _summary(layers, written)
 
 

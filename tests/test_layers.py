@@ -62,6 +62,32 @@ def test_gold_views_match_the_dataframe_reports(spark):
         gold.playlist_genres(silver.dim_playlist(bronze["playlist_artists"])))
 
 
+def test_gold_results_can_be_stored_as_tables(spark):
+    lay = layers.Layers(spark, tempfile.mkdtemp(prefix="beatgrid-gold-"), name="g" + uuid.uuid4().hex[:8])
+    from beatgrid.sources import read_bronze
+
+    layers.silver_refresh(lay, {t: read_bronze(spark, sf_dir("sf0.001"), f"bronze_{t}") for t in layers.BRONZE_TABLES})
+    layers.gold_publish(lay)
+    views = rows(lay.read("gold", "genre_popularity"))
+    other = layers.Layers(spark, tempfile.mkdtemp(prefix="beatgrid-gold-"), name="g" + uuid.uuid4().hex[:8])
+    for t in ("dim_playlist", "dim_artist", "dim_track"):
+        other.write(lay.read("silver", t), "silver", t)
+    for _ in range(2):  # a later call replaces them
+        layers.gold_publish(other, stored=("genre_popularity", "track_details"))
+    assert rows(other.read("gold", "genre_popularity")) == views
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables(other.db("gold"))}
+    assert kinds["genre_popularity"] == kinds["track_details"] == "EXTERNAL" and kinds["recent_releases"] == "VIEW"
+
+
+def test_columns_are_renamed_and_written_as_text(spark):
+    from beatgrid.operators.cleaning import project, stringify
+
+    df = spark.createDataFrame([(1, 2.5, None, True)], "a long, b double, c date, d boolean")
+    out = stringify(project(df, {"x": "b", "a": "c", "d": "a"}))
+    assert out.columns == ["x", "a", "d"] and {t for _, t in out.dtypes} == {"string"}
+    assert [tuple(r) for r in out.collect()] == [("2.5", None, "1")]
+
+
 def test_csv_snapshot_round_trip_and_partition_replacement(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="beatgrid-csv-"), "snap")
     d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)

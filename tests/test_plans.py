@@ -48,6 +48,7 @@ def test_release_window_is_pushed_to_the_dimension(spark):
     from beatgrid.operators import gold
 
     plan = _plan(gold.recent_releases(reports.track_details(spark, sf_dir("sf0.01")), "2026-06-30"))
-    # the date filter runs before the join, next to the track scan
-    join_at = plan.find("Join")
-    assert join_at != -1 and plan.find("release_date", join_at) != -1
+    # a plan is printed from its end to its scans: the filter on dates stands between the join and the scan of the tracks
+    join, scan = plan.index("Join"), plan.index("ReadSchema: struct<artist_id:string,track_id")
+    between = [line for line in plan[join:scan].splitlines() if "Filter" in line]
+    assert any("release_date" in line and ">=" in line for line in between)
