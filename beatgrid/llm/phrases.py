@@ -191,7 +191,8 @@ def reaching(staged: DataFrame, longest: int, least: int, shards: int, bits: int
     shelves = min((volume // shelf_bytes).bit_length(), bits - 3)
     whole, empty = np.zeros(1 << (bits - 3), np.uint8), zstandard.compress(bytes(1 << (bits - 3)), 1)
     history, waiting, step = [empty] * shards + [empty], None, 0
-    while step < shards or history[-1] != history[-1 - shards]:
+    # each length needs one cycle at most after the one before
+    while step < shards or (step < shards * longest and history[-1] != history[-1 - shards]):
         counted = _scan(staged.where(F.col("shard") == step % shards), longest, bits, shelves, step, history[-1],
                         history[-1 - shards], step < shards)
         if waiting is not None:
