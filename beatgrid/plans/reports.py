@@ -22,14 +22,17 @@ from beatgrid.operators import (
     history,
     models,
     network,
+    recommend,
     responses,
     silver,
     similar,
     summary,
+    timeline,
 )
 from beatgrid.plans import maintenance
 from beatgrid.session import checkpoint_root, fresh_folder
 from beatgrid.sources import read_bronze, read_responses
+from beatgrid.streaming import jobs
 
 
 # ----------------------------------------------------------------- inputs
@@ -290,6 +293,31 @@ def playlist_membership_changes(spark, data_dir):
     return history.playlist_membership_changes(items, walk)
 
 
+def playlist_entry_intervals(spark, data_dir):
+    """Pairs of playlists that held a track at the same time, and for how long."""
+    latest = _latest(spark, data_dir)
+    items = extract.playlist_items(extract.playlist_entries(latest))
+    return timeline.overlapping(timeline.playlist_stays(items, extract.page_walk(latest, with_items=False)))
+
+
+def track_artist_as_of(spark, data_dir):
+    """Every top-track observation with the artist's profile as it was known then."""
+    landed = read_responses(spark, data_dir)
+    fetches = landed.where((F.col("endpoint") == "top_tracks") & (F.col("status") == 200)).select(
+        F.col("request_key").alias("artist_id"), "fetched_at")
+    return timeline.track_artist_as_of(jobs.top_track_observations(landed), fetches,
+                                       history.artist_profile_history(_profiles(spark, data_dir)))
+
+
+def playlist_recommendations(spark, data_dir, top=10, neighbours=50):
+    """For each playlist the artists it lacks that fit those it has best."""
+    latest = _latest(spark, data_dir)
+    credits = extract.track_credits(extract.playlist_entries(latest))
+    members = credits.join(current.current_reads(latest), ["playlist_id", "run_id"], "left_semi")
+    return recommend.playlist_recommendations(
+        members, history.artist_current_profile(extract.artist_profiles(latest)), top, neighbours)
+
+
 def playlist_cleanup_plan(spark, data_dir):
     return current.cleanup_plan(_latest(spark, data_dir))
 
