@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatgrid.operators.history import ARTIST_PROFILE_HISTORY_SQL, _history_sql
+from beatgrid.session import stored
 
 _DAY = 86_400 * 1_000_000
 
@@ -81,13 +82,13 @@ def overlapping(stays: DataFrame, days: int = 30) -> DataFrame:
     start among those that cover the stretch of ``days`` in which it lies, and
     every pair is met once. An open stay covers all stretches up to the last start.
     """
+    stays = stored(stays.where(F.col("until").isNull() | (F.col("until") > F.col("since"))), "stays")
     last = stays.agg(F.max("since").alias("last")).select("last").scalar()
     end = _bucket(F.least(F.coalesce("until", last), last), days)
-    covered = stays.where(F.col("until").isNull() | (F.col("until") > F.col("since"))).select(
+    covered = stays.select(
         "track_id", F.col("playlist_id").alias("other"), F.col("since").alias("other_since"), F.col("until").alias("other_until"),
         F.explode(F.sequence(_bucket(F.col("since"), days), end)).alias("stretch"))
-    begun = stays.where(F.col("until").isNull() | (F.col("until") > F.col("since"))).withColumn(
-        "stretch", _bucket(F.col("since"), days))
+    begun = stays.withColumn("stretch", _bucket(F.col("since"), days))
     earlier = (F.col("other_since") < F.col("since")) | (
         (F.col("other_since") == F.col("since")) & (F.col("other") < F.col("playlist_id")))
     pairs = begun.join(covered, ["track_id", "stretch"]).where(

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,13 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "beatgrid", *parts, uuid.uuid4().hex])
 
 
+def stored(frame: DataFrame, *parts: str) -> DataFrame:
+    """The rows, written below the checkpoint root and read back, so that several uses compute them once."""
+    folder = fresh_folder(frame.sparkSession, *parts)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host of its storage, as Spark itself would complete it.
 
