@@ -10,18 +10,20 @@ Texts travel as blocks of a few megabytes, not as one row for each word:
 
 1. each block lists its distinct words; partitions of the vocabulary number them
    and return numbers and counts;
-2. each block sorts its word pairs by the partition of the pair table that has
-   their first word. The partitions are read twice: once to find how many pairs
-   were seen once, twice and so on in the whole table, and once more to weigh
-   each first word and return sums for the texts of the block.
+2. each block lists its distinct pairs for the partitions of the pair table. A pair's
+   partition depends on both words, so the pairs of a common word are spread over
+   all of them. The table is stored, with what it tells each block;
+3. each partition adds up what its pairs keep and cover for their first words. The
+   vocabulary's partitions add these sums up to the weights of the first words;
+4. each block looks its tokens up: the pair, or else the weight and the single word.
 
 So all a task holds is a block or a partition, whose number grows with the text.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,7 +42,6 @@ from beatgrid.session import fresh_folder
 END = "\n"
 #: Counts above this are trusted as they are.
 _TRUSTED = 5
-_SHIFT = 31
 _WHITE = np.isin(np.arange(256), (32, 9, 10, 11, 12, 13))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -83,38 +84,71 @@ class WordModel:
         return np.where(counts > 0, kept, self._unknown)
 
 
-def pair_probabilities(pairs: np.ndarray, counts: np.ndarray, second: np.ndarray,
-                       share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each learned pair, and the backoff weight of each pair's first word.
+class Pairs(NamedTuple):
+    """The distinct pairs of known words in a block, in order of their partition, second word and first word."""
 
-    ``pairs`` is sorted, first word in the high bits, with whole first words
-    only; ``second`` has the probability of the second word alone and ``share``
-    the discounts of pairs. A first word whose discounts free nothing is taken
-    as seen once more.
-    """
-    kept = share[np.minimum(counts, _TRUSTED + 1)] * counts
-    starts = np.flatnonzero(np.diff(pairs >> _SHIFT, prepend=-1))
-    sizes = np.diff(np.append(starts, len(pairs)))
-    totals, masses = np.add.reduceat(counts, starts).astype(float), np.add.reduceat(kept, starts)
-    totals += totals - masses < 1e-9
-    unseen = 1 - np.add.reduceat(np.where(counts > 0, second, 0), starts)
-    weights = (1 - masses / totals) / np.maximum(unseen, 1e-12)
-    return kept / np.repeat(totals, sizes), np.repeat(weights, sizes)
+    first: np.ndarray    # the place of each pair's first word among the words of the block
+    second: np.ndarray
+    bounds: np.ndarray   # where the pairs of each partition begin, with the end
+    tables: np.ndarray   # the partitions that have any
+    place: np.ndarray    # the pair of each token, or -1
+
+
+def list_pairs(tokens: np.ndarray, number: np.ndarray, tables: int) -> Pairs:
+    """``tokens`` are places in ``number``, which is 0 for unknown words; the last one ends the block's texts."""
+    before = np.concatenate((tokens[-1:], tokens[:-1]))  # a text follows an end
+    known = np.flatnonzero((number[tokens] > 0) & (number[before] > 0))
+    pairs, own = np.unique(before[known] * len(number) + tokens[known], return_inverse=True)
+    first, second = np.divmod(pairs, len(number))
+    mixed = number[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ number[second].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    table = ((mixed ^ mixed >> np.uint64(32)) % np.uint64(tables)).astype(np.int64)
+    order = np.lexsort((number[first], number[second], table))
+    rank, place = np.empty(len(order), np.int64), np.full(len(tokens), -1)
+    rank[order] = np.arange(len(order))
+    place[known] = rank[own]
+    table = table[order]
+    bounds = np.flatnonzero(np.diff(table, prepend=-1, append=-1))
+    return Pairs(first[order], second[order], bounds, table[bounds[:-1]], place)
+
+
+_COUNTED = "of string, block string, table long, first binary, second binary, seen binary, counts binary, tally array<long>"
 
 
-def _counted(asked: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of each block in a partition of the pair table, all distinct ones, where the former lie among these, and counts."""
-    keys = [np.cumsum(expand(x)) for x in asked.column("a").to_pylist()]
-    known, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return keys, known, place, np.bincount(place, np.concatenate([expand(x) for x in asked.column("e").to_pylist()])).astype(np.int64)
+def count_pairs(asked: pa.Table) -> pa.Table:
+    """Add up the pairs of a partition: one row with all that were learned, and one for each block with the counts of its own.
+
+    ``seen`` is how often the second word was learned, and ``tally`` how many pairs were learned 0, 1, 2, ... times.
+    """
+    firsts, seconds, seen, taken = ([expand(x) for x in asked.column(c).to_pylist()] for c in ("first", "second", "seen", "taken"))
+    ends = np.cumsum([len(x) for x in firsts])[:-1]
+    (names, f), (others, s) = (np.unique(np.concatenate([np.cumsum(x) for x in part]), return_inverse=True) for part in (firsts, seconds))
+    pairs, at, place = np.unique(s * len(names) + f, return_index=True, return_inverse=True)
+    counts = np.bincount(place, np.concatenate(taken), len(pairs)).astype(np.int64)
+    learned = np.flatnonzero(counts)
+    tally = np.bincount(np.minimum(counts, _TRUSTED + 2), minlength=_TRUSTED + 3)
+    own, none = asked.column("block").to_pylist(), [None] * len(asked)
+    second, first = np.divmod(pairs[learned], len(names))
+    return pa.table({
+        "of": ["table", *("block" for _ in own)], "block": pa.array([None, *own], pa.string()),
+        "table": pa.array([asked.column("table")[0].as_py()] * (len(own) + 1), pa.int64()),
+        "first": pa.array([_steps(names[first]), *none], pa.binary()), "second": pa.array([_steps(others[second]), *none], pa.binary()),
+        "seen": pa.array([squeeze(np.concatenate(seen)[at[learned]]), *none], pa.binary()),
+        "counts": [squeeze(counts[learned]), *(squeeze(x) for x in np.split(counts[place], ends))],
+        "tally": pa.array([tally.tolist(), *none], pa.list_(pa.int64()))})
+
+
+def backoff_weights(counts: np.ndarray, kept: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often than it was each first word counts as seen, and the weight of what never followed it.
+
+    ``kept`` is what the discounts leave of its pairs, ``covered`` the probability of their second words alone.
+    Where the discounts free nothing, the word counts as seen once more.
+    """
+    extra = (counts - kept < 1e-9).astype(np.int64)
+    return extra, (1 - kept / np.maximum(counts + extra, 1)) / np.maximum(1 - covered, 1e-12)
 
 
-def _tally(asked: pa.Table) -> pa.Table:
-    """How many pairs of a partition were seen 0, 1, 2, ... times."""
-    found = np.zeros(_TRUSTED + 3, np.int64)
-    if asked.column("table")[0].as_py() >= 0:
-        found = np.bincount(np.minimum(_counted(asked)[3], _TRUSTED + 2), minlength=_TRUSTED + 3)
-    return pa.table({"seen": pa.array([found.tolist()], pa.list_(pa.int64()))})
+def _steps(values: np.ndarray) -> bytes:
+    return squeeze(np.diff(values, prepend=0))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -135,14 +169,6 @@ def _shelves(words: pa.Array, number: int) -> np.ndarray:
     return (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(number)).astype(np.int64)
 
 
-_SUMS = pa.schema([("block", pa.string()), *((n, pa.binary()) for n in ("known", "base", "texts", "sums"))])
-
-
-def _rows(name: str, first: list[int], block: str, *values: bytes | None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array([block]), *(pa.array([v], pa.binary()) for v in values)],
-                                      names=[name, "block", *"abcde"[:len(values)]])
-
-
 def _token_blocks(docs: DataFrame, learn: Column, key: str, text: str) -> DataFrame:
     chosen = docs.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(True)).alias("learn"), F.col(text).alias("text"))
     schema = T.StructType([
@@ -195,8 +221,6 @@ def _number_words(stored: DataFrame, shelves: int) -> DataFrame:
         rank = np.empty(len(counts), np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
         number = np.where(counts > 0, rank * shelves + table.column("shelf")[0].as_py() + 1, 0)
-        if len(number) and number.max() >> _SHIFT:
-            raise OverflowError("the vocabulary has more words than a pair can name")
         ends = np.cumsum(pc.list_value_length(table.column("words")).to_numpy())[:-1]
         totals = [counts.sum(), (counts > 0).sum(), *np.bincount(np.minimum(counts, _TRUSTED + 2), minlength=_TRUSTED + 3)]
         return pa.table({
@@ -235,84 +259,100 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         F.coalesce(F.sum(F.get("totals", F.lit(k))), F.lit(0)) for k in range(_TRUSTED + 5))).first()
     tokens, distinct, single = totals[0], totals[1], WordModel(np.array(totals[2:]), totals[0])
 
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batch: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of a block, and the partition, number and count of each of its words."""
+        shelf = _shelves(batch.column("words")[k].values, shelves)
+        number, count = np.zeros((2, len(shelf)), np.int64)
+        for part in batch.column("found")[k].as_py():
+            own = shelf == part["shelf"]
+            number[own], count[own] = expand(part["numbers"]), expand(part["counts"])
+        return expand(batch.column("tokens")[k].as_py()), shelf, number, count
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                row = {n: batch.column(n)[k] for n in ("block", "sizes", "tokens", "learn", "found")}
-                words = batch.column("words")[k].values
-                shelf = _shelves(words, shelves)
-                number, count = np.zeros((2, len(shelf)), np.int64)
-                for part in row["found"].as_py():
-                    own = shelf == part["shelf"]
-                    number[own], count[own] = expand(part["numbers"]), expand(part["counts"])
-                local, sizes = expand(row["tokens"].as_py()), expand(row["sizes"].as_py())
-                second, seen = number[local], count[local]
-                first = np.concatenate((number[-1:], second[:-1]))  # a text follows an end
-                doc, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
-                alone = np.where(first == 0, np.log10(single(seen)), 0.0)
-                # sums of the texts themselves pass the pair tables by
-                yield _rows("table", [-1 - zlib.crc32(row["block"].as_py().encode()) % tables], row["block"].as_py(), squeeze(np.add.reduceat((seen > 0).astype(np.int64), starts)),
-                            np.add.reduceat(np.log10((seen + 1) / (tokens + distinct + 1)), starts).tobytes(),
-                            np.add.reduceat(alone, starts).tobytes(), None, None)
-                taken = row["learn"].values.to_numpy(zero_copy_only=False).astype(np.int64)[doc]
-                pair, table = (first << _SHIFT) + second, (first * 0x9E3779B1 >> 7) % tables
-                order = np.argsort(pair)
-                order = order[np.argsort(table[order].astype(np.int32), kind="stable")]
-                order = order[first[order] > 0]
-                bounds = np.flatnonzero(np.diff(table[order], prepend=-1, append=-1))
-                for own in (order[a:b] for a, b in zip(bounds, bounds[1:])):
-                    new = np.flatnonzero(np.diff(pair[own], prepend=-1))
-                    yield _rows("table", [int(table[own[0]])], row["block"].as_py(), squeeze(np.diff(pair[own][new], prepend=0)),
-                                squeeze(np.diff(np.append(new, len(own)))), squeeze(doc[own]), squeeze(seen[own][new]),
-                                squeeze(np.add.reduceat(taken[own], new)))
-
-    def weigh(asked: pa.Table) -> pa.Table:
-        blocks_, columns = asked.column("block"), [asked.column(n).to_pylist() for n in "abcd"]
-        if asked.column("table")[0].as_py() < 0:
-            return pa.table({"block": blocks_, "known": columns[0], "base": columns[1], "texts": pa.nulls(len(asked), pa.binary()),
-                             "sums": columns[2]}, schema=_SUMS)
-        keys, known, place, counts = _counted(asked)
-        second = np.empty(len(known))
-        second[place] = single(np.concatenate([expand(x) for x in columns[3]]))
-        learned, weight = pair_probabilities(known, counts, second, discounts(np.array(asked.column("seen")[0].as_py())))
-        logs = np.log10(np.where(counts > 0, learned, weight * second))[place]
-        texts, sums, at = [], [], 0
-        for own, runs, doc in zip(keys, columns[1], columns[2]):
-            doc = expand(doc)
-            total = np.bincount(doc, np.repeat(logs[at:at + len(own)], expand(runs)))
-            found = np.unique(doc)
-            texts.append(squeeze(found))
-            sums.append(total[found].tobytes())
-            at += len(own)
-        empty = pa.nulls(len(asked), pa.binary())
-        return pa.table({"block": blocks_, "known": empty, "base": empty, "texts": texts, "sums": sums}, schema=_SUMS)
-
-    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                words, _, number, count = read(batch, k)
+                pairs = list_pairs(words, number, tables)
+                taken = np.repeat(batch.column("learn")[k].values.to_numpy(zero_copy_only=False), expand(batch.column("sizes")[k].as_py()))
+                learned = np.bincount(pairs.place[taken & (pairs.place >= 0)], minlength=len(pairs.first))
+                for table, a, b in zip(pairs.tables, pairs.bounds, pairs.bounds[1:]):
+                    first, second = pairs.first[a:b], pairs.second[a:b]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([table]), batch.column("block").slice(k, 1),
+                        *(pa.array([v]) for v in (_steps(number[first]), _steps(number[second]), squeeze(count[second]), squeeze(learned[a:b])))],
+                        names=["table", "block", "first", "second", "seen", "taken"])
+
+    known = numbered.groupBy("block").agg(F.collect_list(F.struct("shelf", "numbers", "counts")).alias("found"))
+    folder = fresh_folder(spark, "pair_counts")
+    stored.select("block", "sizes", "tokens", "learn", "words").join(known, "block").mapInArrow(
+        ask, "table long, block string, first binary, second binary, seen binary, taken binary").groupBy("table").applyInArrow(
+        count_pairs, _COUNTED).write.partitionBy("of").parquet(folder)
+    counted = spark.read.schema(_COUNTED).parquet(folder)
+    model = counted.where("of = 'table'")
+    share = discounts(np.array(model.agg(*(F.coalesce(F.sum(F.get("tally", F.lit(k))), F.lit(0)) for k in range(_TRUSTED + 3))).first()))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, seen, counts in zip(*(batch.column(c).to_pylist() for c in ("first", "seen", "counts"))):
+                names, own = np.unique(np.cumsum(expand(first)), return_inverse=True)
+                counts = expand(counts)
+                kept = np.bincount(own, share[np.minimum(counts, _TRUSTED + 1)] * counts, len(names))
+                covered, shelf = np.bincount(own, single(expand(seen)), len(names)), (names - 1) % shelves
+                for s in np.unique(shelf):
+                    part = shelf == s
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([s]), pa.nulls(1, pa.string()), *(pa.array([v]) for v in (
+                            squeeze(names[part]), squeeze(kept[part].view(np.int64)), squeeze(covered[part].view(np.int64))))],
+                        names=["shelf", "block", "numbers", "a", "b"])
+
+    def weigh(table: pa.Table) -> pa.Table:
+        rows, sums = table.to_pylist(), {}
+        parts = [r for r in rows if r["block"] is None]
+        asked = [(r, expand(r["numbers"]), expand(r["a"])) for r in rows if r["block"] is not None]
+        names = np.unique(np.concatenate([n for _, n, _ in asked]))
+        for column in "ab":
+            sums[column] = np.zeros(len(names))
+            for r in parts:
+                sums[column][np.searchsorted(names, expand(r["numbers"]))] += expand(r[column]).view(np.float64)
+        found = []
+        for _, numbers, counts in asked:
+            at = np.searchsorted(names, numbers)
+            found.append(backoff_weights(counts, sums["a"][at], sums["b"][at]))
+        return pa.table({"block": [r["block"] for r, _, _ in asked], "shelf": pa.array([r["shelf"] for r, _, _ in asked], pa.int64()),
+                         "extra": [squeeze(e) for e, _ in found], "weights": [squeeze(w.view(np.int64)) for _, w in found]})
+
+    sums = model.select("first", "seen", "counts").mapInArrow(add_up, "shelf long, block string, numbers binary, a binary, b binary")
+    weights = sums.unionByName(numbered.select("shelf", "block", "numbers", F.col("counts").alias("a")), allowMissingColumns=True).groupBy(
+        "shelf").applyInArrow(weigh, "block string, shelf long, extra binary, weights binary")
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                sizes, keys = expand(batch.column("sizes")[k].as_py()), batch.column("keys")[k].values
-                score, whole = np.zeros(len(sizes)), None
-                for part in batch.column("found")[k].as_py():
-                    sums = np.frombuffer(part["sums"])
-                    if part["texts"] is None:
-                        whole, score = part, score + sums
-                    else:
-                        score[expand(part["texts"])] += sums
+                words, shelf, number, count = read(batch, k)
+                sizes = expand(batch.column("sizes")[k].as_py())
+                extra, weight = np.zeros(len(shelf), np.int64), np.ones(len(shelf))
+                for part in batch.column("weighed")[k].as_py():
+                    own = shelf == part["shelf"]
+                    extra[own], weight[own] = expand(part["extra"]), expand(part["weights"]).view(np.float64)
+                weight[number == 0] = 1.0  # nothing is known of what follows an unknown word
+                pairs = list_pairs(words, number, tables)
+                answers = {p["table"]: p["counts"] for p in batch.column("pairs")[k].as_py() or ()}
+                times = np.concatenate([np.zeros(0, np.int64), *(expand(answers[t]) for t in pairs.tables), [0]])[pairs.place]
+                before, seen = np.concatenate((words[-1:], words[:-1])), count[words]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    logs = np.log10(np.where(times > 0, share[np.minimum(times, _TRUSTED + 1)] * times / (count + extra)[before],
+                                             weight[before] * single(seen)))
+                starts = np.cumsum(sizes) - sizes
                 yield pa.RecordBatch.from_arrays([
-                    keys, batch.column("learn")[k].values, pa.array(sizes), pa.array(expand(whole["known"])),
-                    pa.array(np.full(len(sizes), tokens)), pa.array(np.frombuffer(whole["base"])), pa.array(score)],
-                    names=schema.names)
+                    batch.column("keys")[k].values, batch.column("learn")[k].values, pa.array(sizes),
+                    pa.array(np.add.reduceat((seen > 0).astype(np.int64), starts)), pa.array(np.full(len(sizes), tokens)),
+                    pa.array(np.add.reduceat(np.log10((seen + 1) / (tokens + distinct + 1)), starts)),
+                    pa.array(np.add.reduceat(logs, starts))], names=schema.names)
 
     schema = T.StructType([
         T.StructField(key, docs.schema[key].dataType), T.StructField("learned", T.BooleanType()),
         *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known", "train_tokens")),
         *(T.StructField(n, T.DoubleType()) for n in ("base_score", "score"))])
-    found = numbered.groupBy("block").agg(F.collect_list(F.struct("shelf", "numbers", "counts")).alias("found"))
-    asked = stored.join(found, "block").select("block", "sizes", "tokens", "learn", "words", "found").mapInArrow(
-        pairs, "table long, block string, a binary, b binary, c binary, d binary, e binary").repartition("table")
-    # both uses read one shuffle
-    seen = asked.groupBy("table").applyInArrow(_tally, "seen array<long>").agg(
-        F.array(*(F.coalesce(F.sum(F.get("seen", F.lit(k))), F.lit(0)) for k in range(_TRUSTED + 3))))
-    sums = asked.withColumn("seen", seen.scalar()).groupBy("table").applyInArrow(weigh, "block string, known binary, base binary, texts binary, sums binary")
-    return stored.select("block", "keys", "learn", "sizes").join(
-        sums.groupBy("block").agg(F.collect_list(F.struct("known", "base", "texts", "sums")).alias("found")), "block").mapInArrow(total, schema)
+    answers = counted.where("of = 'block'").groupBy("block").agg(F.collect_list(F.struct("table", "counts")).alias("pairs"))
+    weighed = weights.groupBy("block").agg(F.collect_list(F.struct("shelf", "extra", "weights")).alias("weighed"))
+    return stored.drop("n", "learned").join(known, "block").join(weighed, "block").join(answers, "block", "left").mapInArrow(score, schema)

@@ -16,16 +16,30 @@ def tokens_of(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), katz.END]
 
 
+def turing(counts):
+    """What stays of each count from 1 to 5, by Good and Turing."""
+    n, shares = Counter(counts.values()), {}
+    for r in range(1, 6):
+        try:
+            tail = 6 * n[6] / n[1]
+            share = ((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail)
+        except ZeroDivisionError:
+            share = 0
+        shares[r] = share if 0 < share < 1 else 1 - 1 / (r + 1)
+    return lambda count: count * shares.get(count, 1)
+
+
 def plain_model(texts):
     single, pairs = Counter(), Counter()
     for text in texts:
         own = tokens_of(text)
         single.update(own)
         pairs.update(zip([katz.END, *own], own))
-    ratio = lambda c: katz.discounts(np.bincount([min(n, 7) for n in c.values()], minlength=8))
-    words = katz.WordModel(np.bincount([min(n, 7) for n in single.values()], minlength=8), single.total())
-    alone = lambda w: float(words(np.array([single[w]]))[0])
-    share, after = ratio(pairs), {}
+    left, total_words = turing(single), single.total()
+    kept_words = sum(map(left, single.values()))
+    unknown = max(total_words - kept_words, 0.5) / total_words
+    alone = lambda w: left(single[w]) * (1 - unknown) / kept_words if w in single else unknown
+    left_of_pair, after = turing(pairs), {}
     for (a, b), n in pairs.items():
         after.setdefault(a, {})[b] = n
 
@@ -33,10 +47,10 @@ def plain_model(texts):
         if a not in after:
             return alone(b)
         own = after[a]
-        total, kept = sum(own.values()), sum(share[min(n, 6)] * n for n in own.values())
+        total, kept = sum(own.values()), sum(map(left_of_pair, own.values()))
         total += total - kept < 1e-9
         if b in own:
-            return share[min(own[b], 6)] * own[b] / total
+            return left_of_pair(own[b]) / total
         return (1 - kept / total) / (1 - sum(map(alone, own))) * alone(b)
     return single, probability
 
@@ -75,3 +89,19 @@ def test_results_do_not_depend_on_the_partitions(spark):
     assert {r.doc_id: r.score for r in several} == pytest.approx(single)
     assert len(several) == 80 and all(math.isfinite(r.score) for r in several)
     assert sum(r.score for r in several) > sum(r.base_score for r in several)
+
+
+def test_pairs_of_a_common_word_are_spread():
+    """One word stands before every other token; no partition gets much more than its part."""
+    tokens = np.stack([np.zeros(20000, np.int64), np.arange(20000) + 1]).T.ravel()
+    pairs = katz.list_pairs(tokens, np.arange(20001) * 7 + 1, 16)
+    assert len(pairs.first) == 40000 and len(pairs.tables) == 16
+    assert np.diff(pairs.bounds).max() < 1.2 * 40000 / 16
+
+
+def test_long_text_and_clashing_names(spark):
+    long = "one two three two " * 300_000
+    docs = spark.createDataFrame([(1, long, 0, "x"), (2, "two three", 1, "y")], "doc_id long, text string, block int, score string")
+    found = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") == 1).collect()}
+    assert (found[1].n_tokens, found[2].n_tokens, found[2].n_known) == (1_200_001, 3, 3)
+    assert found[1].score > found[1].base_score
