@@ -39,6 +39,9 @@ _ANY = f"(?i)(password|passwd|secret|token|api_?key)|akia|[0-9a-f]{{16}}|[0-9a-z
 _HEX_RUN = re.compile("[0-9a-f]{16,}")
 _DIGIT = re.compile("[0-9]")
 _JOINTS = str.maketrans("+/_=-", " " * 5)
+#: A word, number or short code of a path, address or name, with the signs that join it to others.
+_PLAIN = re.compile(r"[+/_=-]*(?<![0-9A-Za-z])(?:(?:[A-Z]?[a-z]{2,})+[0-9]{0,4}|[A-Z]{2,}[0-9]{0,4}|[A-Za-z]?[0-9]+|[A-Za-z])"
+                    r"(?![0-9A-Za-z])[+/_=-]*")
 
 
 def entropy_spans(text: str, start: int, end: int, width: int = WINDOW,
@@ -81,7 +84,8 @@ def _blank(match: re.Match) -> str:
 def _unexplained(text: str, known: Sequence[tuple[int, int]], allowed: Sequence[re.Pattern]) -> Iterator[tuple[int, str]]:
     """Start and characters of the strings that may hold a key, with blanks for what is known or allowed.
 
-    Without digits, signs join the words of a path or a compound, so each word stands alone.
+    Signs join the parts of a path, an address or a compound, but keys have them, too. Without digits every part
+    stands alone. Else words and numbers do so, if they make up a third of the string: a key has them by chance only.
     """
     rest, at = [], 0
     for a, b in known:
@@ -93,6 +97,8 @@ def _unexplained(text: str, known: Sequence[tuple[int, int]], allowed: Sequence[
             part = pattern.sub(_blank, part)
         if not _DIGIT.search(part):
             part = part.translate(_JOINTS)
+        if 3 * sum(len(m[0]) for m in _PLAIN.finditer(part)) >= len(part):
+            part = _PLAIN.sub(lambda m: m[0].translate(_JOINTS), part)
         yield m.start(), part
 
 
