@@ -21,6 +21,8 @@ BOILERPLATE = (
     r"|click here to|skip to (main )?content|lorem ipsum")
 #: Marks between the entries of a menu or a path of links.
 SEPARATOR = r"[|»›•·→]"
+#: Shorter lines may be speech or prices, where marks are frequent.
+SHORT = 40
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -63,19 +65,20 @@ def repeated_words(words: Column, size: int = 8) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line passes all rules; a blank one does.
 
-    * punctuation: marks and symbols are at most a fifth of its characters, and no mark but a dot stands twice in
-      a row after a third of the words;
-    * navigation: it has at most two separators, or five words for each;
+    * punctuation: marks and symbols are at most a fifth of its characters, or half of a short line's, and marks
+      but a dot stand in a row once, or once in 15 characters;
+    * navigation: it has at most two separators, or 25 characters for each;
     * boilerplate: phrases that sites repeat on every page make up less than a tenth of it, so a paragraph may
       mention one.
+
+    Lengths count characters, as many scripts don't put spaces between words.
     """
-    marks = count_matches(line, r"\p{P}\p{S}")
-    words = F.size(F.split(F.trim(line), " +"))
+    size, marks = F.length(line), count_matches(line, r"\p{P}\p{S}")
+    rows = F.size(F.split(line, "[!?$%&*#]{2,}")) - 1
     separators = count_matches(line, SEPARATOR.strip("[]"))
-    return ((marks * 5 <= F.length(line)) | (F.length(line) < 10)) & (
-        (separators <= 2) | (separators * 5 <= words)) & (
-        F.size(F.split(line, "[!?$%&*#]{2,}")) * 3 <= words + 3) & ~(
-        line.rlike(BOILERPLATE) & (F.length(F.regexp_replace(line, BOILERPLATE, "")) * 10 <= F.length(line) * 9))
+    return ((marks * F.when(size < SHORT, 2).otherwise(5) <= size) | (size < 10)) & (
+        (rows <= 1) | (rows * 15 <= size)) & ((separators <= 2) | (separators * 25 <= size)) & ~(
+        line.rlike(BOILERPLATE) & (F.length(F.regexp_replace(line, BOILERPLATE, "")) * 10 <= size * 9))
 
 
 def judge_lines(docs: DataFrame, text: str = "text", least_kept: float = 0.5) -> DataFrame:

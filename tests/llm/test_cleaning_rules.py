@@ -94,6 +94,31 @@ def test_keys_joined_to_known_or_allowed_strings():
         assert credentials.secret_spans(text, patterns) == []
 
 
+def test_addresses_and_paths_are_no_secrets():
+    # all made up for this test
+    patterns = [re.compile(p) for p in credentials.ALLOWED]
+    for text in ("https://news.example.com/2023/05/17/world/europe/ukraine-war-bakhmut-frontline.html",
+                 "https://doi.example.org/10.1038/s41586-020-2649-2", "/usr/lib/python3.11/site-packages/numpy/core/_multiarray_umath.so",
+                 "C:/Users/Maria/Documents/Reports2022/Q3_summary_final_v2.docx", "s3://bucket/year=2024/month=03/day=09/part-00012-snappy",
+                 "https://shop.example.com/Some-Long-Product-Name-12-Pack/dp/B08N5WRWNW/ref=sr_1_3",
+                 "https://example.com/questions/11227809/why-is-processing-a-sorted-array-faster"):
+        assert credentials.secret_spans(text, patterns) == [], text
+    rng, found = random.Random(6), 0
+    for _ in range(500):
+        key = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=40))
+        found += bool(credentials.secret_spans(f"https://example.com/config/2023/{key}", patterns))
+    assert found > 490
+
+
+def test_ordinary_lines_stay_and_menus_go(spark):
+    good = ["Really?!", 'She said: "No."', "The price is $5 -- 20% off!!", "这是真的吗??我不相信他会这样做", "Wait... what?", "",
+            "A long paragraph may use marks (some of them, anyway) -- and ask: is that so?! It is.", "Лев Толстой · Война и мир"]
+    bad = ["Home | News | Sport | Contact", "首页|新闻|体育|联系我们", "BUY!!! NOW!!! CHEAP$$$ CLICK!!!", "*** $$$ ### *** $$$ ###",
+           "All rights reserved. Privacy policy", "<<<>>> |||| #### %%%% &&&& **** <<<>>> |||| #### %%%%"]
+    lines = spark.createDataFrame([(x, x in good) for x in good + bad], "line string, good boolean")
+    assert lines.where(linerules.good_line(F.col("line")) != F.col("good")).collect() == []
+
+
 def test_random_keys_of_letters_only():
     # made up at random for this test
     rng, patterns = random.Random(4), [re.compile(p) for p in credentials.ALLOWED]
