@@ -13,32 +13,38 @@ from pyspark.sql import functions as F
 from beatgrid.session import fresh_folder
 
 
-def spread_lines(lines: DataFrame, least_sites: int, margin: float = 0.25, precision: int = 10) -> DataFrame:
-    """The hashes, in ``line``, of lines on at least ``least_sites`` sites, with ``sites`` as counted or estimated.
+def spread_lines(lines: DataFrame, margin: float = 0.25, precision: int = 10, parts: int = 16) -> DataFrame:
+    """The hashes, in ``line``, of lines on enough sites, with ``sites`` as counted or estimated.
 
-    ``lines`` has columns ``line`` and ``site``. A line with fewer copies than
-    ``least_sites`` can't be on so many sites and needs no sketch. A sketch of
-    ``2**precision`` registers is wrong by about 3 %; lines whose estimate is
-    within ``margin`` of the limit get an exact count.
+    ``lines`` has columns ``line``, ``site`` and ``least``, the number of sites
+    that is enough for the line. A line with fewer copies can't be on so many
+    sites and needs no sketch. A sketch of ``2**precision`` registers is wrong
+    by about 3 %; lines whose estimate is within ``margin`` of the limit get an
+    exact count. The copies of a line are dealt to ``parts`` tasks, whose
+    sketches are then merged.
     """
     named = lines.where(F.col("site").isNotNull())
-    common = named.groupBy("line").count().where(F.col("count") >= least_sites).select("line")
-    known = named.join(common, "line")
-    estimates = known.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", precision)).alias("sites"))
-    near = F.abs(F.col("sites") - least_sites) <= F.greatest(F.lit(2.0), F.lit(margin * least_sites))
-    sure = estimates.where(~near & (F.col("sites") >= least_sites))
-    exact = known.join(estimates.where(near).select("line"), "line").distinct().groupBy("line").agg(
-        F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= least_sites)
+    dealt = named.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    common = named.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("least").alias("least")).where("n >= least")
+    sketches = dealt.drop("least").join(common.select("line", "least", every), ["line", "part"]).groupBy("line", "part", "least").agg(
+        F.hll_sketch_agg("site", precision).alias("sketch"))
+    estimates = sketches.groupBy("line", "least").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
+    near = F.abs(F.col("sites") - F.col("least")) <= F.greatest(F.lit(2.0), margin * F.col("least"))
+    sure = estimates.where(~near & (F.col("sites") >= F.col("least"))).select("line", "sites")
+    close = dealt.drop("least").join(estimates.where(near).select("line", "least", every), ["line", "part"])
+    exact = close.groupBy("line", "part", "least", "site").count().groupBy("line", "least", "site").count().groupBy("line", "least").agg(
+        F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= F.col("least")).select("line", "sites")
     return sure.unionByName(exact)
 
 
 def drop_spread_lines(docs: DataFrame, site: str = "source", text: str = "text", least_sites: int = 8,
-                      least_chars: int = 20) -> DataFrame:
+                      short: int = 20, times: int = 4) -> DataFrame:
     """The documents without lines that at least ``least_sites`` sites have.
 
-    Lines count as equal without the white space around them; shorter ones than
-    ``least_chars`` stay, as plain short sentences recur by chance. A null site
+    Lines count as equal without the white space around them. Plain short
+    sentences recur by chance, so lines of less than ``short`` characters must
+    be on ``times`` as many sites. Blank lines stay. A null site
     is none. ``docs`` becomes the struct ``doc``, with ``cleaned``, ``n_lines``
     and ``n_removed``; a null text stays null and has no lines.
     """
@@ -48,11 +54,11 @@ def drop_spread_lines(docs: DataFrame, site: str = "source", text: str = "text",
     staged = spark.read.parquet(folder)
     own = F.col(f"doc.`{text}`")
     lines = staged.select("row", F.col(f"doc.`{site}`").alias("site"), F.posexplode(F.split(own, "\n")).alias("place", "value"))
-    value = F.regexp_replace("value", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    hashed = lines.select("row", "site", "place", F.when(F.length(value) >= least_chars, F.xxhash64(value)).alias("line")).where(
-        F.col("line").isNotNull())
+    lines = lines.withColumn("value", F.btrim("value", F.lit(" \t\n\v\f\r"))).where("value != ''")
+    least = F.when(F.length("value") < short, least_sites * times).otherwise(least_sites)
+    hashed = lines.select("row", "site", "place", F.xxhash64("value").alias("line"), least.alias("least"))
     found = fresh_folder(spark, "spread_lines")
-    spread_lines(hashed.select("line", "site"), least_sites).write.parquet(found)
+    spread_lines(hashed.select("line", "site", "least")).write.parquet(found)
     places = hashed.join(spark.read.parquet(found).select("line"), "line").groupBy("row").agg(
         F.collect_set("place").alias("places"))
     joined = staged.join(places, "row", "left")

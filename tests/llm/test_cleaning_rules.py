@@ -65,6 +65,24 @@ def test_lines_of_many_sites_go(spark):
     assert set(more.values()) == {0}
 
 
+def test_spread_equals_a_plain_count(spark):
+    """Lines far over, near and under the limit, one with a third of all copies on one site, and short ones."""
+    rng, rows = random.Random(3), []
+    for k in range(60):
+        line = f"Line number {k} is long enough." if k % 3 else f"short {k}"
+        rows += [(line, f"site{s}") for s in rng.sample(range(200), rng.choice((1, 7, 8, 9, 31, 32, 33, 150)))]
+    rows += [("Only one site has this line.", "site1")] * len(rows)
+    sites = {}
+    for line, site in rows:
+        sites.setdefault(line, set()).add(site)
+    docs = spark.createDataFrame([(k, f"{line}\n\n  {line}\t", site) for k, (line, site) in enumerate(rows)],
+                                 "doc_id long, text string, source string").repartition(5)
+    for r in sitespread.drop_spread_lines(docs).collect():
+        line = r.doc.text.split("\n")[0]
+        assert r.n_removed == 2 * (len(sites[line]) >= (32 if len(line) < 20 else 8)), line
+    assert sitespread.drop_spread_lines(docs.where("false")).count() == 0
+
+
 def test_secrets_of_every_kind(spark):
     # all made up for this test
     key = "q7Rz" + "T2mKw9XbL4vNc8HdJ3sF"
