@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatgrid.llm.pieces import blocks, cut, utf8
+from beatgrid.session import stored
 
 #: Longer words are read in parts of this many bytes.
 LONGEST = 32
@@ -142,12 +143,13 @@ def fit(docs: DataFrame, label: str = "lang", text: str = "text", most_texts: in
     middle = F.greatest(F.floor((F.length(own) - most_chars) / 2), F.lit(0)).cast("int") + 1
     usable = docs.where(F.col(label).isNotNull() & (F.length(own) > 0)).select(
         F.col(label).alias("label"), F.xxhash64(own).alias("hash"), own.substr(middle, F.lit(most_chars)).alias("text"))
-    share = -(-most_texts // max(usable.select("label").distinct().count(), 1))
-    # Spark drops rows past a rank before it sorts a whole group, but only for ranks up to 1000
-    parts = -(-share // 1000)
-    order = Window.partitionBy("label", F.pmod("hash", F.lit(parts))).orderBy("hash", "text")
-    rows = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= -(-share // parts)).orderBy(
-        "label", "hash", "text").collect()
+    sizes = stored(usable.groupBy("label").agg(F.approx_count_distinct("hash").alias("texts")), "languages")
+    share = -(-most_texts // max(sizes.count(), 1))
+    # of a language with very many texts only some hashes can be among the lowest; those of all copies are equal
+    low = F.col("hash") / 2.0**64 + 0.5 < 8.0 * share / F.greatest("texts", F.lit(1))
+    order = Window.partitionBy("label").orderBy("hash")
+    rows = usable.join(sizes, "label").where(low).select("label", "hash", "text").dropDuplicates(["label", "hash"]).withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= share).orderBy("label", "hash").collect()
     names = sorted({r.label for r in rows})
     if not names:
         return Network.new(1, 1, 0), []
