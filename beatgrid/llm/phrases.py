@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -60,11 +61,11 @@ def read_words(texts: pa.Array) -> Words:
     starts = np.concatenate(([True], ~solid[:-1]))[:len(data)]
     starts[ends[ends < len(data)]] = True
     starts = np.flatnonzero(starts & solid)
-    offsets = np.append(np.cumsum(solid)[starts] - 1, solid.sum()) if len(starts) else np.zeros(1, np.int64)
+    offsets = np.append(np.cumsum(solid, dtype=np.int32)[starts] - 1, solid.sum()) if len(starts) else np.zeros(1, np.int64)
     coded = pc.dictionary_encode(pa.LargeStringArray.from_buffers(
         len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[solid])))
     owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, ends)))
-    piece = np.cumsum(kinds == 2)[starts]
+    piece = np.cumsum(kinds == 2, dtype=np.int32)[starts]
     joined = np.zeros(len(starts), bool)
     joined[:-1] = (piece[1:] == piece[:-1]) & (owner[1:] == owner[:-1])
     return Words(coded.dictionary, coded.indices.to_numpy().astype(np.int64), owner, joined)
@@ -108,10 +109,11 @@ def due(words: Words, languages: pa.Array, longest: int, now: Bits, before: Bits
     ``now`` is what had reached it before this scan, ``before`` one cycle ago.
     """
     found, old = [], None
-    for there, keys in phrase_digests(words, languages, longest):
-        active = there & (first_cycle if old is None else _both(new) & ~_both(old))
-        new, old = there & now(keys), there & before(keys)
-        found.append(keys[active & ~new])
+    for size, (there, keys) in enumerate(phrase_digests(words, languages, longest), 1):
+        own = keys[there & (first_cycle if old is None else _both(new) & ~_both(old))]
+        found.append(own[~now(own)])
+        if size < longest:
+            new, old = there & now(keys), there & before(keys)
     return np.concatenate(found)
 
 
@@ -119,16 +121,19 @@ def count_phrases(words: Words, languages: pa.Array, longest: int, reached: Bits
     """For each length: the length, where each distinct phrase first starts, and its count; compared by the words themselves."""
     coded = pc.dictionary_encode(languages)
     base = coded.indices.to_numpy().astype(np.int64)[words.owner] * len(words.names) + words.codes
-    _, own = np.unique(base, return_inverse=True)
+    own, _ = pd.factorize(base)
     number, names, hits = len(own) + 1, own, None
     for size, (there, keys) in enumerate(phrase_digests(words, languages, longest), 1):
-        hits = there & reached(keys) & (True if hits is None else _both(hits))
-        at = np.flatnonzero(hits)
+        at = np.flatnonzero(there if hits is None else there & _both(hits))
+        at = at[reached(keys[at])]
         if not len(at):
             return
-        _, first, place, counts = np.unique(names[at] * number + own[at + size - 1], return_index=True, return_inverse=True,
-                                            return_counts=True)
-        yield size, at[first], counts
+        hits = np.zeros(len(own), bool)
+        hits[at] = True
+        place, distinct = pd.factorize(names[at] * number + own[at + size - 1])
+        first = np.empty(len(distinct), np.int64)
+        first[place[::-1]] = at[::-1]
+        yield size, first, np.bincount(place)
         names = np.zeros_like(own)
         names[at] = place
 
