@@ -465,13 +465,16 @@ def audio_feature_requests(latest: DataFrame, batch_size: int = 100) -> DataFram
     """Each run's request list for the audio-feature endpoint: its distinct top-track ids in full batches.
 
     Ids that are empty or hold a comma can't be requested. A run's ids are
-    numbered in one window, which its top-track responses bound.
+    numbered within parts, to which the sizes of the parts before are added.
     """
     ids = _endpoint(latest, "top_tracks").select(
         "run_id", F.explode(json_elements("body", "tracks", TRACK_ELEMENT)["id"]).alias("id")
     ).where((F.col("id") != "") & ~F.col("id").contains(",")).distinct()
-    place = F.row_number().over(Window.partitionBy("run_id").orderBy("id")) - 1
-    return ids.withColumn("batch_no", (F.floor(place / batch_size) + 1).cast("int")).groupBy("run_id", "batch_no").agg(
+    parted = ids.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(BATCH_BUCKETS)))
+    sizes = parted.groupBy("run_id", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("run_id", "part", (F.sum("n").over(Window.partitionBy("run_id").orderBy("part")) - F.col("n")).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("run_id", "part").orderBy("id")) - 1
+    return parted.join(before, ["run_id", "part"]).withColumn("batch_no", (F.floor(place / batch_size) + 1).cast("int")).groupBy("run_id", "batch_no").agg(
         F.array_join(F.array_sort(F.collect_list("id")), ",").alias("ids"), F.count(F.lit(1)).cast("int").alias("id_count"))
 
 

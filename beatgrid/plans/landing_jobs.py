@@ -7,6 +7,9 @@ Both can be stopped at any point and run again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,8 @@ REQUIRED = ("run_id", "endpoint", "request_key", "fetched_at", "landed_at")
 _COMPACTED = T.StructType([*LANDING, T.StructField("copies", T.LongType()), T.StructField("fetch_date", T.DateType()),
                            T.StructField("merge", T.LongType())])
 _PART = ["endpoint", "fetch_date"]
+#: Folder with the names of merged files; Spark's readers pass over names with this first character.
+_NOTED = "_merged_files"
 
 
 def _digest(columns: list[str]) -> Column:
@@ -69,12 +74,13 @@ def read_compacted(spark: SparkSession, table: str) -> DataFrame:
     return rows.join(newest, [*_PART, "merge"]).select(*_COMPACTED.names[:-1])
 
 
-def compact_landing(landing: DataFrame, table: str) -> None:
+def compact_landing(landing: DataFrame, table: str, files: Sequence[str] = ()) -> None:
     """Merge newly landed rows into the compacted table, one of all that are equal in every column.
 
     Only parts (endpoint and UTC fetch date) that the new rows fall into are
     written again. Each merge has a folder of its own, which counts once it is
-    complete; readers take the newest state of every part.
+    complete; readers take the newest state of every part. ``files`` are noted as
+    merged by then; see ``compact_new_files``.
     """
     spark = landing.sparkSession
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
@@ -82,8 +88,30 @@ def compact_landing(landing: DataFrame, table: str) -> None:
     held = read_compacted(spark, table).join(new.select(*_PART).distinct(), _PART, "left_semi")
     merged = new.unionByName(held).groupBy(*LANDING.names, "fetch_date").agg(F.sum("copies").alias("copies"))
     started = [int(n[6:]) for n in list_names(spark, table) if n.startswith("merge=")]
+    number = max(started, default=0) + 1
+    if files:
+        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.parquet(f"{table}/{_NOTED}/merge={number}")
     # rebalancing gives each part few files and splits a part that is too large for one
-    merged.hint("rebalance", *_PART).write.partitionBy(*_PART).parquet(f"{table}/merge={max(started, default=0) + 1}")
+    merged.hint("rebalance", *_PART).write.partitionBy(*_PART).parquet(f"{table}/merge={number}")
+
+
+def compact_new_files(spark: SparkSession, source: str, table: str) -> int:
+    """Merge the files of a landing table that no finished merge has read, and return how many there were.
+
+    Files are told apart by their paths and must not change once they have
+    landed. A repeated run finds nothing to do; after a stopped one the files count as new.
+    """
+    noted = [f"{table}/{_NOTED}/merge={n}" for n in _finished_merges(spark, table)
+             if f"merge={n}" in list_names(spark, f"{table}/{_NOTED}")]
+    merged = {r["file"] for r in spark.read.schema("file string").parquet(*noted).collect()} if noted else set()
+    landed = [unquote(f) for f in spark.read.schema(LANDING).parquet(source).inputFiles()]
+    new = sorted(set(landed) - merged)
+    if new:
+        reader = spark.read.schema(LANDING)
+        if not any(f.endswith(source.rstrip("/")) for f in landed):  # a folder, which may name columns in its paths
+            reader = reader.option("basePath", source)
+        compact_landing(reader.parquet(*new), table, new)
+    return len(new)
 
 
 def compaction_summary(compacted: DataFrame) -> DataFrame:

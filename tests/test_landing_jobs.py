@@ -58,3 +58,18 @@ def test_compaction_of_nothing(spark, tmp_path):
     empty = spark.createDataFrame([], LANDING)
     landing_jobs.compact_landing(empty, str(tmp_path / "table"))
     assert landing_jobs.compaction_summary(landing_jobs.read_compacted(spark, str(tmp_path / "table"))).count() == 0
+
+
+def test_compaction_reads_each_file_once(spark, tmp_path):
+    source, table = str(tmp_path / "landing zone"), str(tmp_path / "table")
+    landing = read_responses(spark, sf_dir("sf0.001"))
+    landing.where("endpoint <> 'artist'").repartition(2).write.partitionBy("endpoint").parquet(source)
+    first = landing_jobs.compact_new_files(spark, source, table)
+    assert first > 0 and landing_jobs.compact_new_files(spark, source, table) == 0
+    landing.where("endpoint = 'artist'").coalesce(1).write.mode("append").partitionBy("endpoint").parquet(source)
+    (tmp_path / "table" / "_merged_files" / "merge=2").mkdir()  # a merge that was stopped before it wrote rows
+    (tmp_path / "table" / "merge=2").mkdir()
+    assert landing_jobs.compact_new_files(spark, source, table) == 1
+    compacted = landing_jobs.read_compacted(spark, table)
+    assert compacted.agg(F.sum("copies")).first()[0] == landing.count()
+    assert spark_rows(compacted.select(*LANDING.names)) == spark_rows(landing.distinct())
