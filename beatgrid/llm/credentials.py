@@ -40,8 +40,8 @@ _HEX_RUN = re.compile("[0-9a-f]{16,}")
 _DIGIT = re.compile("[0-9]")
 _JOINTS = str.maketrans("+/_=-", " " * 5)
 #: A word, number or short code of a path, address or name, with the signs that join it to others.
-_PLAIN = re.compile(r"[+/_=-]*(?<![0-9A-Za-z])(?:(?:[A-Z]?[a-z]{2,})+[0-9]{0,4}|[A-Z]{2,}[0-9]{0,4}|[A-Za-z]?[0-9]+|[A-Za-z])"
-                    r"(?![0-9A-Za-z])[+/_=-]*")
+_PLAIN = re.compile(r"[+/_=-]?(?<![0-9A-Za-z])(?:[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,})*[0-9]{0,4}|[A-Z]{2,}[0-9]{0,4}|[A-Za-z]?[0-9]+|[A-Za-z])"
+                    r"(?![0-9A-Za-z])[+/_=-]?")
 
 
 def entropy_spans(text: str, start: int, end: int, width: int = WINDOW,
@@ -56,7 +56,7 @@ def entropy_spans(text: str, start: int, end: int, width: int = WINDOW,
     counts: dict[str, int] = {}
     outside, total, found = [0] * len(classes), 0.0, None
     for k in range(start, end):
-        for at, step in ((k, 1), (k - width, -1)):
+        for at, step in ((k - width, -1), (k, 1)):
             if at >= start:
                 c = text[at]
                 n = counts.get(c, 0)

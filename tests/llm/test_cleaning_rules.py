@@ -128,6 +128,13 @@ def test_addresses_and_paths_are_no_secrets():
     assert found > 490
 
 
+def test_long_runs_take_time_in_proportion():
+    patterns = [re.compile(p) for p in credentials.ALLOWED]
+    for unit in ("a", "-", "aB", "ab-", "a1", "=/", "Ab"):
+        text = "1" + unit * 100_000 + "_9x"
+        assert [s for s in credentials.secret_spans(text, patterns) if s[2] == "entropy"] == []
+
+
 def test_ordinary_lines_stay_and_menus_go(spark):
     good = ["Really?!", 'She said: "No."', "The price is $5 -- 20% off!!", "这是真的吗??我不相信他会这样做", "Wait... what?", "",
             "A long paragraph may use marks (some of them, anyway) -- and ask: is that so?! It is.", "Лев Толстой · Война и мир"]
