@@ -26,23 +26,26 @@ CURRENT_PROFILE_COLUMNS = [
 ]
 
 
-def profile_state(profiles: DataFrame) -> DataFrame:
-    """Turn profile rows into mergeable per-artist state rows (one per input row)."""
+def profile_state(profiles: DataFrame, *also: str) -> DataFrame:
+    """Turn profile rows into mergeable per-artist state rows (one per input row).
+
+    ``also`` names further columns to keep, here and in the next two functions.
+    """
     return profiles.select(
-        F.col("request_id").alias("artist_id"),
+        F.col("request_id").alias("artist_id"), *also,
         F.struct("fetched_at", "run_id", *PROFILE_VALUES).alias("latest"),
         F.col("fetched_at").alias("first_seen_at"),
         F.lit(1).cast("bigint").alias("fetches"),
     )
 
 
-def merge_profile_state(state: DataFrame) -> DataFrame:
+def merge_profile_state(state: DataFrame, *also: str) -> DataFrame:
     """Reduce state rows per artist: newest profile wins (ties: greater run), counts add.
 
     The reduction is associative and commutative, so merging runs in any
     order gives the same table, and an older profile never replaces a newer one.
     """
-    agg = state.groupBy("artist_id").agg(
+    agg = state.groupBy("artist_id", *also).agg(
         F.max("latest").alias("latest"),
         F.min("first_seen_at").alias("first_seen_at"),
         F.sum("fetches").alias("fetches"),
@@ -50,7 +53,7 @@ def merge_profile_state(state: DataFrame) -> DataFrame:
     return agg
 
 
-def current_profile_table(state: DataFrame) -> DataFrame:
+def current_profile_table(state: DataFrame, *also: str) -> DataFrame:
     """Flatten merged state into the current-artist table's columns."""
     return state.select(
         "artist_id",
@@ -59,6 +62,7 @@ def current_profile_table(state: DataFrame) -> DataFrame:
         F.col("latest.fetched_at").alias("last_fetched_at"),
         "first_seen_at",
         F.col("fetches").cast("bigint").alias("fetches"),
+        *also,
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,17 @@ def unreadable_rows(bronze: DataFrame) -> DataFrame:
     for column in bronze.columns:
         found |= unreadable(column)
     return bronze.where(found)
+
+
+def catalog_link_check(dim_playlist: DataFrame, dim_artist: DataFrame, dim_track: DataFrame) -> DataFrame:
+    """Artist ids that break the join of tracks with their artists, with their rows in each dimension.
+
+    ``missing`` ids have no artist row; ``repeated`` ones have several, and each
+    of their track rows comes out of the join that many times (``gold_rows``).
+    """
+    tables = {"playlist_rows": dim_playlist, "artist_rows": dim_artist, "track_rows": dim_track}
+    ids = reduce(DataFrame.unionByName, (
+        rows.select("artist_id", *(F.lit(int(n == name)).alias(n) for n in tables)) for name, rows in tables.items()))
+    found = ids.groupBy("artist_id").agg(*(F.sum(n).alias(n) for n in tables)).where(F.col("artist_rows") != 1)
+    return found.select("artist_id", F.when(F.col("artist_rows") == 0, "missing").otherwise("repeated").alias("issue"), *tables,
+                        (F.col("track_rows") * F.greatest("artist_rows", F.lit(1))).alias("gold_rows"))

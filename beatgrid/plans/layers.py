@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.operators import cleaning, current, extract, gold, responses, silver, validation
+from beatgrid.operators import cleaning, current, difference, extract, gold, responses, silver, validation
 from beatgrid.session import fresh_folder, path_exists
 from beatgrid.sources import read_bronze, read_responses
 from beatgrid.sources.tables import Layers, export_csv, read_csv
@@ -321,6 +321,19 @@ def current_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_catalog(_fresh_layers(spark, "current_catalog"), read_responses(spark, data_dir))
 
 
+def without_latest_run(landing: DataFrame) -> DataFrame:
+    """The landing table without the run that fetched last."""
+    last = landing.agg(F.max(F.struct("fetched_at", "run_id")).alias("l")).first()["l"]
+    return landing if last is None else landing.where(F.col("run_id") != last["run_id"])
+
+
+def catalog_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest run changed in the catalog of the current state."""
+    landing = read_responses(spark, data_dir)
+    before = current_catalog(_fresh_layers(spark, "catalog_before"), without_latest_run(landing))
+    return difference.catalog_difference(before, current_catalog(_fresh_layers(spark, "catalog_after"), landing))
+
+
 def playlist_csv_snapshot_report(spark: SparkSession, data_dir: str,
                                  single_file: bool = False) -> DataFrame:
     """Write one CSV snapshot per run date of the extracted playlist artists and read it back."""

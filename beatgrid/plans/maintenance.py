@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.operators import history
+from beatgrid.operators import history, reach
 from beatgrid.session import list_names, move_folder
 
 CURRENT_SCHEMA = (
@@ -83,6 +83,17 @@ def upsert_current_profiles(spark: SparkSession, profiles: DataFrame, root: str)
     return table.read()
 
 
+def merge_genre_reach(spark: SparkSession, facts: DataFrame, root: str) -> DataFrame:
+    """Add the facts of runs not merged yet to the stored artist sketches, and return those.
+
+    Only the stored sketches are read again, not the facts of earlier runs.
+    """
+    table = VersionedTable(spark, root, reach.REACH_SCHEMA)
+    fresh = _new_profiles(facts, table)
+    table.commit(reach.merged_reach(table.read(), fresh), fresh)
+    return table.read()
+
+
 def extend_profile_history(spark: SparkSession, profiles: DataFrame, root: str) -> DataFrame:
     """Close open versions and append new ones for profiles of runs not merged yet.
 

@@ -16,21 +16,26 @@ from pyspark.sql import functions as F
 from beatgrid.operators import (
     cleaning,
     current,
+    drift,
     extract,
     genres,
     gold,
     history,
     models,
     network,
+    reach,
     recommend,
     responses,
     silver,
     similar,
     summary,
     timeline,
+    trend,
+    validation,
 )
 from beatgrid.plans import maintenance
-from beatgrid.session import checkpoint_root, fresh_folder
+from beatgrid.plans.artist_versions import KEEP, ArtistVersions
+from beatgrid.session import checkpoint_root, fresh_folder, stored
 from beatgrid.sources import read_bronze, read_responses
 from beatgrid.streaming import jobs
 
@@ -145,6 +150,11 @@ def upcoming_releases(spark, data_dir, as_of=None):
     return gold.upcoming_releases(_dim_track(spark, data_dir), as_of)
 
 
+def catalog_link_check(spark, data_dir):
+    return validation.catalog_link_check(
+        _dim_playlist(spark, data_dir), _dim_artist(spark, data_dir), _dim_track(spark, data_dir))
+
+
 def id_batches(spark, data_dir):
     return extract.id_batches(read_bronze(spark, data_dir, "bronze_top_tracks"))
 
@@ -187,6 +197,11 @@ def request_cost_by_run(spark, data_dir):
     return responses.request_cost_by_run(read_responses(spark, data_dir))
 
 
+def body_shape_drift(spark, data_dir):
+    latest = _latest(spark, data_dir)
+    return drift.body_shape_drift(latest, stored(drift.body_shapes(latest), "body_shapes"))
+
+
 def late_landings(spark, data_dir):
     return responses.late_landings(read_responses(spark, data_dir))
 
@@ -266,6 +281,16 @@ def artist_current_profile(spark, data_dir, table_root=None):
         spark, _profiles(spark, data_dir), table_root or fresh_folder(spark, "current_artists"))
 
 
+def artist_table_as_of(spark, data_dir, as_of_run=None, keep=KEEP, table_root=None):
+    """Merge every landed run into a table with versions, expire old ones, and read one of the rest."""
+    landed = read_responses(spark, data_dir)
+    table = ArtistVersions(spark, table_root or fresh_folder(spark, "artist_versions"))
+    table.merge(extract.artist_profiles(responses.latest_responses(landed, with_attempts=False)),
+                landed.groupBy("run_id").agg(F.max("fetched_at").alias("last_at")))
+    table.expire(keep)
+    return table.read(as_of_run)
+
+
 def artist_profile_history(spark, data_dir, table_root=None):
     """Extend a type-2 profile history with every landed run and return it."""
     return maintenance.extend_profile_history(
@@ -422,6 +447,19 @@ def approx_genre_artist_count(spark, data_dir):
     return genres.approx_genre_artist_count(_profiles(spark, data_dir))
 
 
+def genre_trend(spark, data_dir):
+    return trend.genre_trend(_profiles(spark, data_dir))
+
+
+def genre_reach_cube(spark, data_dir, table_root=None):
+    """Store artist sketches of all runs but one, merge that one in, and sum them up in every way."""
+    root = table_root or fresh_folder(spark, "genre_reach")
+    facts = stored(reach.reach_facts(_latest(spark, data_dir)), "reach_facts")
+    late = facts.agg(F.max("run_id")).first()[0]
+    maintenance.merge_genre_reach(spark, facts.where(F.col("run_id") != late), root)
+    return reach.reach_cube(maintenance.merge_genre_reach(spark, facts, root))
+
+
 def approx_playlist_artist_reach(spark, data_dir):
     return genres.approx_playlist_artist_reach(_credits(spark, data_dir))
 
@@ -460,6 +498,17 @@ def track_popularity_model(spark, data_dir, model_dir=None):
     return pred
 
 
+def follower_forecast(spark, data_dir, days=30, model_dir=None):
+    """Fit and save the follower model, test it on each artist's latest count, and forecast the next."""
+    series = stored(trend.follower_series(_profiles(spark, data_dir)), "follower_series")
+    features = stored(trend.follower_features(series, days), "follower_features")
+    model = trend.fit_follower_model(features)
+    forecasts = stored(trend.forecast_followers(series, features, model), "follower_forecast")
+    if model is not None:
+        trend.save_follower_model(spark, model, forecasts, model_dir or fresh_folder(spark, "follower_model"))
+    return forecasts
+
+
 def genre_tagging_model(spark, data_dir, top_n=3):
     """Suggest genres for untagged artists from the measures of their top tracks (any market)."""
     latest = _latest(spark, data_dir)
