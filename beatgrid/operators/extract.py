@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from beatgrid.functions import join_tokens, json_elements, json_text, text
+from beatgrid.operators.responses import usable_flag
 from beatgrid.sources.schemas import (
     ARTIST_BODY,
     AUDIO_ELEMENT,
@@ -44,6 +45,12 @@ def _size_or_zero(c: Column) -> Column:
 # ---------------------------------------------------------------- playlists
 
 
+def page_facts() -> dict[str, Column]:
+    """What the pagination walk needs of a usable page's body: the stated total and the number of its items."""
+    parsed = F.when(usable_flag(), F.from_json("body", PLAYLIST_BODY))
+    return {"total": parsed["total"], "item_count": _size_or_zero(parsed["items"])}
+
+
 def page_walk(latest: DataFrame, page_size: int = PAGE_SIZE, with_items: bool = True) -> DataFrame:
     """Every effective playlist page, marked with the outcome of the pagination walk.
 
@@ -53,13 +60,13 @@ def page_walk(latest: DataFrame, page_size: int = PAGE_SIZE, with_items: bool =
     stops at the first page that is missing, unusable or empty. Columns:
     ``total0`` (page 0's total, 0 when absent), ``item_count``, ``kept`` and
     ``pages_kept`` (kept pages of the read). With ``with_items`` the parsed
-    ``items`` array is carried along for the kept pages.
+    ``items`` array is carried along for the kept pages. Without, ``latest``
+    may have the columns of ``page_facts`` in place of bodies.
 
     One shuffle on ``(run_id, playlist_id)``; a partition holds the pages of
     one playlist read, which is bounded by the playlist's length.
     """
     pages = _endpoint(latest, "playlist", usable_only=False)
-    parsed = F.when(F.col("usable"), F.from_json("body", PLAYLIST_BODY))
     cols = [
         "run_id",
         F.col("request_key").alias("playlist_id"),
@@ -67,9 +74,12 @@ def page_walk(latest: DataFrame, page_size: int = PAGE_SIZE, with_items: bool =
         "status",
         "usable",
         "fetched_at",
-        parsed["total"].alias("total"),
-        _size_or_zero(parsed["items"]).alias("item_count"),
     ]
+    if "body" in latest.columns:
+        parsed = F.when(F.col("usable"), F.from_json("body", PLAYLIST_BODY))
+        cols += [parsed["total"].alias("total"), _size_or_zero(parsed["items"]).alias("item_count")]
+    else:
+        cols += ["total", "item_count"]
     if with_items:
         cols.append(parsed["items"].alias("items"))
     pages = pages.select(*cols)

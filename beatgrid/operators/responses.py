@@ -9,7 +9,7 @@ retries and exact copies never change a result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -121,16 +121,23 @@ def failed_lookups(latest: DataFrame) -> DataFrame:
     return failed.unionByName(no_match)
 
 
-def latest_outcomes(responses: DataFrame) -> DataFrame:
-    """Per request, what its latest fetch came to: ``status``, ``usable`` and the ``reason`` of a failure.
+def latest_facts(responses: DataFrame, **facts: Column) -> DataFrame:
+    """Per request, its latest fetch as ``fetched_at``, ``status``, ``usable`` and the named ``facts`` about it.
 
-    Bodies are judged where they are read; only the outcome is shuffled.
+    Facts are taken from the bodies where those are read; only the facts are
+    shuffled, not the bodies.
     """
+    told = {"fetched_at": F.col("fetched_at"), "status": F.col("status"), "usable": usable_flag(), **facts}
+    slim = responses.select(*REQUEST_KEY, F.struct(*(c.alias(name) for name, c in told.items())).alias("told"))
+    last = slim.groupBy(*REQUEST_KEY).agg(F.max("told").alias("l"))
+    return last.select(*REQUEST_KEY, "l.*")
+
+
+def latest_outcomes(responses: DataFrame) -> DataFrame:
+    """Per request, what its latest fetch came to: ``status``, ``usable`` and the ``reason`` of a failure."""
     reason = F.when(~usable_flag(), failure_reason()).when(
         (F.col("endpoint") == "search") & no_match_flag(), F.lit("no_match"))
-    slim = responses.select(*REQUEST_KEY, "fetched_at", "status", usable_flag().alias("usable"), reason.alias("reason"))
-    last = slim.groupBy(*REQUEST_KEY).agg(F.max(F.struct("fetched_at", "status", "usable", "reason")).alias("l"))
-    return last.select(*REQUEST_KEY, *(F.col(f"l.{c}").alias(c) for c in ("status", "usable", "reason")))
+    return latest_facts(responses, reason=reason).drop("fetched_at")
 
 
 def artist_market_gaps(outcomes: DataFrame, markets: list[str] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.functions import json_elements
@@ -44,15 +44,21 @@ def playlist_run_summary(walk: DataFrame, entries: DataFrame, credits: DataFrame
 
 
 
-def market_coverage(latest: DataFrame) -> DataFrame:
+def track_ids() -> Column:
+    """The track ids of a top-tracks body."""
+    return json_elements("body", "tracks", TRACK_ELEMENT)["id"]
+
+
+def market_coverage(fetches: DataFrame) -> DataFrame:
     """Per run and requested artist: markets whose top-tracks fetch worked, and those that failed.
 
     ``tracks`` counts distinct track ids over the usable markets, so a team
-    can refetch exactly the failed (artist, market) requests of a run.
+    can refetch exactly the failed (artist, market) requests of a run. ``fetches``
+    are the latest ones with their ``track_ids`` as ``ids``.
     """
-    tt = latest.where(F.col("endpoint") == "top_tracks").select(
+    tt = fetches.where(F.col("endpoint") == "top_tracks").select(
         "run_id", F.col("request_key").alias("artist_id"), "market", "usable",
-        F.when(F.col("usable"), json_elements("body", "tracks", TRACK_ELEMENT)["id"]).alias("ids"),
+        F.when(F.col("usable"), F.col("ids")).alias("ids"),
     )
     per = tt.groupBy("run_id", "artist_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("usable"), F.col("market")))).alias("markets_ok"),

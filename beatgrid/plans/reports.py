@@ -47,6 +47,12 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.latest_responses(read_responses(spark, data_dir), with_attempts=False)
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective playlist pages by their sizes, for reports that need no items."""
+    landed = read_responses(spark, data_dir).where(F.col("endpoint") == "playlist")
+    return responses.latest_facts(landed, **extract.page_facts())
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.playlist_entries(_latest(spark, data_dir))
 
@@ -210,7 +216,7 @@ def late_landings(spark, data_dir):
 
 
 def playlist_pages(spark, data_dir):
-    return extract.playlist_pages(_latest(spark, data_dir))
+    return extract.playlist_pages(_pages(spark, data_dir))
 
 
 def playlist_items(spark, data_dir):
@@ -265,7 +271,7 @@ def pending_lookups(spark, data_dir):
 
 
 def playlist_resume_offsets(spark, data_dir):
-    return extract.playlist_resume_offsets(_latest(spark, data_dir))
+    return extract.playlist_resume_offsets(_pages(spark, data_dir))
 
 
 # -------------------------------------------------------------- history
@@ -370,7 +376,8 @@ def artist_refetch_plan(spark, data_dir, as_of=None):
 
 
 def market_coverage(spark, data_dir):
-    return summary.market_coverage(_latest(spark, data_dir))
+    asked = read_responses(spark, data_dir).where(F.col("endpoint") == "top_tracks")
+    return summary.market_coverage(responses.latest_facts(asked, ids=summary.track_ids()))
 
 
 def top_track_chart_moves(spark, data_dir):
