@@ -19,9 +19,17 @@ LAZY = [
     "search_id_mismatch", "playlist_genre_mix", "approx_genre_artist_count",
     "approx_playlist_artist_reach", "approx_popularity_quantiles", "retry_requests",
     "run_request_summary", "late_landings", "malformed_responses", "stale_artist_refresh",
+    "market_coverage", "catalog_link_check",
 ]
 
 
+@pytest.mark.parametrize("name", ["playlist_pages", "playlist_resume_offsets", "market_coverage"])
+def test_bodies_are_not_shuffled(spark, name):
+    plan = getattr(reports, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("body" in line for line in aggregates)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -49,6 +57,6 @@ def test_release_window_is_pushed_to_the_dimension(spark):
 
     plan = _plan(gold.recent_releases(reports.track_details(spark, sf_dir("sf0.01")), "2026-06-30"))
     # a plan is printed from its end to its scans: the filter on dates stands between the join and the scan of the tracks
-    join, scan = plan.index("Join"), plan.index("ReadSchema: struct<artist_id:string,track_id")
+    join, scan = plan.index("Join"), plan.index("bronze_top_tracks.parquet")
     between = [line for line in plan[join:scan].splitlines() if "Filter" in line]
     assert any("release_date" in line and ">=" in line for line in between)
