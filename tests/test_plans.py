@@ -30,6 +30,14 @@ def test_bodies_are_not_shuffled(spark, name):
     assert aggregates and not any("body" in line for line in aggregates)
 
 
+@pytest.mark.parametrize("name", ["playlist_items", "track_credits", "collaboration_pairs"])
+def test_a_playlist_element_is_parsed_once(spark, name):
+    plan = getattr(reports, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    # the second and third parse serve odd artists only, and the last one is of a single artist
+    assert plan.count("from_json(StructField(added_at") == 1
+    assert plan.count("from_json(StructField(track") == 2
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
