@@ -38,6 +38,12 @@ def test_a_playlist_element_is_parsed_once(spark, name):
     assert plan.count("from_json(StructField(track") == 2
 
 
+@pytest.mark.parametrize("name", ["playlist_membership_changes"])
+def test_stored_playlist_rows_are_not_parsed_again(spark, name):
+    plan = getattr(reports, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(StructField(added_at" not in plan
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
