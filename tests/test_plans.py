@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from beatgrid.operators import network
 from beatgrid.plans import reports
 from tests.conftest import sf_dir
 
@@ -44,6 +45,13 @@ def test_stored_playlist_rows_are_not_parsed_again(spark, name):
     assert "from_json(StructField(added_at" not in plan
 
 
+def test_communities_read_stored_playlist_rows(spark, monkeypatch):
+    monkeypatch.setattr(network, "collaboration_components",
+                        lambda credits, pairs: credits.select("artist_id").union(pairs.select("artist_a")))
+    plan = reports.collaboration_components(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
