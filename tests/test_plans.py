@@ -52,6 +52,11 @@ def test_communities_read_stored_playlist_rows(spark, monkeypatch):
     assert "from_json" not in plan
 
 
+def test_refetch_plan_reads_playlist_bodies_for_credits_only(spark):
+    plan = reports.artist_refetch_plan(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(limit") == 1
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
