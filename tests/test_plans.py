@@ -39,7 +39,7 @@ def test_a_playlist_element_is_parsed_once(spark, name):
     assert plan.count("from_json(StructField(track") == 2
 
 
-@pytest.mark.parametrize("name", ["playlist_membership_changes", "playlist_run_summary", "playlist_artist_churn", "audio_profile_by_genre"])
+@pytest.mark.parametrize("name", ["playlist_membership_changes", "playlist_run_summary", "playlist_artist_churn", "audio_profile_by_genre", "playlist_overlap"])
 def test_stored_playlist_rows_are_not_parsed_again(spark, name):
     plan = getattr(reports, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json(StructField(added_at" not in plan
