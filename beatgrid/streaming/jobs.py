@@ -216,9 +216,10 @@ def stream_playlist_progress(spark: SparkSession, source: str, table: str, check
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        # partitioned by run: a batch reads only the pages of the runs it touches
-        upsert_log.write_batch(batch, pages_log, batch_id, partition_by=["run_id"])
-        touched = batch.select(*PROGRESS_KEY).distinct()
+        # partitioned by run: a batch reads only the pages of the runs it touches; each run gets one file
+        upsert_log.write_batch(batch.repartition("run_id"), pages_log, batch_id, partition_by=["run_id"])
+        # read back, so that the batch is computed once
+        touched = s.read.schema(PAGE_PROGRESS_SCHEMA).parquet(f"{pages_log}/batch_id={batch_id}").select(*PROGRESS_KEY).distinct()
         runs = [r[0] for r in touched.select("run_id").distinct().collect()]
         # state as of this batch, so a replayed batch writes the same rows again
         pages = upsert_log.read_current(s, pages_log, PAGE_KEY, PAGE_PROGRESS_SCHEMA,

@@ -105,6 +105,13 @@ def test_top_track_rows_append_once(spark, landing, split_folder):
     assert rows(got) == rows(batch)
 
 
+def test_playlist_progress_writes_one_file_for_each_run_and_batch(spark, split_folder):
+    table, ckpt = _fresh()
+    jobs.stream_playlist_progress(spark, split_folder, table, ckpt, file_pattern="landing-*.parquet")
+    files = [r[0] for r in spark.read.parquet(f"{table}/pages").select(F.input_file_name()).distinct().collect()]
+    assert files and len(files) == len({os.path.dirname(f) for f in files})
+
+
 def test_playlist_progress_equals_brute_force(spark, landing, split_folder):
     table, ckpt = _fresh()
     jobs.stream_playlist_progress(spark, split_folder, table, ckpt, max_files_per_trigger=1,
