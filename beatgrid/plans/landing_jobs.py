@@ -8,6 +8,8 @@ Both can be stopped at any point and run again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +40,7 @@ def append_new(rows: DataFrame, table: str) -> None:
     if path_exists(spark, table):
         held = spark.read.schema(rows.schema).parquet(table).select(_digest(rows.columns).alias("digest"))
         new = new.withColumn("digest", _digest(rows.columns)).join(held, "digest", "left_anti").drop("digest")
-    new.write.mode("append").parquet(table)
+    new.write.mode("append").option("compression", "zstd").parquet(table)
 
 
 def ingest_files(spark: SparkSession, files: str, table: str, rejects: str) -> DataFrame:
@@ -50,12 +52,10 @@ def ingest_files(spark: SparkSession, files: str, table: str, rejects: str) -> D
     """
     lines = spark.read.text(files).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     record = F.when(is_json_object("line"), F.from_json("line", LANDING, {"timeZone": "UTC"}))
-    parsed = lines.withColumn("record", record)
-    readable = F.lit(True)
-    for name in REQUIRED:
-        readable &= F.col(f"record.{name}").isNotNull()
-    append_new(parsed.where(readable).select("record.*"), table)
-    append_new(parsed.where(~readable).select("file", "line"), rejects)
+    # at most one record for each line; a filter on its fields would parse the line for each of them
+    readable = F.filter(F.array(record), lambda r: reduce(and_, (r[name].isNotNull() for name in REQUIRED)))
+    append_new(lines.select(F.inline(readable)), table)
+    append_new(lines.where(F.size(readable) == 0), rejects)
     return spark.read.schema(LANDING).parquet(table)
 
 

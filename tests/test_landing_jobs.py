@@ -34,6 +34,8 @@ def test_files_load_once_and_bad_lines_are_set_aside(spark, tmp_path):
     assert [(r.run_id, r.body) for r in rows] == [(1, '{"a": "x\r\n\\" "'), (1, ""), (1, None), (2, None)]
     assert rows[0].request_key == " a\"é\n " and rows[0].fetched_at == DAY
     assert sorted(r.line for r in spark.read.parquet(rejects).collect()) == sorted(bad)
+    parts = list((tmp_path / "table").glob("part-*"))
+    assert parts and all(".zstd." in p.name for p in parts)
 
 
 def test_compaction_keeps_each_row_once_and_touches_only_new_parts(spark, tmp_path):
