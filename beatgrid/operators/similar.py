@@ -24,7 +24,13 @@ _BLOCK = 1 << 21  # distances held at a time
 
 
 def latest_measures(latest: DataFrame, measures: list[str] = CLUSTER_MEASURES) -> DataFrame:
-    """Per track, the measures fetched last, of elements that have them all; then of the greater run."""
+    """Per track, the measures fetched last, of elements that have them all; then of the greater run.
+
+    A request key lists up to a hundred ids, and each element would carry it
+    through the shuffle. So its rank among responses of the same moment stands in for it.
+    """
+    same = Window.partitionBy("run_id", "fetched_at").orderBy("request_key")
+    latest = latest.where(F.col("endpoint") == "audio_features").withColumn("request_key", F.rank().over(same))
     whole = F.col("track_id").isNotNull()
     for name in measures:
         whole &= F.col(name).isNotNull()

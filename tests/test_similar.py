@@ -7,7 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from beatgrid.operators import similar
+from beatgrid.operators import responses, similar
+from tests.test_extract_edges import landed
 
 
 def find(spark, values, **options):
@@ -41,3 +42,12 @@ def test_few_tracks_find_all_others(spark, count):
     found = find(spark, np.arange(7 * count).reshape(count, 7) // 14)
     assert {t: {r[1] for r in rows} for t, rows in found.items()} == (
         {t: set(range(count)) - {t} for t in range(count)} if count > 1 else {})
+
+
+def test_request_keys_stay_out_of_the_elements(spark):
+    key = "t1," * 50  # responses are made up for the test
+    rows = [(1, "audio_features", key + last, None, None, 200, {"audio_features": [
+        {"id": "t1", **dict.fromkeys(similar.CLUSTER_MEASURES, value)}]}, 0) for last, value in (("b", 0.2), ("a", 0.1), ("c", 0.3))]
+    best = similar.latest_measures(responses.latest_responses(landed(spark, rows)))
+    assert [(r.track_id, r.energy) for r in best.collect()] == [("t1", 0.1)]
+    assert "rank(request_key" in best._jdf.queryExecution().optimizedPlan().toString()
