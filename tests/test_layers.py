@@ -213,3 +213,14 @@ def test_landing_the_last_run_again_changes_only_its_run_id(spark):
     assert {r.run_id for r in again.select("run_id").distinct().collect()} == {last + 1_000_000}
     for view in ("track_details", "genre_popularity", "playlist_genres"):
         assert rows(lay.read("gold", view)) == rows(both.read("gold", view))
+
+
+def test_only_current_reads_are_parsed_for_entries(spark, monkeypatch):
+    from beatgrid.sources import read_responses
+
+    seen, entries = [], layers.extract.playlist_entries
+    monkeypatch.setattr(layers.extract, "playlist_entries", lambda latest: seen.append(latest) or entries(latest))
+    lay = layers.Layers(spark, tempfile.mkdtemp(prefix="beatgrid-reads-"), name="r" + uuid.uuid4().hex[:8])
+    layers.current_catalog(lay, read_responses(spark, sf_dir("sf0.01")))
+    reads = seen[0].where("endpoint = 'playlist'").select("run_id", "request_key").distinct()
+    assert reads.count() == reads.select("request_key").distinct().count() > 0
