@@ -215,6 +215,13 @@ def test_landing_the_last_run_again_changes_only_its_run_id(spark):
         assert rows(lay.read("gold", view)) == rows(both.read("gold", view))
 
 
+def test_both_compared_catalogs_read_one_reduction(spark, monkeypatch):
+    calls, reduce_landed = [], layers.responses.latest_responses
+    monkeypatch.setattr(layers.responses, "latest_responses", lambda *a, **k: calls.append(1) or reduce_landed(*a, **k))
+    layers.catalog_difference_report(spark, sf_dir("sf0.001"))
+    assert len(calls) == 1
+
+
 def test_only_current_reads_are_parsed_for_entries(spark, monkeypatch):
     from beatgrid.sources import read_responses
 
