@@ -39,6 +39,11 @@ def test_a_playlist_element_is_parsed_once(spark, name):
     assert plan.count("from_json(StructField(track") == 2
 
 
+def test_a_body_is_checked_in_one_parse(spark):
+    plan = reports.latest_responses(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and "json_array_length" not in plan
+
+
 @pytest.mark.parametrize("name", ["playlist_membership_changes", "playlist_run_summary", "playlist_artist_churn", "audio_profile_by_genre", "playlist_overlap"])
 def test_stored_playlist_rows_are_not_parsed_again(spark, name):
     plan = getattr(reports, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
