@@ -44,6 +44,11 @@ def test_a_body_is_checked_in_one_parse(spark):
     assert plan.count("from_json(") == 1 and "json_array_length" not in plan
 
 
+def test_follower_labels_read_each_number_once(spark):
+    plan = reports.dim_artist(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") < 10
+
+
 @pytest.mark.parametrize("name", ["playlist_membership_changes", "playlist_run_summary", "playlist_artist_churn", "audio_profile_by_genre", "playlist_overlap"])
 def test_stored_playlist_rows_are_not_parsed_again(spark, name):
     plan = getattr(reports, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
