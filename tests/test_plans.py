@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from beatgrid.operators import network
@@ -39,6 +41,13 @@ def test_a_playlist_element_is_parsed_once(spark, name):
     assert plan.count("from_json(StructField(track") == 2
 
 
+@pytest.mark.parametrize("name", ["playlist_items", "track_credits", "extract_audio_features"])
+def test_playlist_pages_are_parsed_whole(spark, name):
+    plan = getattr(reports, name)(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    # the typed elements come with the total, not from a parse of each one's text
+    assert len(re.findall(r"from_json\(StructField\(total.{0,110}StructField\(track", plan)) == 1
+
+
 def test_a_body_is_checked_in_one_parse(spark):
     plan = reports.latest_responses(spark, sf_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1 and "json_array_length" not in plan
