@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -28,6 +31,7 @@ CLUSTER_MEASURES = [
     "danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness",
     "valence",
 ]
+BORDER_POINTS = 400_000  # at most about so many points near a border between clusters are assigned apart
 HELD_OUT_BUCKETS = 5  # one bucket in five (about 20%) is held out
 
 
@@ -36,17 +40,82 @@ def held_out_flag(track_id: str = "track_id"):
     return F.pmod(F.xxhash64(F.col(track_id)), F.lit(HELD_OUT_BUCKETS)) == 0
 
 
+def _assign_and_sum(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the weighted sums of its nearest points' values and, last, of their weights."""
+    nearest = ((centres ** 2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
+    return (np.eye(len(centres))[nearest] * weights[:, None]).T @ np.column_stack([points, np.ones(len(points))])
+
+
+def _border_points(centres: np.ndarray, share: float):
+    """A task that sums up its points by nearest centre, but for the share closest to a border between two.
+
+    Those come out as they are, with a null centre. Each centre's sums carry the
+    least gap of the points in them: by how much their second centre is farther.
+    """
+    def condense(frames):
+        k, least, totals = len(centres), math.inf, 0
+        for frame in frames:
+            rows = frame.to_numpy(dtype=float)
+            distances = np.column_stack([np.sqrt(((rows[:, :-1] - c) ** 2).sum(axis=1)) for c in centres])
+            nearest, own = distances.argmin(axis=1), distances.min(axis=1)
+            distances[np.arange(len(rows)), nearest] = math.inf
+            gaps = distances.min(axis=1) - own
+            border, rest = np.split(np.argsort(gaps), [math.ceil(share * len(rows))])
+            least = min([least, *gaps[rest[:1]]])
+            weighed = np.column_stack([rows[rest, :-1] * rows[rest, -1:], rows[rest, -1]])
+            totals += np.eye(k)[nearest[rest]].T @ weighed
+            yield frame.iloc[border].assign(centre=math.nan, gap=math.nan)
+        if least < math.inf:
+            yield pd.DataFrame(totals, columns=frame.columns).assign(centre=np.arange(k, dtype=float), gap=least)
+
+    return condense
+
+
+def settled_centres(weighted: DataFrame, centres: np.ndarray, max_passes: int, tol: float = 1e-11) -> np.ndarray:
+    """Move centres to the mean of their points until none moves by more than ``tol`` (Lloyd's iterations).
+
+    A point can only change its centre once centres have moved by half its gap.
+    So one pass over all points serves many iterations: it sums up the points
+    far from any border, and only those near one are assigned again, until the
+    centres have moved so far that the sums may no longer hold. Every iteration
+    counts every point, as if each had made a pass of its own.
+    """
+    share = min(0.1, BORDER_POINTS / weighted.count())
+    schema = ", ".join(f"{c} double" for c in [*weighted.columns, "centre", "gap"])
+    for _ in range(max_passes):
+        found = weighted.mapInPandas(_border_points(centres, share), schema).toArrow().to_pandas()
+        border = found.loc[found["centre"].isna(), weighted.columns].to_numpy()
+        far = np.zeros((len(centres), border.shape[1]))
+        sums = found[found["centre"].notna()]
+        np.add.at(far, sums["centre"].to_numpy(dtype=int), sums[weighted.columns].to_numpy())
+        reach = sums["gap"].min() / 2 - 1e-9 if len(sums) else math.inf  # less the rounding of distances
+        start = centres
+        for _ in range(max_passes):
+            totals = far + _assign_and_sum(border[:, :-1], border[:, -1], centres)
+            used = totals[:, -1:] > 0
+            moved = np.where(used, totals[:, :-1] / np.where(used, totals[:, -1:], 1), centres)
+            settled = np.sqrt(((moved - centres) ** 2).sum(axis=1)).max() <= tol
+            centres = moved
+            if settled:
+                return centres
+            if np.sqrt(((centres - start) ** 2).sum(axis=1)).max() >= reach:
+                break
+    raise RuntimeError(f"k-means did not settle within {max_passes} passes over the points")
+
+
 def audio_feature_clusters(measures: DataFrame, k: int = 8, seed: int = 7,
                            max_iter: int = 2000) -> DataFrame:
     """Cluster tracks into ``k`` groups of similar audio character (k-means, unscaled).
 
-    Lloyd's iterations run until no centre moves by more than 1e-11, which is
-    above the rounding of sums that arrive in changing order. Every used centre
-    is then the mean of its points and every point is nearest its own centre,
-    but for less than 1e-9 of squared distance. If ``max_iter`` runs out first
-    the job fails rather than return clusters that have not settled. Equal
-    points are fitted as one with a weight. The points are checkpointed first,
-    so the iterations read them from storage instead of re-deriving them.
+    Spark ML makes the first, large moves of the centres. Larger tables need many
+    more, ever smaller moves after that, so ``settled_centres`` makes those in
+    few passes, until no centre moves by more than 1e-11, which is above the
+    rounding of sums that arrive in changing order. Every used centre is then the mean of its points
+    and every point is nearest its own centre, but for less than 1e-9 of
+    squared distance. If ``max_iter`` passes over the points run out first the
+    job fails rather than return clusters that have not settled. Equal points
+    are fitted as one with a weight. The points are checkpointed first, so the
+    passes read them from storage instead of re-deriving them.
     """
     pts = measures.where(
         F.greatest(*[F.col(c).isNull() for c in CLUSTER_MEASURES]) == F.lit(False)
@@ -60,12 +129,15 @@ def audio_feature_clusters(measures: DataFrame, k: int = 8, seed: int = 7,
         return pts.sparkSession.createDataFrame([], "track_id string, cluster int")
     vec = VectorAssembler(inputCols=CLUSTER_MEASURES, outputCol="features")
     # Spark ML needs k >= 2; a single distinct point still ends in one used cluster
-    km = KMeans(k=max(distinct_points, 2), seed=seed, tol=1e-11, maxIter=max_iter,
-                weightCol="weight", featuresCol="features", predictionCol="cluster")
+    km = KMeans(k=max(distinct_points, 2), seed=seed, weightCol="weight", featuresCol="features")
     model = Pipeline(stages=[vec, km]).fit(weighted)
-    if model.stages[-1].summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means did not settle within {max_iter} iterations")
-    return model.transform(pts).select("track_id", F.col("cluster").cast("int").alias("cluster"))
+    centres = settled_centres(weighted, np.array(model.stages[-1].clusterCenters()), max_iter)
+    distances = [
+        F.struct(sum((F.col(c) - float(x)) ** 2 for c, x in zip(CLUSTER_MEASURES, centre)).alias("distance"),
+                 F.lit(i).alias("cluster"))
+        for i, centre in enumerate(centres)
+    ]
+    return pts.select("track_id", F.array_min(F.array(*distances))["cluster"].alias("cluster"))
 
 
 def popularity_training_set(measures: DataFrame, changes: DataFrame,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,21 @@ def test_clusters_are_a_lloyd_fixed_point(spark):
                        for o in cents.values())
 
 
+def test_centres_settle_as_in_single_iterations_with_fewer_passes(spark):
+    # made-up points without clear clusters, which take many iterations to settle
+    points = np.random.default_rng(3).random((20000, len(models.CLUSTER_MEASURES))).round(3)
+    weights = np.arange(len(points)) % 3 + 1.0
+    path = [points[:8]]
+    while len(path) < 2 or np.abs(path[-1] - path[-2]).max() > 1e-12:
+        nearest = ((points[:, None] - path[-1]) ** 2).sum(axis=2).argmin(axis=1)
+        path.append(np.array([
+            np.average(points[nearest == c], axis=0, weights=weights[nearest == c]) for c in range(8)]))
+    after_large_moves = path[20:]
+    rows = spark.createDataFrame(np.column_stack([points, weights]).tolist(), [*models.CLUSTER_MEASURES, "weight"])
+    got = models.settled_centres(rows.repartition(3).checkpoint(), after_large_moves[0], len(after_large_moves) // 2)
+    assert np.abs(got - path[-1]).max() < 1e-9
+
+
 def test_popularity_model_beats_the_mean(spark):
     pred = reports.track_popularity_model(spark, sf_dir("sf0.1"))
     rows = pred.collect()
